@@ -1,0 +1,30 @@
+"""Joins to lookup maps, broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_rows(df: DataFrame, max_rows: int) -> list | None:
+    """Collect a lookup table to the driver if it has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check itself is bounded. Returns
+    None when the table is larger, and the caller takes the shuffle path.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else rows
+
+
+def join_map(big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000,
+             lookup_rows: int | None = None) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup when its size is proven small.
+
+    ``lookup_rows`` is the known row count of the lookup (for example from the
+    map loader); without it the lookup is sized with a bounded probe. Beyond the
+    bound the join is left to a shuffle (sort-merge or shuffled hash).
+    """
+    if lookup_rows is None:
+        lookup_rows = lookup.limit(max_rows + 1).count()
+    side = F.broadcast(lookup) if lookup_rows <= max_rows else lookup
+    return big.join(side, on=on, how=how)
