@@ -22,6 +22,10 @@ from cohortspark.schemas import LOG_TYPE, OBSERVATION_COLUMNS, VALUE_TYPE
 from cohortspark.settings import NOT_COLLECTED, Settings
 from cohortspark.sources.maps import Maps
 
+# Lab scale factors as exact decimals: up to 6 integer digits and 10 decimals.
+SCALE_TYPE = "decimal(16,10)"
+
+
 def _no_value():
     return F.lit(NOT_COLLECTED)
 
@@ -66,106 +70,166 @@ def obs_registry(members: DataFrame, registry: DataFrame) -> DataFrame:
     return _shape(_in_range(members, ev, None, censor=False), "COVID-MISC", F.lit("misc"))
 
 
-def obs_diagnoses(members: DataFrame, facts: DataFrame, prefix: str, concept_type: str,
-                  settings: Settings | None = None) -> DataFrame:
-    """Diagnoses with a code prefix, from index-365 days to the censor date, prefix removed.
+def relevant_facts(facts: DataFrame, maps: Maps | None, settings: Settings) -> DataFrame:
+    """Facts that some observation kind can use, selected in one scan of the fact table.
 
-    The prefix test is a plain ``startswith`` (pushed into the scan). An empty
-    prefix gives no rows.
+    Diagnosis prefixes and procedure-pattern prefixes become ``startswith``
+    filters, medication and lab code lists ``IN`` filters; all are pushed into
+    the Parquet scan. When a map is too large to hold on the driver, no code
+    filter is applied for it and its join does the selection.
+    """
+    conds = [F.col("concept_cd").startswith(p) for p in (settings.icd9_prefix, settings.icd10_prefix) if p]
+    unfiltered = False
+    if maps is not None:
+        for codes in (maps.med_codes(), maps.lab_codes()):
+            if codes is None:
+                unfiltered = True
+            elif codes:
+                conds.append(F.col("concept_cd").isin(codes))
+        prefixes = procedure_prefixes(maps)
+        if prefixes is None or "" in prefixes:
+            unfiltered = True
+        else:
+            conds += [F.col("concept_cd").startswith(p) for p in prefixes]
+    if unfiltered:
+        return facts
+    if not conds:
+        return facts.limit(0)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond | c
+    return facts.filter(cond)
+
+
+def procedure_prefixes(maps: Maps) -> list[str] | None:
+    """Literal prefixes of the procedure map entries, or None when the map is not small."""
+    if not maps.proc.small:
+        return None
+    return sorted({literal_prefix(r["local_proc_code"]) for r in maps.proc.rows})
+
+
+def member_facts(members: DataFrame, facts: DataFrame, maps: Maps | None,
+                 settings: Settings | None = None) -> DataFrame:
+    """Relevant facts joined to the members of the same patient, from the widest look-back to censor.
+
+    Every observation kind derives from this one join, so within a job the fact
+    scan and both shuffles are shared (Spark reuses the identical exchanges).
     """
     settings = settings or Settings()
-    if not prefix:
-        return _shape(members.limit(0).withColumn("calendar_date", F.lit(None).cast("date")),
-                      concept_type, F.lit(None).cast("string"))
-    ev = facts.filter(F.col("concept_cd").startswith(prefix)).select(
-        "patient_num",
-        F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20).alias("code"),
-        F.to_date("start_date").alias("calendar_date"),
-    )
-    joined = _in_range(members, ev, settings.lookback_days)
-    return _shape(joined, concept_type, F.col("code")).distinct()
+    f = relevant_facts(facts, maps, settings).select(
+        "patient_num", "concept_cd", F.to_date("start_date").alias("calendar_date"), "nval_num",
+        unit_key("units_cd").alias("unit"))
+    return _in_range(members, f, max(settings.lookback_days, settings.lab_lookback_days))
 
 
-def obs_icd9(members: DataFrame, facts: DataFrame, settings: Settings | None = None) -> DataFrame:
-    settings = settings or Settings()
-    return obs_diagnoses(members, facts, settings.icd9_prefix, "DIAG-ICD9", settings)
+def _since(mf: DataFrame, lookback: int) -> DataFrame:
+    return mf.filter(F.col("calendar_date") >= F.date_sub(F.col("admission_date"), lookback))
 
 
-def obs_icd10(members: DataFrame, facts: DataFrame, settings: Settings | None = None) -> DataFrame:
+def diagnoses_from(mf: DataFrame, prefix: str, concept_type: str, settings: Settings | None = None) -> DataFrame:
+    """Diagnoses with a code prefix (plain ``startswith``), from index-365 days to censor, prefix removed."""
     settings = settings or Settings()
-    return obs_diagnoses(members, facts, settings.icd10_prefix, "DIAG-ICD10", settings)
+    if not prefix:
+        return _shape(mf.limit(0), concept_type, F.lit(None).cast("string"))
+    hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
+    code = F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)
+    return _shape(hits, concept_type, code).distinct()
 
 
-def obs_medications(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
-    """MED-CLASS: facts whose code maps exactly to a medication class, from index-365 to censor."""
+def medications_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """MED-CLASS: codes that map exactly to a medication class (a code in two classes gives both)."""
     settings = settings or Settings()
     med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
-    f = facts.select("patient_num", "concept_cd", "start_date")
-    codes = maps.med_codes()
-    if codes is not None:
-        f = f.filter(F.col("concept_cd").isin(codes))
-    ev = f.join(F.broadcast(med) if maps.med.small else med, "concept_cd").select(
-        "patient_num", "med_class", F.to_date("start_date").alias("calendar_date"))
-    return _shape(_in_range(members, ev, settings.lookback_days), "MED-CLASS", F.col("med_class")).distinct()
-
+    hits = _since(mf.join(F.broadcast(med) if maps.med.small else med, "concept_cd"), settings.lookback_days)
+    return _shape(hits, "MED-CLASS", F.col("med_class")).distinct()
 
-def lab_values(facts: DataFrame, maps: Maps) -> DataFrame:
-    """Lab facts matched to the lab map on code and unit, as (patient, loinc, day, scaled value).
-
-    NULL and empty units match the map's DEFAULT unit. Only non-null values >= 0
-    are kept; repeated facts are kept (they weigh in the daily mean).
-    """
-    lab = maps.lab.df.select(
-        F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
-        "std_loinc", "scale_factor").distinct()
-    f = facts.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).select(
-        "patient_num", "concept_cd", unit_key("units_cd").alias("unit"), "start_date", "nval_num")
-    codes = maps.lab_codes()
-    if codes is not None:
-        f = f.filter(F.col("concept_cd").isin(codes))
-    return f.join(F.broadcast(lab) if maps.lab.small else lab, ["concept_cd", "unit"]).select(
-        "patient_num", "std_loinc", F.to_date("start_date").alias("calendar_date"),
-        (F.col("nval_num").cast("double") * F.col("scale_factor")).alias("scaled"))
 
-
-def obs_labs(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+def labs_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """LAB-LOINC: per member, standard lab and day, the mean scaled value from index-60 to censor.
 
+    Facts match a lab map row on code and unit (NULL and empty units match
+    DEFAULT); only non-null values >= 0 count, repeated facts included.
     ``value`` is the mean rounded to 5 places; ``logvalue`` is ln(mean + 0.5),
     taken before rounding, rounded to 10 places.
     """
     settings = settings or Settings()
-    joined = _in_range(members, lab_values(facts, maps), settings.lab_lookback_days)
-    daily = joined.groupBy("cohort", "patient_num", "admission_date", "std_loinc", "calendar_date").agg(
-        F.avg("scaled").alias("mean"))
+    lab = maps.lab.df.select(
+        F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
+        "std_loinc", "scale_factor").distinct()
+    hits = mf.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).join(
+        F.broadcast(lab) if maps.lab.small else lab, ["concept_cd", "unit"])
+    hits = _since(hits, settings.lab_lookback_days)
+    # The scale factor is read as a decimal (its shortest decimal form), so each
+    # scaled value and the daily sum are exact and the mean rounds half away from
+    # zero on its true value.
+    scaled = F.col("nval_num") * F.col("scale_factor").cast(SCALE_TYPE)
+    daily = hits.groupBy("cohort", "patient_num", "admission_date", "std_loinc", "calendar_date").agg(
+        (F.sum(scaled) / F.count(scaled)).alias("mean"))
     return _shape(
         daily,
         "LAB-LOINC",
         F.col("std_loinc"),
-        round_half_up(F.col("mean"), 5),
-        round_half_up(F.log(F.col("mean") + F.lit(settings.log_shift)), 10),
+        F.round(F.col("mean"), 5).cast(VALUE_TYPE),
+        round_half_up(F.log(F.col("mean").cast("double") + F.lit(settings.log_shift)), 10),
     )
 
 
+def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """PROC-GROUP: codes matching a procedure map entry (wildcards allowed), from index-365 to censor."""
+    settings = settings or Settings()
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
+    hits = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
+    return _shape(hits, "PROC-GROUP", F.col("proc_group")).distinct()
+
+
+def obs_diagnoses(members: DataFrame, facts: DataFrame, prefix: str, concept_type: str,
+                  settings: Settings | None = None) -> DataFrame:
+    """Diagnoses with a code prefix, from index-365 days to the censor date; an empty prefix gives no rows."""
+    settings = settings or Settings()
+    only = settings.with_(icd9_prefix=prefix, icd10_prefix="")
+    return diagnoses_from(member_facts(members, facts, None, only), prefix, concept_type, settings)
+
+
+def obs_icd9(members: DataFrame, facts: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """DIAG-ICD9 observations of members."""
+    settings = settings or Settings()
+    return obs_diagnoses(members, facts, settings.icd9_prefix, "DIAG-ICD9", settings)
+
+
+def obs_icd10(members: DataFrame, facts: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """DIAG-ICD10 observations of members."""
+    settings = settings or Settings()
+    return obs_diagnoses(members, facts, settings.icd10_prefix, "DIAG-ICD10", settings)
+
+
+def obs_medications(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """MED-CLASS observations of members."""
+    return medications_from(member_facts(members, facts, maps, settings), maps, settings)
+
+
+def obs_labs(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """LAB-LOINC observations of members."""
+    return labs_from(member_facts(members, facts, maps, settings), maps, settings)
+
+
 def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame) -> DataFrame:
     """Match distinct fact codes to procedure map entries that may hold wildcards.
 
     Each entry's literal prefix (text before its first wildcard) becomes an
     equi-join key: every code is cut to each prefix length in use and joined on
-    (length, prefix), then the full pattern is checked as an anchored regular
+    the prefix, then the full pattern is checked as an anchored regular
     expression. Exact entries are their own prefix. No cross product is formed.
     """
-    entries = proc_map.select("proc_group", "local_proc_code").distinct()
-    rows = entries.collect()
+    rows = proc_map.select("proc_group", "local_proc_code").distinct().collect()
     spark = proc_map.sparkSession
     prepared = [
         (r["proc_group"], r["local_proc_code"], literal_prefix(r["local_proc_code"]),
          like_to_regex(r["local_proc_code"]))
         for r in rows
     ]
-    lengths = sorted({len(p[2]) for p in prepared})
     if not prepared:
         return codes.select("concept_cd", F.lit(None).cast("string").alias("proc_group")).limit(0)
+    lengths = sorted({len(p[2]) for p in prepared})
     pats = spark.createDataFrame(prepared, "proc_group string, pattern string, prefix string, regex string")
     cut = codes.select(
         "concept_cd",
@@ -180,22 +244,8 @@ def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame) -> DataFrame:
 
 
 def obs_procedures(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
-    """PROC-GROUP: facts whose code matches a procedure map entry, from index-365 to censor."""
-    settings = settings or Settings()
-    proc_rows = maps.proc.rows if maps.proc.small else maps.proc.df.collect()
-    prefixes = sorted({literal_prefix(r["local_proc_code"]) for r in proc_rows})
-    f = facts.select("patient_num", "concept_cd", "start_date")
-    if prefixes and all(prefixes):
-        cond = None
-        for p in prefixes:
-            c = F.col("concept_cd").startswith(p)
-            cond = c if cond is None else (cond | c)
-        f = f.filter(cond)
-    codes = f.select("concept_cd").distinct()
-    resolved = resolve_procedure_codes(codes, maps.proc.df)
-    ev = f.join(resolved, "concept_cd").select(
-        "patient_num", "proc_group", F.to_date("start_date").alias("calendar_date"))
-    return _shape(_in_range(members, ev, settings.lookback_days), "PROC-GROUP", F.col("proc_group")).distinct()
+    """PROC-GROUP observations of members."""
+    return procedures_from(member_facts(members, facts, maps, settings), maps, settings)
 
 
 def obs_severe_labs(labs: DataFrame, settings: Settings | None = None) -> DataFrame:

@@ -139,11 +139,13 @@ lab_rows AS (SELECT DISTINCT std_loinc, local_lab_code, local_lab_units, scale_f
 obs_labs AS (
   SELECT cohort, patient_num, 'LAB-LOINC' AS concept_type, std_loinc AS concept_code, calendar_date,
     CAST(calendar_date - admission_date AS INTEGER) AS days_since_admission,
-    CAST(round(avg(scaled), 5) AS DECIMAL(18,5)) AS value,
-    CAST(round(ln(avg(scaled) + 0.5), 10) AS DECIMAL(18,10)) AS logvalue
+    CAST(CAST((2 * sum(units) + count(*) * 10000000000) // (2 * count(*) * 10000000000) AS DECIMAL(20,0))
+      * 0.00001 AS DECIMAL(18,5)) AS value,
+    CAST(round(ln(CAST(sum(units) AS DOUBLE) / (count(*) * 1e15) + 0.5), 10) AS DECIMAL(18,10)) AS logvalue
   FROM (
     SELECT m.cohort, m.patient_num, m.admission_date, l.std_loinc, CAST(f.start_date AS DATE) AS calendar_date,
-      CAST(f.nval_num AS DOUBLE) * l.scale_factor AS scaled
+      CAST(f.nval_num * 100000 AS HUGEINT)
+        * CAST(CAST(l.scale_factor AS DECIMAL(16,10)) * 10000000000 AS HUGEINT) AS units
     FROM observation_fact f
     JOIN lab_rows l ON f.concept_cd = l.local_lab_code
      AND (CASE WHEN f.units_cd IS NULL OR f.units_cd = '' THEN 'DEFAULT' ELSE f.units_cd END) = l.local_lab_units

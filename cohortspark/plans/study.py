@@ -190,25 +190,30 @@ class Study:
     def obs_registry(self) -> DataFrame:
         return O.obs_registry(self.members, self.registry)
 
+    @cached_property
+    def member_facts(self) -> DataFrame:
+        """Relevant facts of member patients in their widest window: one scan, one join for all kinds."""
+        return O.member_facts(self.members, self.facts, self.maps, self.settings)
+
     @cached_property
     def obs_icd9(self) -> DataFrame:
-        return O.obs_icd9(self.members, self.facts, self.settings)
+        return O.diagnoses_from(self.member_facts, self.settings.icd9_prefix, "DIAG-ICD9", self.settings)
 
     @cached_property
     def obs_icd10(self) -> DataFrame:
-        return O.obs_icd10(self.members, self.facts, self.settings)
+        return O.diagnoses_from(self.member_facts, self.settings.icd10_prefix, "DIAG-ICD10", self.settings)
 
     @cached_property
     def obs_medications(self) -> DataFrame:
-        return O.obs_medications(self.members, self.facts, self.maps, self.settings)
+        return O.medications_from(self.member_facts, self.maps, self.settings)
 
     @cached_property
     def obs_labs(self) -> DataFrame:
-        return O.obs_labs(self.members, self.facts, self.maps, self.settings)
+        return O.labs_from(self.member_facts, self.maps, self.settings)
 
     @cached_property
     def obs_procedures(self) -> DataFrame:
-        return O.obs_procedures(self.members, self.facts, self.maps, self.settings)
+        return O.procedures_from(self.member_facts, self.maps, self.settings)
 
     @cached_property
     def obs_severe_labs(self) -> DataFrame:
