@@ -177,7 +177,7 @@ def labs_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> Da
 def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """PROC-GROUP: codes matching a procedure map entry (wildcards allowed), from index-365 to censor."""
     settings = settings or Settings()
-    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df, maps.proc.rows)
     hits = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
     return _shape(hits, "PROC-GROUP", F.col("proc_group")).distinct()
 
@@ -212,7 +212,7 @@ def obs_labs(members: DataFrame, facts: DataFrame, maps: Maps, settings: Setting
     return labs_from(member_facts(members, facts, maps, settings), maps, settings)
 
 
-def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame) -> DataFrame:
+def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame, proc_rows: list | None = None) -> DataFrame:
     """Match distinct fact codes to procedure map entries that may hold wildcards.
 
     Each entry's literal prefix (text before its first wildcard) becomes an
@@ -220,7 +220,7 @@ def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame) -> DataFrame:
     the prefix, then the full pattern is checked as an anchored regular
     expression. Exact entries are their own prefix. No cross product is formed.
     """
-    rows = proc_map.select("proc_group", "local_proc_code").distinct().collect()
+    rows = proc_rows if proc_rows is not None else proc_map.select("proc_group", "local_proc_code").distinct().collect()
     spark = proc_map.sparkSession
     prepared = [
         (r["proc_group"], r["local_proc_code"], literal_prefix(r["local_proc_code"]),

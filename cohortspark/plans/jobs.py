@@ -50,7 +50,10 @@ def _run_dir(spark: SparkSession, location: str, kind: str) -> str:
     return os.path.join(work_dir(spark), kind, tag)
 
 
-def _study(spark, location, **kw) -> Study:
+def _study(spark, location, study: Study | None = None, **kw) -> Study:
+    """A study with default settings over ``location``, or the one given (shared by several reports)."""
+    if study is not None:
+        return study
     return Study(spark, location, **kw)
 
 
@@ -69,29 +72,29 @@ def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- events
-def test_events(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).tests
+def test_events(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).tests
 
 
-def test_events_by_value(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def test_events_by_value(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return E.test_events_by_value(s.facts, s.maps)
 
 
-def first_tests(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).firsts
+def first_tests(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).firsts
 
 
-def admissions(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).admissions
+def admissions(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).admissions
 
 
-def icu_stays(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).icu_stays
+def icu_stays(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).icu_stays
 
 
-def icu_stays_by_location(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def icu_stays_by_location(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return E.icu_stays_by_location(s.facts, s.visits, s.maps, s.population, s.settings.eval_start_date)
 
 
@@ -103,72 +106,72 @@ def icu_stays_from_feed(spark: SparkSession, location: str) -> DataFrame:
     return _study(spark, location, stays_from="feed").icu_stays
 
 
-def deaths(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).deaths
+def deaths(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).deaths
 
 
 # ---------------------------------------------------------------- cohorts
-def cohort_positive_admitted(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_positive_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return C.cohort_positive_admitted(s.firsts, s.admissions, s.definitions, s.settings)
 
 
-def cohort_fallback_admitted(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_fallback_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return C.cohort_fallback_admitted(s.firsts, s.admissions, s.definitions, s.settings)
 
 
-def cohort_not_admitted(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_not_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     admitted = C.cohort_positive_admitted(s.firsts, s.admissions, s.definitions, s.settings).unionByName(
         C.cohort_fallback_admitted(s.firsts, s.admissions, s.definitions, s.settings))
     return C.cohort_not_admitted(s.firsts, admitted, s.definitions)
 
 
-def standard_cohorts(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).members
+def standard_cohorts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).members
 
 
 def _extended_stays(s: Study, since) -> DataFrame:
     return E.admissions(s.visits, s.facts, s.maps, None, since)
 
 
-def cohort_other_admitted(spark: SparkSession, location: str) -> DataFrame:
+def cohort_other_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
     import datetime as dt
 
-    s = _study(spark, location)
+    s = _study(spark, location, study)
     stays = _extended_stays(s, dt.date(2016, 1, 1))
     return C.cohort_other_admitted(stays, s.members, s.definitions, s.settings)
 
 
-def cohort_other_not_admitted(spark: SparkSession, location: str) -> DataFrame:
+def cohort_other_not_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
     import datetime as dt
 
-    s = _study(spark, location)
+    s = _study(spark, location, study)
     stays = _extended_stays(s, dt.date(2016, 1, 1))
     other_adm = C.cohort_other_admitted(stays, s.members, s.definitions, s.settings)
     so_far = C.union_members(s.members, other_adm)
     return C.cohort_other_not_admitted(s.visits, so_far, s.definitions, s.settings)
 
 
-def cohort_registry(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_registry(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return C.cohort_registry(s.registry, s.definitions, None, s.settings)
 
 
-def cohort_all_admitted(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_all_admitted(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     stays = _extended_stays(s, s.settings.eval_start_date)
     return C.cohort_all_admitted(stays, s.patients, s.definitions, s.settings)
 
 
-def cohort_all_encounters(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def cohort_all_encounters(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return C.cohort_all_encounters(s.visits, s.settings)
 
 
-def patient_roster(spark: SparkSession, location: str) -> DataFrame:
-    return C.patient_roster(_study(spark, location).members)
+def patient_roster(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return C.patient_roster(_study(spark, location, study).members)
 
 
 def cohort_catalog(spark: SparkSession, location: str) -> DataFrame:
@@ -176,52 +179,52 @@ def cohort_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- observations and outcomes
-def obs_tests(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_tests
+def obs_tests(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_tests
 
 
 def obs_registry(spark: SparkSession, location: str) -> DataFrame:
     return _study(spark, location, extensions=("misc",)).obs_registry
 
 
-def obs_icd9(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_icd9
+def obs_icd9(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_icd9
 
 
-def obs_icd10(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_icd10
+def obs_icd10(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_icd10
 
 
-def obs_medications(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_medications
+def obs_medications(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_medications
 
 
-def obs_labs(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_labs
+def obs_labs(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_labs
 
 
-def obs_procedures(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_procedures
+def obs_procedures(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_procedures
 
 
-def obs_severe_labs(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_severe_labs
+def obs_severe_labs(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_severe_labs
 
 
-def obs_severe_diagnoses(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).obs_severe_diagnoses
+def obs_severe_diagnoses(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).obs_severe_diagnoses
 
 
-def all_observations(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).observations
+def all_observations(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).observations
 
 
-def severity(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).severity
+def severity(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).severity
 
 
-def death_dates(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).death_dates
+def death_dates(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).death_dates
 
 
 def adjusted_death_dates(spark: SparkSession, location: str) -> DataFrame:
@@ -229,154 +232,154 @@ def adjusted_death_dates(spark: SparkSession, location: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- patient tables
-def date_spine(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).spine
+def date_spine(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).spine
 
 
-def patient_days(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).panel
+def patient_days(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).panel
 
 
-def hospital_days(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).hospital_panel
+def hospital_days(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).hospital_panel
 
 
-def local_patient_clinical_course(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def local_patient_clinical_course(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.course, s.settings.siteid)
 
 
-def age_bands(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).age_bands
+def age_bands(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).age_bands
 
 
-def resolved_sex(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).sex
+def resolved_sex(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).sex
 
 
-def discharge_status(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).discharge
+def discharge_status(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).discharge
 
 
-def first_icu(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).first_icu
+def first_icu(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).first_icu
 
 
-def local_patient_summary(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def local_patient_summary(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.summary, s.settings.siteid)
 
 
-def local_patient_observations(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def local_patient_observations(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.observations.select(
         "cohort", "patient_num", "days_since_admission", "concept_type", "concept_code", "value"),
         s.settings.siteid)
 
 
-def local_patient_race(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def local_patient_race(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.race, s.settings.siteid)
 
 
 # ---------------------------------------------------------------- aggregates
-def daily_counts(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def daily_counts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.daily_counts, s.settings.siteid)
 
 
-def cumulative_icu(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).cumulative_icu
+def cumulative_icu(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).cumulative_icu
 
 
-def clinical_course(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def clinical_course(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.clinical_course_counts, s.settings.siteid)
 
 
-def age_sex(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def age_sex(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.age_sex, s.settings.siteid)
 
 
-def lab_stats(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def lab_stats(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.lab_stats, s.settings.siteid)
 
 
-def concept_windows(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location).concept_windows
+def concept_windows(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return _study(spark, location, study).concept_windows
 
 
-def diag_proc_med(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def diag_proc_med(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.diag_proc_med, s.settings.siteid)
 
 
-def race_by_local_code(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def race_by_local_code(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.race_by_local_code, s.settings.siteid)
 
 
-def race_by_standard_code(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def race_by_standard_code(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(s.race_by_standard_code, s.settings.siteid)
 
 
 # ---------------------------------------------------------------- disclosure control
-def blur_uniform(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def blur_uniform(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     spec = R.AGGREGATES["DailyCounts"]
     return D.blur_uniform(s.daily_counts, spec.name, list(spec.key), list(spec.counts), 3, _secret(spark))
 
 
-def blur_gaussian(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def blur_gaussian(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     spec = R.AGGREGATES["DailyCounts"]
     return D.blur_gaussian(s.daily_counts, spec.name, list(spec.key), list(spec.counts), 3, _secret(spark))
 
 
-def mask_small_counts(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def mask_small_counts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.mask_small_counts(s.clinical_course_counts, list(R.AGGREGATES["ClinicalCourse"].counts), 10)
 
 
-def mask_lab_strata(spark: SparkSession, location: str) -> DataFrame:
-    return D.mask_lab_strata(_study(spark, location).lab_stats, 10)
+def mask_lab_strata(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return D.mask_lab_strata(_study(spark, location, study).lab_stats, 10)
 
 
-def suppress_age_sex(spark: SparkSession, location: str) -> DataFrame:
-    return D.suppress_age_sex(_study(spark, location).age_sex).select(
+def suppress_age_sex(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return D.suppress_age_sex(_study(spark, location, study).age_sex).select(
         "cohort", "age_group", "sex", "mean_age", "pts_all", "pts_ever_severe")
 
 
-def drop_small_rows(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def drop_small_rows(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     spec = R.AGGREGATES["DiagProcMed"]
     masked = D.mask_small_counts(s.diag_proc_med, list(spec.counts), 10)
     return D.drop_small_rows(masked, list(spec.guards), 10).select(
         "cohort", "concept_type", "concept_code", *spec.guards)
 
 
-def keep_shared_cohorts(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def keep_shared_cohorts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.keep_shared_cohorts(s.daily_counts, s.definitions).groupBy("cohort").agg(
         F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def keep_local_cohorts(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def keep_local_cohorts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.keep_local_cohorts(s.summary, s.definitions).groupBy("cohort").agg(
         F.count(F.lit(1)).cast("long").alias("members"))
 
 
-def drop_empty_days(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def drop_empty_days(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(D.drop_empty_days(s.course), s.settings.siteid)
 
 
-def study_ids(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def study_ids(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     summary = D.keep_local_cohorts(s.summary, s.definitions)
     mapping = D.study_ids(summary, s.settings.secret, s.settings.replace_patient_num)
     return D.stamp_site(mapping, s.settings.siteid)
@@ -398,22 +401,22 @@ def pseudonymized_patient_tables(spark: SparkSession, location: str) -> DataFram
     return out
 
 
-def stamp_site(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def stamp_site(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(R.lab_code_report(s), s.settings.siteid).select(
         "siteid", "std_loinc", "local_lab_code", "local_lab_units")
 
 
-def shared_labs(spark: SparkSession, location: str) -> DataFrame:
-    return R.shared_release(_study(spark, location))["Labs"]
+def shared_labs(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return R.shared_release(_study(spark, location, study))["Labs"]
 
 
-def shared_diag_proc_med(spark: SparkSession, location: str) -> DataFrame:
-    return R.shared_release(_study(spark, location))["DiagProcMed"]
+def shared_diag_proc_med(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return R.shared_release(_study(spark, location, study))["DiagProcMed"]
 
 
-def shared_age_sex(spark: SparkSession, location: str) -> DataFrame:
-    return R.shared_release(_study(spark, location))["AgeSex"]
+def shared_age_sex(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return R.shared_release(_study(spark, location, study))["AgeSex"]
 
 
 # ---------------------------------------------------------------- terminology
@@ -455,14 +458,14 @@ def lab_map_report(spark: SparkSession, location: str) -> DataFrame:
     return T.lab_map_report(maps.lab.df, profile)
 
 
-def lab_codes(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def lab_codes(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     return D.stamp_site(R.lab_code_report(s), s.settings.siteid)
 
 
 # ---------------------------------------------------------------- sinks and releases
-def csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    s = _study(spark, location)
+def csv_lines(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    s = _study(spark, location, study)
     summary = D.stamp_site(s.summary, s.settings.siteid)
     return S.csv_lines(summary, list(R.PATIENT_TABLES["LocalPatientSummary"].key))
 
@@ -490,12 +493,12 @@ def save_release_tables(spark: SparkSession, location: str, prefix: str = "relea
         "table_name", "saved_table")
 
 
-def shared_release(spark: SparkSession, location: str) -> DataFrame:
-    return R.row_counts(R.shared_release(_study(spark, location)))
+def shared_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return R.row_counts(R.shared_release(_study(spark, location, study)))
 
 
-def local_release(spark: SparkSession, location: str) -> DataFrame:
-    return R.row_counts(R.local_release(_study(spark, location)))
+def local_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    return R.row_counts(R.local_release(_study(spark, location, study)))
 
 
 def site_release_run(spark: SparkSession, location: str, resume: bool = True) -> DataFrame:
@@ -535,8 +538,8 @@ def fact_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     return ingest_summary(spark, store, quarantine)
 
 
-def flagship(spark: SparkSession, location: str) -> DataFrame:
+def flagship(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
     """Admitted-around-first-positive members by quarter, age band and sex, with severity (exact AgeSex)."""
-    s = _study(spark, location)
+    s = _study(spark, location, study)
     return D.stamp_site(s.age_sex.filter(F.col("cohort").startswith("PosAdm")), s.settings.siteid)
 
