@@ -26,7 +26,7 @@ def family_of(cohort_col) -> F.Column:
     """The family of a cohort name: a standard family prefix, else the name itself."""
     c = F.col(cohort_col) if isinstance(cohort_col, str) else cohort_col
     expr = c
-    # Longer names first, so that e.g. "PosNotAdm" is not read as a "Pos..." prefix.
+    # No standard family name is a prefix of another, so the order of the tests does not matter.
     for fam in sorted(STANDARD_FAMILIES, key=len, reverse=True):
         expr = F.when(c.startswith(fam), F.lit(fam)).otherwise(expr)
     return expr
@@ -113,9 +113,18 @@ def standard_cohorts(firsts: DataFrame, stays: DataFrame, definitions: DataFrame
     return admitted.unionByName(cohort_not_admitted(firsts, admitted, definitions))
 
 
+def _definition_rows(definitions: DataFrame) -> list:
+    """The cohort definitions on the driver (a small table of one row per cohort), read once per frame."""
+    cached = getattr(definitions, "_cohort_rows", None)
+    if cached is None:
+        cached = definitions.limit(100_000).collect()
+        definitions._cohort_rows = cached
+    return cached
+
+
 def _definition(definitions: DataFrame, cohort: str, settings: Settings, earliest: dt.date | None = None):
     """The bounds of one named cohort as literal columns (defaults when it is not defined)."""
-    rows = definitions.filter(F.col("cohort") == cohort).limit(1).collect()
+    rows = [r for r in _definition_rows(definitions) if r["cohort"] == cohort][:1]
     if rows:
         r = rows[0]
         return (r["earliest_adm_date"] if r["earliest_adm_date"] is not None else None,

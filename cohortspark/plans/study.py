@@ -113,7 +113,7 @@ class Study:
 
     @cached_property
     def firsts(self) -> DataFrame:
-        return self.stage("firsts", E.first_tests(self.tests))
+        return E.first_tests(self.tests)
 
     @property
     def _extended(self) -> bool:

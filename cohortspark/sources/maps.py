@@ -8,6 +8,7 @@ is kept on the driver too, so its codes can be pushed into the fact scan as an
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,14 +96,39 @@ class Maps:
 def read_mappings(spark: SparkSession, location: str, settings: Settings | None = None,
                   code_map: DataFrame | None = None, lab_map: DataFrame | None = None,
                   med_map: DataFrame | None = None, proc_map: DataFrame | None = None) -> Maps:
-    """Load and conform the maps from ``location`` (or take conformed replacements)."""
+    """Load and conform the maps from ``location`` (or take conformed replacements).
+
+    The four maps are sized and brought to the driver in one job: each is
+    de-duplicated, tagged, packed into one JSON column and limited to the row
+    bound plus one, so the probe is bounded however large a map turns out to be.
+    """
     settings = settings or Settings()
     limit = settings.broadcast_max_rows
-    code = conform_code_map(code_map if code_map is not None else read_table(spark, location, "code_map"))
-    lab = (lab_map if lab_map is not None else read_table(spark, location, "lab_map")).distinct()
-    med = (med_map if med_map is not None else read_table(spark, location, "med_map")).distinct()
-    proc = (proc_map if proc_map is not None else read_table(spark, location, "proc_map")).distinct()
-    return Maps(lookup(code, limit), lookup(lab, limit), lookup(med, limit), lookup(proc, limit))
+    frames = {
+        "code": conform_code_map(code_map if code_map is not None else read_table(spark, location, "code_map")),
+        "lab": (lab_map if lab_map is not None else read_table(spark, location, "lab_map")).distinct(),
+        "med": (med_map if med_map is not None else read_table(spark, location, "med_map")).distinct(),
+        "proc": (proc_map if proc_map is not None else read_table(spark, location, "proc_map")).distinct(),
+    }
+    packed = None
+    for name, df in frames.items():
+        part = df.limit(limit + 1).select(F.lit(name).alias("map_name"),
+                                          F.to_json(F.struct(*df.columns)).alias("row"))
+        packed = part if packed is None else packed.unionByName(part)
+    by_map: dict[str, list] = {name: [] for name in frames}
+    for r in packed.collect():
+        by_map[r["map_name"]].append(r["row"])
+    tables = {}
+    for name, df in frames.items():
+        rows = by_map[name]
+        if len(rows) > limit:
+            tables[name] = LookupTable(df, None)
+            continue
+        records = [json.loads(x) for x in rows]
+        tuples = [tuple(rec.get(c) for c in df.columns) for rec in records]
+        # A local relation of the driver copy: later joins broadcast it without re-reading the files.
+        tables[name] = LookupTable(spark.createDataFrame(tuples, df.schema), records)
+    return Maps(tables["code"], tables["lab"], tables["med"], tables["proc"])
 
 
 def conformed_maps(maps: Maps) -> DataFrame:
