@@ -539,6 +539,156 @@ FROM (SELECT DISTINCT * FROM lab_map) l LEFT JOIN (
   SELECT concept_cd, min(name_char) AS name FROM concept_dimension
   WHERE concept_cd IS NOT NULL AND name_char IS NOT NULL GROUP BY concept_cd) n ON n.concept_cd = l.local_lab_code"""
 
+ICU_STAYS_BY_LOCATION_SQL = _with(BASE_CTES, f"""
+SELECT DISTINCT patient_num, icu_start_date, icu_end_date FROM (
+  SELECT f.patient_num, CAST(f.start_date AS DATE) AS icu_start_date,
+    CASE WHEN v.end_date IS NULL THEN {OPEN}
+         WHEN CAST(f.end_date AS DATE) > CAST(v.end_date AS DATE) THEN CAST(f.end_date AS DATE)
+         ELSE CAST(v.end_date AS DATE) END AS icu_end_date
+  FROM observation_fact f JOIN visit_dimension v ON v.patient_num = f.patient_num AND v.encounter_num = f.encounter_num
+  WHERE f.location_cd IN (SELECT local_code FROM code_map_c WHERE code = 'icu_location_cd')
+    AND v.start_date >= CAST({START} AS TIMESTAMP) AND f.patient_num IN (SELECT patient_num FROM pop)) x
+WHERE icu_end_date >= icu_start_date""")
+ADMISSIONS_FROM_FEED_SQL = _with(BASE_CTES, f"""
+SELECT DISTINCT a.patient_num, CAST(a.hosp_admsn_time AS DATE) AS admission_date,
+  CAST(a.hosp_disch_time AS DATE) AS discharge_date
+FROM admission_feed a
+WHERE a.admitted = 'Y' AND a.hosp_disch_time IS NOT NULL
+  AND CAST(a.hosp_admsn_time AS DATE) BETWEEN {START} AND {CENSOR}
+  AND CAST(a.hosp_disch_time AS DATE) >= CAST(a.hosp_admsn_time AS DATE)
+  AND a.patient_num IN (SELECT patient_num FROM pop)
+  AND EXISTS (SELECT 1 FROM visit_dimension v WHERE v.patient_num = a.patient_num AND v.encounter_num = a.encounter_num
+    AND v.inout_cd IN (SELECT local_code FROM code_map_c WHERE code = 'inpatient_inout_cd'))""")
+ICU_STAYS_FROM_FEED_SQL = _with(BASE_CTES, f"""
+SELECT DISTINCT patient_num, icu_start_date, icu_end_date FROM (
+  SELECT i.patient_num, CAST(i.icu_start_date AS DATE) AS icu_start_date,
+    coalesce(CAST(i.icu_end_date AS DATE), {OPEN}) AS icu_end_date
+  FROM icu_feed i
+  WHERE CAST(i.icu_start_date AS DATE) BETWEEN {START} AND {CENSOR}
+    AND i.patient_num IN (SELECT patient_num FROM pop)
+    AND EXISTS (SELECT 1 FROM visit_dimension v WHERE v.patient_num = i.patient_num
+      AND v.encounter_num = i.encounter_num)) x
+WHERE icu_end_date >= icu_start_date""")
+_ALL_STAYS_2016 = _stays("all_adm16", "inpatient", "admission_date", "discharge_date", population=False,
+                         since="DATE '2016-01-01'")
+_ALL_STAYS_2019 = _stays("all_adm19", "inpatient", "admission_date", "discharge_date", population=False)
+COHORT_OTHER_ADMITTED_SQL = _with(BASE_CTES + "," + _ALL_STAYS_2016, f"""
+SELECT 'OtherAdm' AS cohort, patient_num, min(admission_date) AS admission_date, {CENSOR} AS source_data_updated_date
+FROM all_adm16 WHERE patient_num NOT IN (SELECT patient_num FROM members)
+  AND admission_date BETWEEN DATE '2017-01-01' AND {CENSOR}
+GROUP BY patient_num""")
+COHORT_OTHER_NOT_ADMITTED_SQL = _with(BASE_CTES + "," + _ALL_STAYS_2016, f"""
+SELECT 'OtherNotAdm' AS cohort, patient_num, min(CAST(start_date AS DATE)) AS admission_date,
+  {CENSOR} AS source_data_updated_date
+FROM visit_dimension
+WHERE patient_num NOT IN (SELECT patient_num FROM members)
+  AND patient_num NOT IN (SELECT patient_num FROM all_adm16 WHERE admission_date BETWEEN DATE '2017-01-01' AND {CENSOR})
+  AND CAST(start_date AS DATE) BETWEEN DATE '2017-01-01' AND {CENSOR}
+GROUP BY patient_num""")
+COHORT_ALL_ADMITTED_SQL = _with(BASE_CTES + "," + _ALL_STAYS_2019, f"""
+SELECT 'AllAdm' AS cohort, s.patient_num, min(s.admission_date) AS admission_date, {CENSOR} AS source_data_updated_date
+FROM all_adm19 s JOIN patient_dimension p ON p.patient_num = s.patient_num
+WHERE p.age_in_years_num BETWEEN 0 AND 25 AND s.admission_date BETWEEN {START} AND {CENSOR}
+GROUP BY s.patient_num""")
+CONFORMED_MAPS_SQL = _with(BASE_CTES, """
+SELECT DISTINCT * FROM (
+  SELECT 'code' AS map_name, code AS label, local_code, CAST(NULL AS VARCHAR) AS local_unit FROM code_map_c
+  UNION ALL SELECT 'lab', std_loinc, local_lab_code, local_lab_units FROM lab_map
+  UNION ALL SELECT 'med', med_class, local_med_code, NULL FROM med_map
+  UNION ALL SELECT 'proc', proc_group, local_proc_code, NULL FROM proc_map)""")
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'patient_dimension' AS table_name, 'duplicate_key' AS rule,
+  CAST((SELECT count(*) FROM (SELECT patient_num FROM patient_dimension GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+  AS violations
+UNION ALL SELECT 'patient_dimension', 'null_patient_num', count_if(patient_num IS NULL) FROM patient_dimension
+UNION ALL SELECT 'visit_dimension', 'duplicate_key',
+  (SELECT count(*) FROM (SELECT 1 FROM visit_dimension GROUP BY encounter_num, patient_num HAVING count(*) > 1))
+UNION ALL SELECT 'visit_dimension', 'duplicate_encounter',
+  (SELECT count(*) FROM (SELECT 1 FROM visit_dimension GROUP BY encounter_num HAVING count(*) > 1))
+UNION ALL SELECT 'visit_dimension', 'null_encounter_num', count_if(encounter_num IS NULL) FROM visit_dimension
+UNION ALL SELECT 'visit_dimension', 'null_patient_num', count_if(patient_num IS NULL) FROM visit_dimension
+UNION ALL SELECT 'visit_dimension', 'null_start_date', count_if(start_date IS NULL) FROM visit_dimension
+UNION ALL SELECT 'visit_dimension', 'end_before_start',
+  count_if(CAST(end_date AS DATE) < CAST(start_date AS DATE)) FROM visit_dimension
+UNION ALL SELECT 'concept_dimension', 'duplicate_key',
+  (SELECT count(*) FROM (SELECT 1 FROM concept_dimension GROUP BY concept_path HAVING count(*) > 1))
+UNION ALL SELECT 'concept_dimension', 'null_concept_path', count_if(concept_path IS NULL) FROM concept_dimension
+UNION ALL SELECT 'observation_fact', 'duplicate_row',
+  (SELECT count(*) FROM (SELECT encounter_num, patient_num, concept_cd, provider_id, start_date, modifier_cd, instance_num, valtype_cd, tval_char, nval_num, units_cd, end_date, location_cd, import_date, sourcesystem_cd, count(*) AS n FROM observation_fact
+    GROUP BY encounter_num, patient_num, concept_cd, provider_id, start_date, modifier_cd, instance_num, valtype_cd, tval_char, nval_num, units_cd, end_date, location_cd, import_date, sourcesystem_cd HAVING count(*) > 1))
+UNION ALL SELECT 'observation_fact', 'null_patient_num', count_if(patient_num IS NULL) FROM observation_fact
+UNION ALL SELECT 'observation_fact', 'null_encounter_num', count_if(encounter_num IS NULL) FROM observation_fact
+UNION ALL SELECT 'observation_fact', 'null_concept_cd', count_if(concept_cd IS NULL) FROM observation_fact
+UNION ALL SELECT 'observation_fact', 'null_start_date', count_if(start_date IS NULL) FROM observation_fact"""
+_LAB_REPORT_CTES = f"""
+lab_m AS (SELECT DISTINCT std_loinc, std_lab_units, std_lab_name, scale_factor, local_lab_code,
+  CASE WHEN local_lab_units IS NULL OR local_lab_units = '' THEN 'DEFAULT' ELSE local_lab_units END AS local_lab_units,
+  local_lab_name FROM lab_map),
+profile AS ({LAB_UNIT_PROFILE_SQL}),
+report AS (
+  SELECT m.std_loinc, m.std_lab_units, m.std_lab_name, m.scale_factor, m.local_lab_code, m.local_lab_units,
+    m.local_lab_name, p.num_facts, p.mean_value, p.stdev_value,
+    CASE WHEN p.num_facts IS NOT NULL THEN 'matched'
+         WHEN m.local_lab_code NOT IN (SELECT local_lab_code FROM profile) THEN 'code not in data'
+         ELSE 'unit not in data' END AS notes
+  FROM lab_m m LEFT JOIN profile p ON p.local_lab_code = m.local_lab_code AND p.local_lab_units = m.local_lab_units
+  UNION ALL
+  SELECT s.std_loinc, s.std_lab_units, s.std_lab_name, NULL, p.local_lab_code, p.local_lab_units, NULL,
+    p.num_facts, p.mean_value, p.stdev_value, 'unit in data but unmapped'
+  FROM profile p JOIN (SELECT DISTINCT local_lab_code, std_loinc, std_lab_units, std_lab_name FROM lab_m) s
+    ON s.local_lab_code = p.local_lab_code
+  WHERE NOT EXISTS (SELECT 1 FROM lab_m m WHERE m.local_lab_code = p.local_lab_code
+    AND m.local_lab_units = p.local_lab_units)),
+lab_report AS (
+  SELECT std_loinc, std_lab_units, std_lab_name, coalesce(scale_factor, 0.0) AS scale_factor, local_lab_code,
+    coalesce(local_lab_units, '((null))') AS local_lab_units, coalesce(local_lab_name, '((missing))') AS local_lab_name,
+    CAST(coalesce(num_facts, 0) AS BIGINT) AS num_facts, coalesce(mean_value, -999.0) AS mean_value,
+    coalesce(stdev_value, -999.0) AS stdev_value, notes
+  FROM report)"""
+LAB_MAP_REPORT_SQL = _with(_LAB_REPORT_CTES, "SELECT * FROM lab_report")
+LAB_CODES_SQL = _with(_LAB_REPORT_CTES, """
+SELECT 'SITE1' AS siteid, std_loinc, std_lab_units, std_lab_name, scale_factor,
+  replace(local_lab_code, ',', ';') AS local_lab_code, replace(local_lab_units, ',', ';') AS local_lab_units,
+  replace(local_lab_name, ',', ';') AS local_lab_name, replace(notes, ',', ';') AS notes
+FROM lab_report""")
+MASK_LAB_STRATA_SQL = _with(STUDY_CTES, """
+SELECT cohort, loinc, days_since_admission,
+  CASE WHEN pts_all < 10 THEN -99 ELSE pts_all END AS pts_all,
+  CASE WHEN pts_all < 10 THEN -99 ELSE mean_value_all END AS mean_value_all,
+  CASE WHEN pts_all < 10 THEN -99 ELSE stdev_value_all END AS stdev_value_all,
+  CASE WHEN pts_all < 10 THEN -99 ELSE mean_log_value_all END AS mean_log_value_all,
+  CASE WHEN pts_all < 10 THEN -99 ELSE stdev_log_value_all END AS stdev_log_value_all,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE pts_ever_severe END AS pts_ever_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE mean_value_ever_severe END
+    AS mean_value_ever_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE stdev_value_ever_severe END
+    AS stdev_value_ever_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE mean_log_value_ever_severe END
+    AS mean_log_value_ever_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE stdev_log_value_ever_severe END
+    AS stdev_log_value_ever_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE pts_never_severe END AS pts_never_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE mean_value_never_severe END
+    AS mean_value_never_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE stdev_value_never_severe END
+    AS stdev_value_never_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE mean_log_value_never_severe END
+    AS mean_log_value_never_severe,
+  CASE WHEN least(pts_ever_severe, pts_never_severe) < 10 THEN -99 ELSE stdev_log_value_never_severe END
+    AS stdev_log_value_never_severe
+FROM lab_stats""")
+SHARED_AGE_SEX_SQL = _with(STUDY_CTES, """
+SELECT 'SITE1' AS siteid, cohort, age_group, mean_age, sex,
+  CASE WHEN pts_all < 10 THEN -99 ELSE pts_all END AS pts_all,
+  CASE WHEN pts_ever_severe < 10 THEN -99 ELSE pts_ever_severe END AS pts_ever_severe
+FROM age_sex WHERE cohort IN (SELECT cohort FROM cohort_definitions WHERE include_in_phase1 = 1)""")
+DROP_SMALL_ROWS_SQL = _with(STUDY_CTES, """
+SELECT cohort, concept_type, concept_code,
+  CASE WHEN pts_all_before_adm < 10 THEN -99 ELSE pts_all_before_adm END AS pts_all_before_adm,
+  CASE WHEN pts_all_since_adm < 10 THEN -99 ELSE pts_all_since_adm END AS pts_all_since_adm,
+  CASE WHEN pts_all_dayN14toN1 < 10 THEN -99 ELSE pts_all_dayN14toN1 END AS pts_all_dayN14toN1
+FROM diag_proc_med WHERE greatest(pts_all_before_adm, pts_all_since_adm, pts_all_dayN14toN1) >= 10""")
+
 
 ORACLE_SQL: dict[str, str] = {
     "warehouse_conformance": WAREHOUSE_CONFORMANCE_SQL,
@@ -597,6 +747,19 @@ ORACLE_SQL: dict[str, str] = {
     "lab_unit_profile": LAB_UNIT_PROFILE_SQL,
     "covid_codes_under_path": COVID_CODES_UNDER_PATH_SQL,
     "lab_names_from_concepts": LAB_NAMES_FROM_CONCEPTS_SQL,
+    "icu_stays_by_location": ICU_STAYS_BY_LOCATION_SQL,
+    "admissions_from_feed": ADMISSIONS_FROM_FEED_SQL,
+    "icu_stays_from_feed": ICU_STAYS_FROM_FEED_SQL,
+    "cohort_other_admitted": COHORT_OTHER_ADMITTED_SQL,
+    "cohort_other_not_admitted": COHORT_OTHER_NOT_ADMITTED_SQL,
+    "cohort_all_admitted": COHORT_ALL_ADMITTED_SQL,
+    "conformed_maps": CONFORMED_MAPS_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "lab_map_report": LAB_MAP_REPORT_SQL,
+    "lab_codes": LAB_CODES_SQL,
+    "mask_lab_strata": MASK_LAB_STRATA_SQL,
+    "shared_age_sex": SHARED_AGE_SEX_SQL,
+    "drop_small_rows": DROP_SMALL_ROWS_SQL,
 }
 
 
