@@ -60,8 +60,9 @@ def _in_range(members: DataFrame, events: DataFrame, lookback: int | None, censo
 
 def obs_tests(members: DataFrame, tests: DataFrame) -> DataFrame:
     """COVID-TEST: every test event of a member, coded by result; no look-back, no censoring."""
+    # Test events are distinct per (patient, result, day), so each member gets each row once.
     ev = tests.select("patient_num", F.col("test_result"), F.col("test_date").alias("calendar_date"))
-    return _shape(_in_range(members, ev, None, censor=False), "COVID-TEST", F.col("test_result")).distinct()
+    return _shape(_in_range(members, ev, None, censor=False), "COVID-TEST", F.col("test_result"))
 
 
 def obs_registry(members: DataFrame, registry: DataFrame) -> DataFrame:
@@ -182,6 +183,27 @@ def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None)
     return _shape(hits, "PROC-GROUP", F.col("proc_group")).distinct()
 
 
+def code_presence(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """Diagnosis, medication and procedure days of members, de-duplicated once for all three kinds.
+
+    Equal to the union of ``diagnoses_from`` (both ICD versions),
+    ``medications_from`` and ``procedures_from``; one shuffle instead of four.
+    """
+    settings = settings or Settings()
+    parts = []
+    for prefix, ctype in ((settings.icd9_prefix, "DIAG-ICD9"), (settings.icd10_prefix, "DIAG-ICD10")):
+        if prefix:
+            hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
+            parts.append(_shape(hits, ctype, F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)))
+    med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
+    meds = _since(mf.join(F.broadcast(med) if maps.med.small else med, "concept_cd"), settings.lookback_days)
+    parts.append(_shape(meds, "MED-CLASS", F.col("med_class")))
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df, maps.proc.rows)
+    procs = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
+    parts.append(_shape(procs, "PROC-GROUP", F.col("proc_group")))
+    return union_observations(*parts).distinct()
+
+
 def obs_diagnoses(members: DataFrame, facts: DataFrame, prefix: str, concept_type: str,
                   settings: Settings | None = None) -> DataFrame:
     """Diagnoses with a code prefix, from index-365 days to the censor date; an empty prefix gives no rows."""

@@ -239,10 +239,18 @@ class Study:
 
     @cached_property
     def observations_untagged(self) -> DataFrame:
-        """All observation kinds of all members, before the severe flag."""
+        """All observation kinds of all members, before the severe flag.
+
+        Diagnosis, medication and procedure days share one de-duplication, and
+        the severe kinds derive from them and from the lab days in the same job.
+        """
+        presence = O.code_presence(self.member_facts, self.maps, self.settings)
+        labs = self.obs_labs
+        severe_diag = O.obs_severe_diagnoses(
+            presence.filter(F.col("concept_type").isin("DIAG-ICD9", "DIAG-ICD10")))
         return self.stage("observations", O.union_observations(
-            self.obs_tests, self.obs_registry, self.obs_icd9, self.obs_icd10, self.obs_medications,
-            self.obs_labs, self.obs_procedures, self.obs_severe_labs, self.obs_severe_diagnoses))
+            self.obs_tests, self.obs_registry, presence, labs, O.obs_severe_labs(labs, self.settings),
+            severe_diag))
 
     # ------------------------------------------------------------------ outcomes
     @cached_property

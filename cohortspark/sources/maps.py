@@ -8,7 +8,6 @@ is kept on the driver too, so its codes can be pushed into the fact scan as an
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,39 +92,58 @@ class Maps:
         return sorted({r["local_med_code"] for r in self.med.rows}) if self.med.small else None
 
 
+def _distinct_records(rows, columns: list[str]) -> list[dict]:
+    seen, out = set(), []
+    for r in rows:
+        key = tuple(r[c] for c in columns)
+        if key not in seen:
+            seen.add(key)
+            out.append(dict(zip(columns, key)))
+    return out
+
+
+def _with_u071_forms(records: list[dict]) -> list[dict]:
+    """Add the undotted form of every dotted U07.1 code and the dotted form of every undotted one."""
+    extra = []
+    for r in records:
+        if r["code"] == U071_LABEL:
+            if "U07.1" in r["local_code"]:
+                extra.append({"code": r["code"], "local_code": r["local_code"].replace("U07.1", "U071")})
+            if "U071" in r["local_code"]:
+                extra.append({"code": r["code"], "local_code": r["local_code"].replace("U071", "U07.1")})
+    return _distinct_records(records + extra, ["code", "local_code"])
+
+
 def read_mappings(spark: SparkSession, location: str, settings: Settings | None = None,
                   code_map: DataFrame | None = None, lab_map: DataFrame | None = None,
                   med_map: DataFrame | None = None, proc_map: DataFrame | None = None) -> Maps:
-    """Load and conform the maps from ``location`` (or take conformed replacements).
+    """Load and conform the maps from ``location`` (or take replacements).
 
-    The four maps are sized and brought to the driver in one job: each is
-    de-duplicated, tagged, packed into one JSON column and limited to the row
-    bound plus one, so the probe is bounded however large a map turns out to be.
+    Each map is probed with a bounded read of at most ``broadcast_max_rows + 1``
+    rows. A map within the bound is conformed on the driver (exact repeats
+    removed, U07.1 in both forms) and kept as a local relation that joins
+    broadcast; a larger map is conformed by Spark and joined by shuffle.
     """
     settings = settings or Settings()
     limit = settings.broadcast_max_rows
-    frames = {
-        "code": conform_code_map(code_map if code_map is not None else read_table(spark, location, "code_map")),
-        "lab": (lab_map if lab_map is not None else read_table(spark, location, "lab_map")).distinct(),
-        "med": (med_map if med_map is not None else read_table(spark, location, "med_map")).distinct(),
-        "proc": (proc_map if proc_map is not None else read_table(spark, location, "proc_map")).distinct(),
+    raw = {
+        "code": (code_map if code_map is not None else read_table(spark, location, "code_map")).select(
+            "code", "local_code"),
+        "lab": lab_map if lab_map is not None else read_table(spark, location, "lab_map"),
+        "med": med_map if med_map is not None else read_table(spark, location, "med_map"),
+        "proc": proc_map if proc_map is not None else read_table(spark, location, "proc_map"),
     }
-    packed = None
-    for name, df in frames.items():
-        part = df.limit(limit + 1).select(F.lit(name).alias("map_name"),
-                                          F.to_json(F.struct(*df.columns)).alias("row"))
-        packed = part if packed is None else packed.unionByName(part)
-    by_map: dict[str, list] = {name: [] for name in frames}
-    for r in packed.collect():
-        by_map[r["map_name"]].append(r["row"])
     tables = {}
-    for name, df in frames.items():
-        rows = by_map[name]
+    for name, df in raw.items():
+        rows = df.limit(limit + 1).collect()
         if len(rows) > limit:
-            tables[name] = LookupTable(df, None)
+            big = conform_code_map(df) if name == "code" else df.distinct()
+            tables[name] = LookupTable(big, None)
             continue
-        records = [json.loads(x) for x in rows]
-        tuples = [tuple(rec.get(c) for c in df.columns) for rec in records]
+        records = _distinct_records(rows, df.columns)
+        if name == "code":
+            records = _with_u071_forms(records)
+        tuples = [tuple(rec[c] for c in df.columns) for rec in records]
         # A local relation of the driver copy: later joins broadcast it without re-reading the files.
         tables[name] = LookupTable(spark.createDataFrame(tuples, df.schema), records)
     return Maps(tables["code"], tables["lab"], tables["med"], tables["proc"])
