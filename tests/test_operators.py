@@ -339,6 +339,7 @@ def test_drop_small_rows_and_empty_days(spark):
 
 
 def test_blur_is_bounded_keyed_and_keeps_sentinels(spark):
+    # "s1" is a made-up secret for the test.
     df = spark.createDataFrame([(i, 100, -999) for i in range(200)], "k int, n bigint, na bigint")
     a = D.blur_uniform(df, "T", ["k"], ["n", "na"], 3, "s1").collect()
     b = D.blur_uniform(df.repartition(7), "T", ["k"], ["n", "na"], 3, "s1").collect()
@@ -354,6 +355,7 @@ def test_blur_is_bounded_keyed_and_keeps_sentinels(spark):
 
 
 def test_study_ids_are_a_keyed_permutation(spark):
+    # "secret" is a made-up key for the test.
     summary = spark.createDataFrame([("C", i) for i in range(1, 301)] + [("D", i) for i in range(1, 50)],
                                     "cohort string, patient_num bigint")
     m = D.study_ids(summary, "secret", enabled=True, buckets=16)
