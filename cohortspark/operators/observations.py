@@ -133,8 +133,14 @@ def diagnoses_from(mf: DataFrame, prefix: str, concept_type: str, settings: Sett
     if not prefix:
         return _shape(mf.limit(0), concept_type, F.lit(None).cast("string"))
     hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
-    code = F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)
-    return _shape(hits, concept_type, code).distinct()
+    return _shape(hits, concept_type, _diagnosis_code(prefix, settings)).distinct()
+
+
+def _diagnosis_code(prefix: str, settings: Settings):
+    """The diagnosis code of a fact: the text after the prefix, or after the first colon when so configured."""
+    if settings.diagnosis_code_after_first_colon:
+        return F.expr("substring(concept_cd, instr(concept_cd, ':') + 1)")
+    return F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)
 
 
 def medications_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
@@ -194,7 +200,7 @@ def code_presence(mf: DataFrame, maps: Maps, settings: Settings | None = None) -
     for prefix, ctype in ((settings.icd9_prefix, "DIAG-ICD9"), (settings.icd10_prefix, "DIAG-ICD10")):
         if prefix:
             hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
-            parts.append(_shape(hits, ctype, F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)))
+            parts.append(_shape(hits, ctype, _diagnosis_code(prefix, settings)))
     med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
     meds = _since(mf.join(F.broadcast(med) if maps.med.small else med, "concept_cd"), settings.lookback_days)
     parts.append(_shape(meds, "MED-CLASS", F.col("med_class")))

@@ -251,8 +251,16 @@ def race_by_local_code(race: DataFrame, sev: DataFrame) -> DataFrame:
     )
 
 
-def race_by_standard_code(race: DataFrame, sev: DataFrame) -> DataFrame:
-    """RaceByStandardCode: race rows and ever-severe race rows per cohort and standard race."""
+def race_by_standard_code(race: DataFrame, sev: DataFrame, distinct_patients: bool = False) -> DataFrame:
+    """RaceByStandardCode: race rows and ever-severe race rows per cohort and standard race.
+
+    A member with two local codes for one race counts twice, unless
+    ``distinct_patients`` asks for distinct members.
+    """
     j = race.join(sev.select(*MEMBER_KEY, "severe"), MEMBER_KEY, "left")
+    if distinct_patients:
+        return j.groupBy("cohort", "race_std").agg(
+            F.count_distinct("patient_num").cast("long").alias("pts_all"),
+            F.count_distinct(F.when(F.col("severe") == 1, F.col("patient_num"))).cast("long").alias("pts_ever_severe"))
     return j.groupBy("cohort", "race_std").agg(
         F.count(F.lit(1)).cast("long").alias("pts_all"), _count_if(F.col("severe") == 1).alias("pts_ever_severe"))

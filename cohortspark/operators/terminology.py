@@ -117,20 +117,34 @@ def name_labs(lab_map: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def lab_unit_profile(facts: DataFrame, lab_map: DataFrame, since: dt.date = dt.date(2019, 1, 1),
-                     codes: list[str] | None = None) -> DataFrame:
+                     codes: list[str] | None = None, no_modifier_only: bool = False,
+                     mapped_units_only: bool = False, fold_unit_case: bool = False) -> DataFrame:
     """Per mapped lab code and unit since ``since``: fact count, mean and sample deviation of raw values.
 
     NULL and empty units are both DEFAULT. Repeated facts count. Aggregation is
     partial per task, so a code holding a large share of all facts is still
-    reduced before the shuffle.
+    reduced before the shuffle. Site options: only facts without a modifier
+    (``modifier_cd = '@'``), only units that the map names, units compared in
+    lower case.
     """
     f = facts.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time())))
     if codes is not None:
         f = f.filter(F.col("concept_cd").isin(codes))
+    if no_modifier_only:
+        f = f.filter(F.col("modifier_cd") == "@")
     mapped = lab_map.select(F.col("local_lab_code").alias("concept_cd")).distinct()
     f = f.join(F.broadcast(mapped), "concept_cd", "left_semi")
+    unit = unit_key("units_cd")
+    if fold_unit_case:
+        unit = F.lower(unit)
+    f = f.withColumn("_unit", unit)
+    if mapped_units_only:
+        units = lab_map.select(F.col("local_lab_code").alias("concept_cd"),
+                               (F.lower(unit_key("local_lab_units")) if fold_unit_case
+                                else unit_key("local_lab_units")).alias("_unit")).distinct()
+        f = f.join(F.broadcast(units), ["concept_cd", "_unit"], "left_semi")
     v = F.col("nval_num").cast("double")
-    return f.groupBy(F.col("concept_cd").alias("local_lab_code"), unit_key("units_cd").alias("local_lab_units")).agg(
+    return f.groupBy(F.col("concept_cd").alias("local_lab_code"), F.col("_unit").alias("local_lab_units")).agg(
         F.count(F.lit(1)).cast("long").alias("num_facts"),
         F.avg(v).alias("mean_value"),
         F.stddev_samp(v).alias("stdev_value"),

@@ -109,6 +109,8 @@ class Study:
     # ------------------------------------------------------------------ events
     @cached_property
     def tests(self) -> DataFrame:
+        if self.settings.tests_from_text_values:
+            return self.stage("tests", E.test_events_by_value(self.facts, self.maps))
         return self.stage("tests", E.test_events(self.facts, self.maps))
 
     @cached_property
@@ -358,7 +360,7 @@ class Study:
 
     @cached_property
     def race_by_standard_code(self) -> DataFrame:
-        return A.race_by_standard_code(self.race, self.severity)
+        return A.race_by_standard_code(self.race, self.severity, self.settings.race_distinct_patients)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

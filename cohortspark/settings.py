@@ -57,6 +57,12 @@ class Settings:
     severity_window: tuple[int, int] = (0, 30)
     log_shift: float = 0.5
     dead_codes: tuple[str, ...] = ("Y",)
+    # Read positive and negative results from the fact's text value (code + lower-case result).
+    tests_from_text_values: bool = False
+    # Cut diagnosis codes after the first colon instead of removing the configured prefix.
+    diagnosis_code_after_first_colon: bool = False
+    # Count distinct patients (not race rows) in RaceByStandardCode.
+    race_distinct_patients: bool = False
     # Disclosure control.
     blur: int = 0
     blur_method: str = "uniform"  # or "gaussian"

@@ -374,3 +374,33 @@ def test_stamp_site_validates(spark):
             D.stamp_site(df, bad)
     with pytest.raises(ValueError):
         Settings(siteid="bad id")
+
+
+# ------------------------------------------------------------------ options
+def test_first_colon_cut_and_distinct_race_patients(spark):
+    idx = d(2020, 6, 1)
+    m = members_df(spark, [("C", 1, idx, CENSOR)])
+    f = facts(spark, [dict(concept_cd="DIAG|ICD10:J80", start_date=ts(2020, 6, 2))])
+    s = Settings(icd10_prefix="DIAG|", diagnosis_code_after_first_colon=True)
+    assert [r.concept_code for r in O.obs_icd10(m, f, s).collect()] == ["J80"]
+    race = spark.createDataFrame([("C", 1, "W", "white"), ("C", 1, "w2", "white")],
+                                 "cohort string, patient_num bigint, race_local_code string, race_std string")
+    sev = spark.createDataFrame([("C", 1, 1, idx)], "cohort string, patient_num bigint, severe int, severe_date date")
+    assert A.race_by_standard_code(race, sev).collect()[0].pts_all == 2
+    assert A.race_by_standard_code(race, sev, distinct_patients=True).collect()[0].pts_all == 1
+
+
+def test_lab_profile_site_options(spark):
+    from cohortspark.operators import terminology as T
+
+    lab = spark.createDataFrame([("L", "u", "n", 1.0, "LAB:A", "mmHg", None)],
+                                "std_loinc string, std_lab_units string, std_lab_name string, scale_factor double, "
+                                "local_lab_code string, local_lab_units string, local_lab_name string")
+    rows = [("LAB:A", "mmHg", "@"), ("LAB:A", "mmhg", "@"), ("LAB:A", "kPa", "@"), ("LAB:A", "mmHg", "X")]
+    fx = spark.createDataFrame([(c, u, m, Decimal("1"), ts(2020, 1, 1)) for c, u, m in rows],
+                               "concept_cd string, units_cd string, modifier_cd string, nval_num decimal(18,5), "
+                               "start_date timestamp_ntz")
+    plain = {(r.local_lab_units, r.num_facts) for r in T.lab_unit_profile(fx, lab).collect()}
+    assert plain == {("mmHg", 2), ("mmhg", 1), ("kPa", 1)}
+    opts = T.lab_unit_profile(fx, lab, no_modifier_only=True, mapped_units_only=True, fold_unit_case=True)
+    assert {(r.local_lab_units, r.num_facts) for r in opts.collect()} == {("mmhg", 2)}
