@@ -69,10 +69,17 @@ def stay_days(members: DataFrame, stays: DataFrame, start_col: str, end_col: str
 
 
 def patient_days(members: DataFrame, sev: DataFrame, dead: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """The daily panel with severe and dead flags that turn on at their day and stay on."""
+    """The daily panel with severe and dead flags that turn on at their day and stay on.
+
+    Severe and death days are attached per member before the days are generated,
+    so the panel itself is never joined or shuffled on the member key.
+    """
     settings = settings or Settings()
-    base = member_days(members).join(sev.select(*MEMBER_KEY, "severe_date"), MEMBER_KEY, "left")
-    base = base.join(dead.select(*MEMBER_KEY, "death_date"), MEMBER_KEY, "left")
+    dated = (members.join(sev.select(*MEMBER_KEY, "severe_date"), MEMBER_KEY, "left")
+             .join(dead.select(*MEMBER_KEY, "death_date"), MEMBER_KEY, "left"))
+    base = dated.filter(F.col("admission_date") <= F.col("source_data_updated_date")).select(
+        *MEMBER_KEY, "admission_date", "severe_date", "death_date",
+        F.explode(F.sequence("admission_date", "source_data_updated_date")).alias("calendar_date"))
     d = F.col("calendar_date")
     dead_flag = (
         F.when(F.col("death_date").isNotNull() & (d >= F.col("death_date")), 1).otherwise(0)
