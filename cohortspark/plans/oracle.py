@@ -689,6 +689,48 @@ SELECT cohort, concept_type, concept_code,
   CASE WHEN pts_all_dayN14toN1 < 10 THEN -99 ELSE pts_all_dayN14toN1 END AS pts_all_dayN14toN1
 FROM diag_proc_med WHERE greatest(pts_all_before_adm, pts_all_since_adm, pts_all_dayN14toN1) >= 10""")
 
+_SHARED = "cohort IN (SELECT cohort FROM cohort_definitions WHERE include_in_phase1 = 1)"
+_LOCAL = "cohort NOT IN (SELECT cohort FROM cohort_definitions WHERE include_in_phase2 = 0)"
+_DPM_COUNTS = ['pts_all_before_adm', 'pts_all_since_adm', 'pts_all_dayN14toN1', 'pts_all_day0to29', 'pts_all_day30to89', 'pts_all_day30plus', 'pts_all_day90plus', 'pts_all_1st_day0to29', 'pts_all_1st_day30plus', 'pts_all_1st_day90plus', 'pts_ever_severe_before_adm', 'pts_ever_severe_since_adm', 'pts_ever_severe_dayN14toN1', 'pts_ever_severe_day0to29', 'pts_ever_severe_day30to89', 'pts_ever_severe_day30plus', 'pts_ever_severe_day90plus', 'pts_ever_severe_1st_day0to29', 'pts_ever_severe_1st_day30plus', 'pts_ever_severe_1st_day90plus']
+
+
+def _masked(cols):
+    return ", ".join(f"CASE WHEN {c} < 10 THEN -99 ELSE {c} END AS {c}" for c in cols)
+
+
+SHARED_DIAG_PROC_MED_SQL = _with(STUDY_CTES, f"""
+SELECT 'SITE1' AS siteid, cohort, concept_type, concept_code, {_masked(_DPM_COUNTS)}
+FROM diag_proc_med WHERE {_SHARED} AND greatest(pts_all_before_adm, pts_all_since_adm, pts_all_dayN14toN1) >= 10""")
+SHARED_LABS_SQL = "WITH " + STUDY_CTES.strip() + ", masked AS (" + MASK_LAB_STRATA_SQL[
+    len("WITH " + STUDY_CTES.strip()):].strip() + f""")
+SELECT 'SITE1' AS siteid, * FROM masked WHERE {_SHARED} AND pts_all >= 10"""
+SHARED_RELEASE_SQL = "WITH " + STUDY_CTES.strip() + "," + _LAB_REPORT_CTES + f"""
+SELECT 'DailyCounts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM daily_counts
+  WHERE {_SHARED} AND cumulative_pts_all >= 10
+UNION ALL SELECT 'ClinicalCourse', count(*) FROM clinical_course
+  WHERE {_SHARED} AND greatest(pts_all_in_hosp, pts_all_dead, pts_severe_by_this_day) >= 10
+UNION ALL SELECT 'AgeSex', count(*) FROM age_sex WHERE {_SHARED}
+UNION ALL SELECT 'Labs', count(*) FROM lab_stats WHERE {_SHARED} AND pts_all >= 10
+UNION ALL SELECT 'DiagProcMed', count(*) FROM diag_proc_med
+  WHERE {_SHARED} AND greatest(pts_all_before_adm, pts_all_since_adm, pts_all_dayN14toN1) >= 10
+UNION ALL SELECT 'RaceByLocalCode', count(*) FROM race_by_local_code WHERE {_SHARED}
+UNION ALL SELECT 'RaceByStandardCode', count(*) FROM race_by_standard_code WHERE {_SHARED}
+UNION ALL SELECT 'LabCodes', count(*) FROM lab_report"""
+LOCAL_RELEASE_SQL = _with(STUDY_CTES, f"""
+SELECT 'LocalDailyCounts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM daily_counts
+UNION ALL SELECT 'LocalClinicalCourse', count(*) FROM clinical_course
+UNION ALL SELECT 'LocalAgeSex', count(*) FROM age_sex
+UNION ALL SELECT 'LocalLabs', count(*) FROM lab_stats
+UNION ALL SELECT 'LocalDiagProcMed', count(*) FROM diag_proc_med
+UNION ALL SELECT 'LocalRaceByLocalCode', count(*) FROM race_by_local_code
+UNION ALL SELECT 'LocalRaceByStandardCode', count(*) FROM race_by_standard_code
+UNION ALL SELECT 'LocalPatientClinicalCourse', count(*) FROM course
+  WHERE {_LOCAL} AND NOT (in_hospital = 0 AND severe = 0 AND in_icu = 0 AND dead = 0)
+UNION ALL SELECT 'LocalPatientSummary', count(*) FROM summary WHERE {_LOCAL}
+UNION ALL SELECT 'LocalPatientObservations', count(*) FROM observations WHERE {_LOCAL}
+UNION ALL SELECT 'LocalPatientRace', count(*) FROM race WHERE {_LOCAL}
+UNION ALL SELECT 'LocalPatientMapping', count(DISTINCT patient_num) FROM summary WHERE {_LOCAL}""")
+
 
 ORACLE_SQL: dict[str, str] = {
     "warehouse_conformance": WAREHOUSE_CONFORMANCE_SQL,
@@ -760,6 +802,10 @@ ORACLE_SQL: dict[str, str] = {
     "mask_lab_strata": MASK_LAB_STRATA_SQL,
     "shared_age_sex": SHARED_AGE_SEX_SQL,
     "drop_small_rows": DROP_SMALL_ROWS_SQL,
+    "shared_diag_proc_med": SHARED_DIAG_PROC_MED_SQL,
+    "shared_labs": SHARED_LABS_SQL,
+    "shared_release": SHARED_RELEASE_SQL,
+    "local_release": LOCAL_RELEASE_SQL,
 }
 
 
