@@ -48,3 +48,19 @@ def warehouse_violations(facts: DataFrame, visits: DataFrame, patients: DataFram
         .unionByName(check_constraints(facts, "observation_fact", {"duplicate_row": facts.columns},
                                        ["patient_num", "encounter_num", "concept_cd", "start_date"]))
     )
+
+
+def late_fact_profile(facts: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per load month: facts loaded, facts loaded more than ``late_after_days`` after they happened, and the
+    longest delay in days.
+
+    Facts keep arriving long after the event, so the censor date of a run should
+    lie before the months that are still filling up. One partial aggregation.
+    """
+    delay = F.datediff(F.to_date("import_date"), F.to_date("start_date"))
+    return facts.select(F.trunc(F.col("import_date").cast("date"), "month").alias("load_month"),
+                        delay.alias("delay")).groupBy("load_month").agg(
+        F.count(F.lit(1)).cast("long").alias("facts"),
+        F.count_if(F.col("delay") > late_after_days).cast("long").alias("late_facts"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+    )

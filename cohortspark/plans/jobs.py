@@ -66,6 +66,10 @@ def conformed_maps(spark: SparkSession, location: str) -> DataFrame:
     return _conformed_maps(read_mappings(spark, location))
 
 
+def late_fact_profile(spark: SparkSession, location: str) -> DataFrame:
+    return Q.late_fact_profile(read_table(spark, location, "observation_fact"))
+
+
 def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
     wh = read_warehouse(spark, location)
     return Q.warehouse_violations(wh.facts, wh.visits, wh.patients, wh.concepts)

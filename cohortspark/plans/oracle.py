@@ -731,6 +731,12 @@ UNION ALL SELECT 'LocalPatientObservations', count(*) FROM observations WHERE {_
 UNION ALL SELECT 'LocalPatientRace', count(*) FROM race WHERE {_LOCAL}
 UNION ALL SELECT 'LocalPatientMapping', count(DISTINCT patient_num) FROM summary WHERE {_LOCAL}""")
 
+LATE_FACT_PROFILE_SQL = """
+SELECT CAST(date_trunc('month', CAST(import_date AS DATE)) AS DATE) AS load_month, CAST(count(*) AS BIGINT) AS facts,
+  CAST(count_if(CAST(import_date AS DATE) - CAST(start_date AS DATE) > 30) AS BIGINT) AS late_facts,
+  CAST(max(CAST(import_date AS DATE) - CAST(start_date AS DATE)) AS INTEGER) AS max_delay_days
+FROM observation_fact GROUP BY 1"""
+
 
 ORACLE_SQL: dict[str, str] = {
     "warehouse_conformance": WAREHOUSE_CONFORMANCE_SQL,
@@ -806,6 +812,7 @@ ORACLE_SQL: dict[str, str] = {
     "shared_labs": SHARED_LABS_SQL,
     "shared_release": SHARED_RELEASE_SQL,
     "local_release": LOCAL_RELEASE_SQL,
+    "late_fact_profile": LATE_FACT_PROFILE_SQL,
 }
 
 
