@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,19 @@ class Study:
     ``extensions`` adds cohorts after the standard ones, in order: ``"other"``
     (OtherAdm then OtherNotAdm, every remaining patient), ``"misc"`` (the
     registry cohort, replacing all others) and ``"alladm"`` (first admissions of
-    young patients, overlapping the others). ``stays_from`` picks the source of
-    hospital and ICU stays: visit and fact codes, or the separate feeds.
+    young patients, overlapping the others). ``cohort_steps`` are a site's own
+    cohort definitions, run in order after those: each takes the study and the
+    members so far and returns all members (for example the members so far plus a
+    new cohort of patients not yet assigned). ``stays_from`` picks the source of
+    hospital and ICU stays: visit and fact codes, or the separate feeds;
+    ``icu_from_location`` takes ICU stays from the unit recorded on each fact.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None,
                  extensions: tuple[str, ...] = (), stays_from: str = "codes",
-                 stage_dir: str | None = None, resume: bool = False):
+                 stage_dir: str | None = None, resume: bool = False,
+                 cohort_steps: tuple[Callable[["Study", DataFrame], DataFrame], ...] = (),
+                 icu_from_location: bool = False):
         for ext in extensions:
             if ext not in EXTENSIONS:
                 raise ValueError(f"unknown cohort extension {ext!r}")
@@ -58,6 +65,8 @@ class Study:
         self.stays_from = stays_from
         self.stage_dir = stage_dir
         self.resume = resume
+        self.cohort_steps = tuple(cohort_steps)
+        self.icu_from_location = icu_from_location
 
     # ------------------------------------------------------------------ staging
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -152,6 +161,10 @@ class Study:
                                       self.settings.censor_date, "icu")
             if not self.settings.icu_data_available:
                 stays = stays.limit(0)
+        elif self.icu_from_location:
+            stays = E.icu_stays_by_location(self.facts, self.visits, self.maps, self.population, self.since)
+            if not self.settings.icu_data_available:
+                stays = stays.limit(0)
         else:
             stays = E.icu_stays(self.visits, self.facts, self.maps, self.population, self.since, self.settings)
         return self.stage("icu_stays", stays)
@@ -182,6 +195,9 @@ class Study:
         if "alladm" in self.extensions:
             young = C.cohort_all_admitted(self.admissions, self.patients, self.definitions, self.settings)
             members = C.union_members(members, young)
+        for step in self.cohort_steps:
+            # A site's own cohort: the step sees the study and the members so far and returns all members.
+            members = C.union_members(step(self, members))
         return self.stage("members", members)
 
     @cached_property

@@ -88,3 +88,19 @@ def test_study_ids_permute_released_patients(spark, study):
     summary = local["LocalPatientSummary"]
     assert summary.count() == R.local_release(study)["LocalPatientSummary"].count()
     assert summary.join(mapping.select(F.col("study_num").alias("patient_num")), "patient_num", "left_anti").count() == 0
+
+
+def test_custom_cohort_step_and_icu_from_location(spark, study):
+    from cohortspark.operators import cohorts as C
+
+    def first_visit_of_the_rest(s, members):
+        rest = C.cohort_other_not_admitted(s.visits, members, s.definitions, s.settings, cohort="SiteOwn")
+        return C.union_members(members, rest)
+
+    s = Study(spark, study.location, cohort_steps=(first_visit_of_the_rest,), icu_from_location=True)
+    counts = {r.cohort: r["count"] for r in s.members.groupBy("cohort").count().collect()}
+    assert "SiteOwn" in counts
+    assert s.members.groupBy("patient_num").agg(F.count_distinct(
+        F.col("cohort") == "SiteOwn").alias("n")).filter("n > 1").count() == 0
+    assert s.icu_stays.filter(F.col("icu_end_date") < F.col("icu_start_date")).count() == 0
+    assert unique(R.local_release(s)["LocalPatientSummary"], ["cohort", "patient_num"])
