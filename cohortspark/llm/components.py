@@ -1,0 +1,33 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortspark.llm.tables import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node of the edges ``a``, ``b``.
+
+    Each round hangs the larger neighbours of every node on the smallest node it knows, then the node itself with
+    its smaller ones, until every node hangs on its root. Rounds grow with the logarithm of a component's size,
+    no component is gathered in one place, and each round is written out, so a lost executor costs one round.
+    """
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
+            lowest.where("low < a").select("a", F.col("low").alias("b"))).distinct()
+        down = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(down, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stored(small.unionAll(down.select("a", F.col("low").alias("b"))).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots.select("node", F.col("node").alias("root")))
