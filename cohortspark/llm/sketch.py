@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from cohortspark.llm.textscan import U64, blocks, mix
 
 ROWS = 2
-SLICE_BITS = 18
+SLICE_BITS = 16
 #: A value counted in this many documents is called frequent.
-FREQUENT = 200
+FREQUENT = 20_000
 #: At most 2**30 cells a row: 128 MB of marks for each row, however large the corpus.
 MOST_BITS = 30
 _HELD = 4_000_000
@@ -73,13 +73,12 @@ def build_marks(docs: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.
             for row in range(ROWS):
                 cells, counts = np.unique(_cells(values, row, bits), return_counts=True)
                 at = np.flatnonzero(np.diff(cells >> SLICE_BITS, prepend=-1))
-                for a, b in zip(at, np.append(at, len(cells))[1:], strict=True):
-                    name = (row << 32) | int(cells[a] >> SLICE_BITS)
-                    yield pa.RecordBatch.from_pydict({
-                        "slice": pa.array([name], pa.int64()),
-                        "cells": [(cells[a:b] & ((1 << SLICE_BITS) - 1)).astype(np.uint32).tobytes()],
-                        "counts": [np.minimum(counts[a:b], 255).astype(np.uint8).tobytes()],
-                    })
+                ends = np.append(at, len(cells)) * 2
+                packed = lambda x, ends=ends: pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(x.astype(np.uint16))]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((row << 32) | (cells[at] >> SLICE_BITS)), packed(cells & ((1 << SLICE_BITS) - 1)), packed(np.minimum(counts, 65535)),
+                ], ["slice", "cells", "counts"])
 
         size = 0
         for batch in blocks(batches):
@@ -99,15 +98,14 @@ def build_marks(docs: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for name, cells, counts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                row = total.setdefault(name, np.zeros(1 << SLICE_BITS, np.uint8))
-                at = np.frombuffer(cells, np.uint32)
-                row[at] = np.minimum(row[at].astype(np.uint16) + np.frombuffer(counts, np.uint8), 255)
-        for name, row in total.items():
-            yield pa.RecordBatch.from_pydict({
-                "slice": pa.array([name], pa.int64()),
-                "repeated": [np.packbits(row >= 2).tobytes()],
-                "frequent": [np.packbits(row >= FREQUENT).tobytes() if name >> 32 == 0 else b""],
-            })
+                row = total.setdefault(name, np.zeros(1 << SLICE_BITS, np.uint16))
+                at = np.frombuffer(cells, np.uint16)
+                row[at] = np.minimum(row[at].astype(np.uint32) + np.frombuffer(counts, np.uint16), 65535)
+        yield pa.RecordBatch.from_pydict({
+            "slice": pa.array(total, pa.int64()),
+            "repeated": pa.array([np.packbits(row >= 2).tobytes() for row in total.values()], pa.binary()),
+            "frequent": pa.array([np.packbits(row >= FREQUENT).tobytes() if name >> 32 == 0 else b"" for name, row in total.items()], pa.binary()),
+        })
 
     merged = (
         docs.mapInArrow(parts, "slice long, cells binary, counts binary")

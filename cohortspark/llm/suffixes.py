@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import sketch
-from cohortspark.llm.tables import digest, keyed_texts, mark_copies, read_table, stored
+from cohortspark.llm.tables import digest, keyed_texts, mark_copies, read_table
 from cohortspark.llm.textscan import BYTE_VALUES, Texts, between, blocks, least_grams, rolling, room, sums
 
 LENGTH = 50
@@ -94,20 +94,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 held, size = [], 0
         yield from _first_only(held)
 
-    found = stored(first.mapInArrow(stretches, _STRETCH))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_keys(batches):
-            yield from later_copies(table, length).to_batches()
+            settled = pc.is_null(table["piece"])
+            yield from table.filter(settled).select(["rank", "text_key", "at", "windows"]).to_batches()
+            yield from later_copies(table.filter(pc.invert(settled)), length).to_batches()
 
-    compared = (
-        found.where("piece is not null")
+    removed = (
+        first.mapInArrow(stretches, _STRETCH)
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(compare, "rank long, text_key long, at long, windows int")
-    )
-    removed = (
-        found.where("piece is null").select("rank", "text_key", "at", "windows").unionAll(compared)
         .groupBy("rank", "text_key")
         .agg(F.collect_list("at").alias("at"), F.collect_list("windows").alias("windows"))
     )
