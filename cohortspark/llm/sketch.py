@@ -7,6 +7,7 @@ is certainly held by one document only.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,7 +42,9 @@ class Marks:
     """The merged sketch as bits: which cells count two documents or more, and which very many."""
 
     def __init__(self, shared: Broadcast):
-        self.bits, self._repeated, self._frequent = shared.value
+        self.bits, repeated, frequent = shared.value
+        self._repeated = [np.frombuffer(zlib.decompress(x), np.uint8) for x in repeated]
+        self._frequent = np.frombuffer(zlib.decompress(frequent), np.uint8)
 
     @staticmethod
     def _look(marks: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -120,4 +123,6 @@ def build_marks(docs: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.
         repeated[row][at : at + step] = np.frombuffer(some, np.uint8)
         if row == 0:
             frequent[at : at + step] = np.frombuffer(many, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast((bits, repeated, frequent))
+    # Few bits are set, so the marks shrink to a fraction; every executor keeps a copy on disk.
+    small = [zlib.compress(x, 1) for x in (*repeated, frequent)]
+    return docs.sparkSession.sparkContext.broadcast((bits, small[:ROWS], small[ROWS]))
