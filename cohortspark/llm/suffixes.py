@@ -137,8 +137,10 @@ def _first_only(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
     first = np.empty(len(order), np.int64)
     first[order] = rank[order][new][np.cumsum(new) - 1]
-    piece = pc.if_else(pa.array(rank > first), pa.scalar(None, pa.large_binary()), table["piece"])
-    yield from pa.table([*(table[n] for n in ("key", "rank", "text_key", "at", "windows")), pc.cast(piece, pa.binary())],
+    settled = rank > first
+    piece = pc.if_else(pa.array(settled), pa.scalar(None, pa.large_binary()), table["piece"])
+    key = np.where(settled, table["text_key"].to_numpy() ^ table["at"].to_numpy(), table["key"].to_numpy())  # these may go anywhere
+    yield from pa.table([key, *(table[n] for n in ("rank", "text_key", "at", "windows")), pc.cast(piece, pa.binary())],
                         ["key", "rank", "text_key", "at", "windows", "piece"]).to_batches()
 
 
