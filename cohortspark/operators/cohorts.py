@@ -113,18 +113,9 @@ def standard_cohorts(firsts: DataFrame, stays: DataFrame, definitions: DataFrame
     return admitted.unionByName(cohort_not_admitted(firsts, admitted, definitions))
 
 
-def _definition_rows(definitions: DataFrame) -> list:
-    """The cohort definitions on the driver (a small table of one row per cohort), read once per frame."""
-    cached = getattr(definitions, "_cohort_rows", None)
-    if cached is None:
-        cached = definitions.limit(100_000).collect()
-        definitions._cohort_rows = cached
-    return cached
-
-
 def _definition(definitions: DataFrame, cohort: str, settings: Settings, earliest: dt.date | None = None):
     """The bounds of one named cohort as literal columns (defaults when it is not defined)."""
-    rows = [r for r in _definition_rows(definitions) if r["cohort"] == cohort][:1]
+    rows = definitions.filter(F.col("cohort") == cohort).take(1)
     if rows:
         r = rows[0]
         return (r["earliest_adm_date"] if r["earliest_adm_date"] is not None else None,

@@ -43,14 +43,18 @@ def _key_string(key: list[str]) -> F.Column:
 
 def blur_uniform(df: DataFrame, table: str, key: list[str], counts: list[str], b: int,
                  secret: str | None) -> DataFrame:
-    """Add an independent uniform integer in -b..b to each count cell; -999 is kept. Off when b is 0."""
+    """Add an independent uniform integer in -b..b to each count cell; -999 is kept. Off when b is 0.
+
+    The noise depends on the cell's place and true count: it repeats while nothing changes, and two refreshes
+    don't reveal a change by their difference.
+    """
     if b == 0:
         return df
     secret = _require_secret(secret)
     k = _key_string(key)
     return df.withColumns({
         c: F.when(F.col(c) == NOT_COLLECTED, F.col(c)).otherwise(
-            F.col(c) + keyed_uniform_int(secret, [table, k, c], -b, b)).cast("long")
+            F.col(c) + keyed_uniform_int(secret, [table, k, c, F.col(c)], -b, b)).cast("long")
         for c in counts
     })
 
@@ -64,7 +68,7 @@ def blur_gaussian(df: DataFrame, table: str, key: list[str], counts: list[str],
     k = _key_string(key)
     out = {}
     for c in counts:
-        noise = F.round(keyed_normal(secret, [table, k, c]) * F.lit(deviation))
+        noise = F.round(keyed_normal(secret, [table, k, c, F.col(c)]) * F.lit(deviation))
         noise = F.least(F.greatest(noise, F.lit(-b)), F.lit(b))
         rounded = F.round(F.col(c) / F.lit(5.0)) * 5
         out[c] = F.when(F.col(c) == NOT_COLLECTED, F.col(c)).otherwise(rounded + noise).cast("long")

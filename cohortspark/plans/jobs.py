@@ -478,67 +478,83 @@ def _all_tables(study: Study) -> dict[str, DataFrame]:
     return {**R.shared_release(study), **R.local_release(study)}
 
 
+def _write_release(study: Study, tables: dict[str, DataFrame], kind: str) -> dict[str, DataFrame]:
+    """Save the tables in key order, write the CSV text of each from the saved copy, and return the saved tables."""
+    out_dir = _run_dir(study.spark, study.location, kind)
+    keys = {name: list(R.spec_of(name).key) for name in tables}
+    saved = S.save_tables(tables, f"{kind}_", os.path.join(out_dir, "tables"), keys)
+    for name, table in saved.items():
+        S.write_csv(study.spark.table(table), keys[name], _csv_folder(out_dir, name), name not in R.PATIENT_TABLES)
+    return {name: study.spark.table(table) for name, table in saved.items()}
+
+
+def _csv_folder(out_dir: str, name: str) -> str:
+    return os.path.join(out_dir, "csv", "shared" if name in R.SHARED_NAMES else "local", name)
+
+
 def export_release_csv(spark: SparkSession, location: str) -> DataFrame:
-    out_dir = _run_dir(spark, location, "csv")
-    study = _study(spark, location, stage_dir=os.path.join(out_dir, "_stages"))
+    out_dir = _run_dir(spark, location, "export")
     rows = []
-    for name, df in _all_tables(study).items():
-        folder = os.path.join(out_dir, "shared" if name in R.SHARED_NAMES else "local", name)
-        total = S.write_csv(df, list(R.spec_of(name).key), folder)
+    for name, df in _all_tables(_study(spark, location)).items():
+        total = S.write_csv(df, list(R.spec_of(name).key), _csv_folder(out_dir, name), name not in R.PATIENT_TABLES)
         rows.append((name, total, ",".join(df.columns)))
     return spark.createDataFrame(rows, "table_name string, line_count bigint, header string")
 
 
 def save_release_tables(spark: SparkSession, location: str, prefix: str = "release_") -> DataFrame:
     out_dir = _run_dir(spark, location, "tables")
-    study = _study(spark, location, stage_dir=os.path.join(out_dir, "_stages"))
-    saved = S.save_tables(_all_tables(study), prefix, out_dir)
+    saved = S.save_tables(_all_tables(_study(spark, location)), prefix, out_dir)
     return R.row_counts({table: spark.table(table) for table in saved.values()}).withColumnRenamed(
         "table_name", "saved_table")
 
 
 def shared_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
-    return R.row_counts(R.shared_release(_study(spark, location, study)))
+    """Save and export the eight shareable tables; the rows of each saved table."""
+    study = _study(spark, location, study)
+    return R.row_counts(_write_release(study, R.shared_release(study), "shared_release"))
 
 
 def local_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
-    return R.row_counts(R.local_release(_study(spark, location, study)))
+    """Save and export the twelve site-only tables; the rows of each saved table."""
+    return _local_release(_study(spark, location, study), "local_release")
+
+
+def _local_release(study: Study, kind: str) -> DataFrame:
+    return R.row_counts(_write_release(study, R.local_release(study), kind))
 
 
 def site_release_run(spark: SparkSession, location: str, resume: bool = True) -> DataFrame:
     """Both releases from one snapshot: stages persisted once, tables saved, CSV files written."""
     out_dir = _run_dir(spark, location, "site_run")
     study = _study(spark, location, stage_dir=os.path.join(out_dir, "_stages"), resume=resume)
-    shared, local = R.shared_release(study), R.local_release(study)
-    saved = S.save_tables({**shared, **local}, "site_", os.path.join(out_dir, "tables"))
-    for name, df in {**shared, **local}.items():
-        S.write_csv(spark.table(saved[name]), list(R.spec_of(name).key),
-                    os.path.join(out_dir, "csv", "shared" if name in shared else "local", name))
-    counts_shared = R.row_counts({n: spark.table(saved[n]) for n in shared}, "shared")
-    counts_local = R.row_counts({n: spark.table(saved[n]) for n in local}, "local")
+    saved = _write_release(study, _all_tables(study), "site_run")
+    counts_shared = R.row_counts({n: df for n, df in saved.items() if n in R.SHARED_NAMES}, "shared")
+    counts_local = R.row_counts({n: df for n, df in saved.items() if n not in R.SHARED_NAMES}, "local")
     return counts_shared.unionByName(counts_local)
 
 
 def all_patients_release(spark: SparkSession, location: str) -> DataFrame:
+    """Run the local release on every patient and count the members of each cohort."""
     study = _study(spark, location, extensions=("other",))
+    _local_release(study, "all_patients_release")
     return study.members.groupBy("cohort").agg(F.count(F.lit(1)).cast("long").alias("members"))
 
 
 def misc_registry_release(spark: SparkSession, location: str) -> DataFrame:
-    return R.row_counts(R.local_release(_study(spark, location, extensions=("misc",))))
+    return _local_release(_study(spark, location, extensions=("misc",)), "misc_registry_release")
 
 
 def all_admissions_release(spark: SparkSession, location: str) -> DataFrame:
-    return R.row_counts(R.local_release(_study(spark, location, extensions=("alladm",))))
+    return _local_release(_study(spark, location, extensions=("alladm",)), "all_admissions_release")
 
 
 def feed_stays_release(spark: SparkSession, location: str) -> DataFrame:
-    return R.row_counts(R.local_release(_study(spark, location, stays_from="feed")))
+    return _local_release(_study(spark, location, stays_from="feed"), "feed_stays_release")
 
 
 def fact_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     store_dir = _run_dir(spark, location, "fact_store")
-    store, quarantine = ingest_facts(spark, location, store_dir, "observation_fact.parquet")
+    store, quarantine = ingest_facts(spark, f"{location}/observation_fact.parquet", store_dir)
     return ingest_summary(spark, store, quarantine)
 
 

@@ -10,6 +10,7 @@ lost executor from recomputing the whole study.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
@@ -75,17 +76,30 @@ class Study:
         Every output that uses the stage then starts from a short plan over the
         written files (lineage cut, column pruning and filter pushdown on the
         re-read), a lost executor does not recompute the study, and a rerun with
-        ``resume`` skips stages that finished. Without an explicit stage folder a
+        ``resume`` skips stages that finished with the same input files and options. Without an explicit stage folder a
         fresh one is taken under the session's shared work folder.
         """
         if self.stage_dir is None:
             self.stage_dir = os.path.join(work_dir(self.spark), "stages", uuid.uuid4().hex)
-        path = os.path.join(self.stage_dir, name)
+        path = os.path.join(self.stage_dir, self.fingerprint if self.resume else "", name)
         done = os.path.join(path, "_SUCCESS")
         if not (self.resume and _exists(self.spark, done)):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Names the input files as they are now and all options, so that only stages of equal runs are reused."""
+        files = (
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.location)
+            .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+                 F.max("modificationTime"), F.sum("length")).first()
+        )
+        steps = [(s.__module__, s.__qualname__, s.__code__.co_code.hex(), repr(s.__code__.co_consts)) if hasattr(s, "__code__") else repr(s)
+                 for s in self.cohort_steps]
+        options = (self.location, self.settings, self.extensions, self.stays_from, self.icu_from_location, steps)
+        return hashlib.sha256(repr((tuple(files), options)).encode()).hexdigest()[:24]
+
     # ------------------------------------------------------------------ inputs
     @cached_property
     def warehouse(self):
@@ -224,8 +238,8 @@ class Study:
 
     @cached_property
     def member_facts(self) -> DataFrame:
-        """Relevant facts of member patients in their widest window: one scan, one join for all kinds."""
-        return O.member_facts(self.members_for_join, self.facts, self.maps, self.settings)
+        """Relevant facts of member patients in their widest window, written once: all kinds derive from that copy."""
+        return self.stage("member_facts", O.member_facts(self.members_for_join, self.facts, self.maps, self.settings))
 
     @cached_property
     def obs_icd9(self) -> DataFrame:

@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
 
-# Rows per output part when a large table is written as ordered parts.
-ROWS_PER_PART = 5_000_000
-
-
-def ordered_output(df: DataFrame, key: list[str]) -> DataFrame:
-    """The table in its fixed column order, sorted by its key."""
-    return df.orderBy(*key)
+from cohortspark.session import work_dir
 
 
 def _text(df: DataFrame, col: str) -> F.Column:
@@ -41,10 +36,15 @@ def number_rows(df: DataFrame, key: list[str], start: int = 1, parts: int | None
 
     Rows are range-partitioned on the key, numbered within each range (a window
     over one range at a time) and shifted by the sizes of the ranges before them,
-    taken from a table with one row per range.
+    taken from a table with one row per range. Range bounds come from samples and
+    differ between two evaluations, so the rows are written once with their range
+    and all numbers derive from that copy.
     """
-    n_parts = parts or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n_parts, *key).withColumn("_range", F.spark_partition_id())
+    spark = df.sparkSession
+    n_parts = parts or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    path = os.path.join(work_dir(spark), "numbered", uuid.uuid4().hex)
+    df.repartitionByRange(n_parts, *key).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
@@ -64,33 +64,44 @@ def csv_lines(df: DataFrame, key: list[str]) -> DataFrame:
     return header.unionByName(body.select("line_no", F.col("_line").alias("line")))
 
 
-def write_csv(df: DataFrame, key: list[str], path: str, rows_per_part: int = ROWS_PER_PART) -> int:
+def write_csv(df: DataFrame, key: list[str], path: str, single_file: bool = True) -> int:
     """Write one sorted CSV text with a header; returns the number of lines.
 
-    A table up to ``rows_per_part`` rows becomes a single file. A larger one is
+    Aggregates and reports are single files. Tables that grow with the patients are
     written as ordered parts (part order is line order, the header in the first),
-    so no single task has to write it whole.
+    whatever their size, so no single task has to write one whole.
     """
     lines = csv_lines(df, key)
-    total = lines.count()
-    parts = max(1, -(-total // rows_per_part))
-    out = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no").select("line")
-    out.write.mode("overwrite").text(path)
-    return total
+    if single_file:
+        out = lines.coalesce(1).sortWithinPartitions("line_no")
+    else:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("n")).select("line").write.mode("overwrite").text(path)
+    return written.get["n"]
 
 
-def save_tables(tables: dict[str, DataFrame], prefix: str, location: str | None = None) -> dict[str, str]:
+def save_tables(tables: dict[str, DataFrame], prefix: str, location: str | None = None,
+                keys: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Replace persistent tables named prefix + lower-case output name; returns name -> table.
 
     With ``location``, each table is an external Parquet table in that folder;
-    without, a managed table in the session catalog's warehouse.
+    without, a managed table in the session catalog's warehouse. Tables with a key
+    in ``keys`` are stored in its order. Every table is read back and its rows are
+    counted; a number other than that of the rows written is an error.
     """
     saved = {}
     for name, df in tables.items():
         table = f"{prefix}{name.lower()}"
-        writer = df.write.mode("overwrite").format("parquet")
+        written = Observation()
+        ordered = df.orderBy(*keys[name]) if keys and name in keys else df
+        writer = ordered.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format("parquet")
         if location:
             writer = writer.option("path", os.path.join(location, table))
         writer.saveAsTable(table)
+        found = df.sparkSession.table(table).count()
+        if found != written.get["n"]:
+            raise RuntimeError(f"{table} holds {found} rows, {written.get['n']} were written")
         saved[name] = table
     return saved

@@ -1,12 +1,12 @@
 """Streaming ingest of the fact table into a de-duplicated fact store with a quarantine.
 
 The fact files are read as a stream with the declared schema. Rows missing a
-required column go to the quarantine; the others are de-duplicated on the whole
-row by Structured Streaming's state store and appended to the store. Both sinks
+required column go to the quarantine; the others are de-duplicated on a hash of the
+whole row by Structured Streaming's state store and appended to the store. Both sinks
 are Parquet file sinks with their own checkpoints, so a restarted run resumes
 from its last committed batch and never writes a batch twice. Facts arrive late
 (loaded weeks after they happened), so no watermark drops them: the de-duplication
-state keeps every distinct row key. At large scale use the RocksDB state store
+state keeps the hash of every distinct row. At large scale use the RocksDB state store
 provider (``spark.sql.streaming.stateStore.providerClass``) so the state spills to
 local disk and is checkpointed incrementally.
 """
@@ -37,20 +37,30 @@ def _required_present() -> F.Column:
     return cond
 
 
-def ingest_facts(spark: SparkSession, source_dir: str, store_dir: str, file_glob: str = "*.parquet",
+def _row_hash() -> F.Column:
+    """256 bits of a whole row, with NULL told apart from every value."""
+    cells = [F.coalesce(F.concat(F.lit("="), F.col(f.name).cast("string")), F.lit("-")) for f in OBSERVATION_FACT.fields]
+    return F.unhex(F.sha2(F.to_json(F.array(*cells)), 256))
+
+
+def ingest_facts(spark: SparkSession, source: str, store_dir: str,
                  max_files_per_trigger: int | None = None) -> tuple[str, str]:
-    """Run the ingest stream over every file now in ``source_dir`` and stop; returns (store, quarantine).
+    """Run the ingest stream over every file now in ``source`` and stop; returns (store, quarantine).
+
+    ``source`` is a Parquet file or a folder of them; a missing one is an error.
 
     Reruns pick up only files not seen before (the checkpoints record them).
     """
-    reader = spark.readStream.schema(_nullable(OBSERVATION_FACT)).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(_nullable(OBSERVATION_FACT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    spark.read.schema(_nullable(OBSERVATION_FACT)).parquet(source)  # fails if there is nothing to read
+    # A stream takes a single file only as a pattern; this one matches just the source.
+    stream = reader.parquet(f"{source[:-1]}[{source[-1]}]")
     store = os.path.join(store_dir, "facts")
     quarantine = os.path.join(store_dir, "quarantine")
     ok = _required_present()
-    good = stream.filter(ok).dropDuplicates()
+    good = stream.filter(ok).withColumn("_row", _row_hash()).dropDuplicates(["_row"]).drop("_row")
     bad = stream.filter(~ok | ok.isNull())
     q1 = (good.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", os.path.join(store_dir, "_checkpoints", "facts"))

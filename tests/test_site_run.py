@@ -2,8 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from cohortspark.plans import jobs
 from cohortspark.plans import release as R
+from cohortspark.plans.study import Study
 
 
 def test_site_run_is_idempotent_and_resumable(spark, small):
@@ -24,4 +27,28 @@ def test_exported_csv_has_header_and_one_line_per_row(spark, small):
         assert r.line_count == counts[name] + 1, name
         assert r.header.startswith("siteid,")
     root = spark.conf.get("spark.checkpoint.dir")
-    assert os.path.isdir(os.path.join(root, "csv"))
+    assert os.path.isdir(os.path.join(root, "export"))
+
+
+def test_changed_input_gives_new_stages(spark, small, tmp_path):
+    tables = tmp_path / "site"
+    tables.mkdir()
+    for name in os.listdir(small):
+        if name != "observation_fact.parquet":
+            os.symlink(os.path.join(small, name), tables / name)
+    facts = spark.read.parquet(os.path.join(small, "observation_fact.parquet"))
+    run = lambda: Study(spark, str(tables), stage_dir=str(tmp_path / "stages"), resume=True)
+    facts.write.parquet(str(tables / "observation_fact.parquet"))
+    first = run()
+    assert first.tests.count() > 0
+    assert run().fingerprint == first.fingerprint
+    assert run().members.count() == first.members.count()
+    facts.limit(0).write.mode("overwrite").parquet(str(tables / "observation_fact.parquet"))
+    assert run().tests.count() == 0
+
+
+def test_fact_store_from_a_folder_of_parts(spark, small, tmp_path):
+    facts = spark.read.parquet(os.path.join(small, "observation_fact.parquet"))
+    facts.repartition(3).write.parquet(str(tmp_path / "observation_fact.parquet"))
+    parts = jobs.fact_stream_ingest(spark, str(tmp_path)).agg(F.sum("stored_facts")).first()[0]
+    assert parts == jobs.fact_stream_ingest(spark, small).agg(F.sum("stored_facts")).first()[0] == facts.distinct().count()

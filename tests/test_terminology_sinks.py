@@ -112,6 +112,16 @@ def test_csv_lines_dense_and_ordered(spark):
     assert body[0][3] == "1.50000" and body[0][4] == "" and len(body[0][2]) == 10
 
 
+def test_csv_line_numbers_on_many_rows(spark):
+    # Uneven keys, so that two samples give different range bounds.
+    df = spark.range(250_000).select((F.col("id") * F.col("id") % 1_000_003).alias("a"), "id").repartition(9)
+    lines = S.csv_lines(df, ["a", "id"]).where("line_no > 0")
+    last = lines.agg(F.count("*"), F.countDistinct("line_no"), F.max("line_no")).first()
+    assert tuple(last) == (250_000,) * 3
+    pairs = lines.select("line_no", F.split("line", ",")[0].cast("long").alias("a")).orderBy("line_no").toPandas()
+    assert pairs["a"].is_monotonic_increasing
+
+
 def test_write_csv_and_save_tables_round_trip(spark):
     out = tempfile.mkdtemp(prefix="sink-")
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
@@ -140,13 +150,13 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark):
     bad = [(1, None, "A", "@", dt.datetime(2020, 1, 1), "@", 1, None, None, None, None, None, None,
             dt.datetime(2020, 2, 1), "S")]
     write_file(spark.createDataFrame(rows * 2 + bad, schema), os.path.join(src, "part1.parquet"))
-    s1, q1 = ingest_facts(spark, src, store, "*.parquet")
+    s1, q1 = ingest_facts(spark, src, store)
     first = sorted(tuple(r) for r in ingest_summary(spark, s1, q1).collect())
-    s2, q2 = ingest_facts(spark, src, store, "*.parquet")  # restart with no new input
+    s2, q2 = ingest_facts(spark, src, store)  # restart with no new input
     assert sorted(tuple(r) for r in ingest_summary(spark, s2, q2).collect()) == first == [("A", 1, 1)]
     late = [(2, 1, "A", "@", dt.datetime(2020, 1, 1), "@", 1, None, None, None, None, None, None,
              dt.datetime(2021, 6, 1), "S")]
     write_file(spark.createDataFrame(rows + late, schema), os.path.join(src, "part2.parquet"))
-    s3, q3 = ingest_facts(spark, src, store, "*.parquet")
+    s3, q3 = ingest_facts(spark, src, store)
     assert sorted(tuple(r) for r in ingest_summary(spark, s3, q3).collect()) == [("A", 2, 1)]
     assert spark.read.parquet(s3).filter(F.col("encounter_num") == 2).count() == 1
