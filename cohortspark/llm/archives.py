@@ -29,6 +29,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_SHARED = 1000
 #: Pages in one archive, which is read as a whole by one task.
 PAGES_IN_FILE = 2000
+#: How hard gzip tries; markup shrinks well at once.
+LEVEL = 2
 #: An empty gzip member; its last byte is zero.
 EMPTY = gzip.compress(b"", mtime=0)
 RECORDS = ("path string, offset long, length long, record_id string, record_type string, refers_to string, uri string, "
@@ -75,7 +77,7 @@ def write_archives(records: DataFrame, path: str, pages_in_file: int = PAGES_IN_
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True)
-            packed = (gzip.compress(record(*row), 6, mtime=0) for row in rows)
+            packed = (gzip.compress(record(*row), LEVEL, mtime=0) for row in rows)
             yield pa.RecordBatch.from_pydict({"member": pa.array([(x if x[-1] == 0 else x + EMPTY)[:-1] for x in packed], pa.binary())})
 
     names = ("page_id", "url", "payload", "payload_digest", "refers_to")
