@@ -31,15 +31,16 @@ def test_events(facts: DataFrame, maps: Maps) -> DataFrame:
     A fact is a test when its code equals a local code labelled covidpos, covidneg
     or covidU071; the label is the result. No date limit.
     """
+    return test_evidence(facts, maps).distinct()
+
+
+def test_evidence(facts: DataFrame, maps: Maps, *more: str) -> DataFrame:
+    """The test events of all facts, repeated ones included, with further columns of the fact."""
     tests_map = maps.labelled(*TEST_LABELS).select(F.col("local_code").alias("concept_cd"),
                                                    F.col("code").alias("test_result"))
-    hits = _code_filter(facts.select("patient_num", "concept_cd", "start_date"), maps.local_codes(*TEST_LABELS))
+    hits = _code_filter(facts.select("patient_num", "concept_cd", "start_date", *more), maps.local_codes(*TEST_LABELS))
     side = F.broadcast(tests_map) if maps.code.small else tests_map
-    return (
-        hits.join(side, "concept_cd")
-        .select("patient_num", "test_result", day("start_date").alias("test_date"))
-        .distinct()
-    )
+    return hits.join(side, "concept_cd").select("patient_num", "test_result", day("start_date").alias("test_date"), *more)
 
 
 def test_events_by_value(facts: DataFrame, maps: Maps) -> DataFrame:
@@ -97,40 +98,53 @@ def stays_from_codes(visits: DataFrame, facts: DataFrame, maps: Maps, kind: str,
     visit end. Missing ends are open; stays ending before they start are dropped;
     overlapping stays are kept. One row per distinct (patient, start, end).
     """
+    return (
+        stay_evidence(visits, facts, maps, kind, population, since)
+        .distinct()
+        .select("patient_num", F.col("s").alias(start_col), F.col("e").alias(end_col))
+    )
+
+
+def stay_evidence(visits: DataFrame, facts: DataFrame, maps: Maps, kind: str, population: DataFrame | None,
+                  since: dt.date, with_load: bool = False) -> DataFrame:
+    """Days ``s`` to ``e`` of each visit or fact that shows a stay; overlapping and repeated ones are all listed.
+
+    ``with_load`` adds ``loaded``, the day from which the evidence is in the warehouse: a fact counts once both it and
+    its visit have been loaded.
+    """
     inout = maps.labelled(f"{kind}_inout_cd").select(F.col("local_code").alias("inout_cd"))
     location = maps.labelled(f"{kind}_location_cd").select(F.col("local_code").alias("location_cd"))
+    load = ["import_date"] if with_load else []
     concept = maps.labelled(f"{kind}_concept_cd").select(F.col("local_code").alias("concept_cd"))
     bcast = F.broadcast if maps.code.small else (lambda d: d)
 
     v = _population_filter(
         visits.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time())))
-        .select("patient_num", "encounter_num", "start_date", "end_date", "inout_cd", "location_cd"),
+        .select("patient_num", "encounter_num", "start_date", "end_date", "inout_cd", "location_cd", *load),
         population,
     )
     by_inout = v.join(bcast(inout), "inout_cd", "left_semi")
     by_location = v.join(bcast(location), "location_cd", "left_semi")
     visit_stays = by_inout.unionByName(by_location).select(
-        "patient_num", day("start_date").alias("s"), open_end("end_date").alias("e"))
+        "patient_num", day("start_date").alias("s"), open_end("end_date").alias("e"),
+        *(day(c).alias("loaded") for c in load))
 
     f = _population_filter(
-        _code_filter(facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date"),
+        _code_filter(facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date", *load),
                      maps.local_codes(f"{kind}_concept_cd")).join(bcast(concept), "concept_cd", "left_semi"),
         population,
     )
     fact_stays = f.alias("f").join(
-        v.select("patient_num", "encounter_num", F.col("end_date").alias("visit_end")),
+        v.select("patient_num", "encounter_num", F.col("end_date").alias("visit_end"),
+                 *(F.col(c).alias("visit_load") for c in load)),
         ["patient_num", "encounter_num"],
     ).select(
         "patient_num",
         day("start_date").alias("s"),
         open_end(F.coalesce(F.col("end_date"), F.col("visit_end"))).alias("e"),
+        *(day(F.greatest(c, "visit_load")).alias("loaded") for c in load),
     )
-    return (
-        visit_stays.unionByName(fact_stays)
-        .filter(F.col("e") >= F.col("s"))
-        .distinct()
-        .select("patient_num", F.col("s").alias(start_col), F.col("e").alias(end_col))
-    )
+    return visit_stays.unionByName(fact_stays).filter(F.col("e") >= F.col("s"))
 
 
 def admissions(visits: DataFrame, facts: DataFrame, maps: Maps, population: DataFrame | None,

@@ -22,8 +22,8 @@ from cohortspark.schemas import LOG_TYPE, OBSERVATION_COLUMNS, VALUE_TYPE
 from cohortspark.settings import NOT_COLLECTED, Settings
 from cohortspark.sources.maps import Maps
 
-# Lab scale factors as exact decimals: up to 6 integer digits and 10 decimals.
-SCALE_TYPE = "decimal(16,10)"
+# Scaled lab values are exact to 15 decimals, whatever the size of the factor.
+SCALED_TYPE = "decimal(37,15)"
 
 
 def _no_value():
@@ -159,28 +159,35 @@ def labs_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> Da
     ``value`` is the mean rounded to 5 places; ``logvalue`` is ln(mean + 0.5),
     taken before rounding, rounded to 10 places.
     """
-    settings = settings or Settings()
-    lab = maps.lab.df.select(
-        F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
-        "std_loinc", "scale_factor").distinct()
-    hits = mf.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).join(
-        F.broadcast(lab) if maps.lab.small else lab, ["concept_cd", "unit"])
-    hits = _since(hits, settings.lab_lookback_days)
-    # The scale factor is read as a decimal (its shortest decimal form), so each
-    # scaled value and the daily sum are exact and the mean rounds half away from
-    # zero on its true value.
-    scaled = F.col("nval_num") * F.col("scale_factor").cast(SCALE_TYPE)
-    daily = hits.groupBy("cohort", "patient_num", "admission_date", "std_loinc", "calendar_date").agg(
-        (F.sum(scaled) / F.count(scaled)).alias("mean"))
+    daily = scaled_labs(mf, maps, settings).groupBy(
+        "cohort", "patient_num", "admission_date", "std_loinc", "calendar_date").agg(
+        (F.sum("scaled") / F.count("scaled")).alias("mean"))
     return _shape(
         daily,
         "LAB-LOINC",
         F.col("std_loinc"),
         F.round(F.col("mean"), 5).cast(VALUE_TYPE),
-        round_half_up(F.log(F.col("mean").cast("double") + F.lit(settings.log_shift)), 10),
+        round_half_up(F.log(F.col("mean").cast("double") + F.lit((settings or Settings()).log_shift)), 10),
     )
 
 
+def scaled_labs(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
+    """Mapped lab facts of members in the lab look-back, with the value in the standard unit as ``scaled``."""
+    settings = settings or Settings()
+    lab = maps.lab.df.select(
+        F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
+        "std_loinc", "scale_factor").distinct()
+    hits = mf.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).join(
+        F.broadcast(lab) if maps.lab.small else lab, ["concept_cd", "unit"])
+    # The factor is read in its shortest decimal form and applied in two parts, whole and fraction, each of which
+    # multiplies exactly. So the mean rounds half away from zero on its true value.
+    factor = F.col("scale_factor").cast("decimal(38,16)")
+    whole = F.floor(factor).cast("decimal(16,0)")
+    part = (factor - F.floor(factor)).cast("decimal(16,16)")
+    scaled = (F.col("nval_num") * whole).cast(SCALED_TYPE) + (F.col("nval_num") * part).cast(SCALED_TYPE)
+    return _since(hits, settings.lab_lookback_days).withColumn("scaled", scaled.cast(SCALED_TYPE))
+
+
 def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """PROC-GROUP: codes matching a procedure map entry (wildcards allowed), from index-365 to censor."""
     settings = settings or Settings()

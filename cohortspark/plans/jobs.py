@@ -20,7 +20,9 @@ from cohortspark.operators import cohorts as C
 from cohortspark.operators import disclosure as D
 from cohortspark.operators import events as E
 from cohortspark.operators import quality as Q
+from cohortspark.operators import observations as O
 from cohortspark.operators import reports as A
+from cohortspark.operators import review as W
 from cohortspark.operators import terminology as T
 from cohortspark.plans import release as R
 from cohortspark.plans.study import Study
@@ -28,7 +30,7 @@ from cohortspark.session import work_dir
 from cohortspark.settings import Settings
 from cohortspark.sinks import files as S
 from cohortspark.sources.maps import conformed_maps as _conformed_maps
-from cohortspark.sources.maps import read_definitions, read_mappings
+from cohortspark.sources.maps import read_definitions, read_mappings, site_code_map, with_prefix, without_prefix
 from cohortspark.sources.warehouse import read_table, read_warehouse
 from cohortspark.sources.warehouse import warehouse_conformance as _conformance
 from cohortspark.streaming.ingest import ingest_facts, ingest_summary
@@ -412,15 +414,18 @@ def stamp_site(spark: SparkSession, location: str, study: Study | None = None) -
 
 
 def shared_labs(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
-    return R.shared_release(_study(spark, location, study))["Labs"]
+    s = _study(spark, location, study)
+    return D.stamp_site(R.protect(s.lab_stats, R.AGGREGATES["Labs"], s), s.settings.siteid)
 
 
 def shared_diag_proc_med(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
-    return R.shared_release(_study(spark, location, study))["DiagProcMed"]
+    s = _study(spark, location, study)
+    return D.stamp_site(R.protect(s.diag_proc_med, R.AGGREGATES["DiagProcMed"], s), s.settings.siteid)
 
 
 def shared_age_sex(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
-    return R.shared_release(_study(spark, location, study))["AgeSex"]
+    s = _study(spark, location, study)
+    return D.stamp_site(R.protect(s.age_sex, R.AGGREGATES["AgeSex"], s), s.settings.siteid)
 
 
 # ---------------------------------------------------------------- terminology
@@ -467,6 +472,92 @@ def lab_codes(spark: SparkSession, location: str, study: Study | None = None) ->
     return D.stamp_site(R.lab_code_report(s), s.settings.siteid)
 
 
+# ---------------------------------------------------------------- setting up a site and reviewing its run
+def default_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """The standard cohorts of a site without a table of definitions, each with its number of members."""
+    s = Study(spark, location, Settings(default_cohorts=True, extra_cohorts_local=True))
+    counts = s.members.groupBy("cohort").agg(F.count_distinct("patient_num").alias("members"))
+    return s.definitions.join(counts, "cohort", "left").select(
+        *s.definitions.columns, F.coalesce("members", F.lit(0)).cast("long").alias("members"))
+
+
+def site_maps(spark: SparkSession, location: str, lab_prefix: str = "SITE|LOINC:", diagnosis_prefix: str = "SITE|ICD10:",
+              prefix: str = "SITE|{code_type}:") -> DataFrame:
+    """The maps of a site that files standard codes under its own prefixes, made from the standard code lists."""
+    code_map = read_table(spark, location, "code_map")
+    standard = {name: without_prefix(read_table(spark, location, name), column) for name, column in (
+        ("lab_map", "local_lab_code"), ("med_map", "local_med_code"), ("proc_map", "local_proc_code"))}
+    return _conformed_maps(read_mappings(
+        spark, location,
+        code_map=site_code_map(code_map, code_map.filter("code = 'icu_location_cd'"), diagnosis_prefix),
+        lab_map=with_prefix(standard["lab_map"], "local_lab_code", lab_prefix),
+        med_map=with_prefix(standard["med_map"], "local_med_code", prefix),
+        proc_map=with_prefix(standard["proc_map"], "local_proc_code", prefix)))
+
+
+def map_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Which labels of the maps the site's data use, to find a wrong code or prefix before it empties a column."""
+    names = ("code_map", "med_map", "proc_map", "observation_fact", "visit_dimension", "patient_dimension")
+    return W.map_coverage(*(read_table(spark, location, name) for name in names))
+
+
+def lab_value_outliers(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Lab values outside their plausible range per standard lab and local unit, a sign of wrong scale factors."""
+    s = _study(spark, location, study)
+    return W.lab_value_outliers(O.scaled_labs(s.member_facts, s.maps, s.settings), read_table(spark, location, "lab_ranges"))
+
+
+def cohort_overlap(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Patients that cohorts and cohort families share, add-on cohorts included."""
+    s = _study(spark, location, study)
+    jobs = (standard_cohorts, cohort_other_admitted, cohort_other_not_admitted, cohort_registry, cohort_all_admitted,
+            cohort_all_encounters)
+    return W.cohort_overlap(s.stage("all_cohorts", C.union_members(*(job(spark, location, study=s) for job in jobs))))
+
+
+def cohort_snapshots(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Members of each cohort after every monthly load, to see when a cohort has settled enough to release it."""
+    s = _study(spark, location, study)
+    tests = E.test_evidence(s.facts, s.maps, "import_date").withColumn("loaded", F.to_date("import_date"))
+    stays = E.stay_evidence(s.visits, s.facts, s.maps, "inpatient", None, s.settings.eval_start_date, with_load=True)
+    return W.cohort_changes(tests, stays.withColumnRenamed("s", "admission_date"), s.definitions, s.settings)
+
+
+def matched_controls(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """For each admitted positive patient an admitted negative one of the same quarter, age band and sex."""
+    s = _study(spark, location, study)
+    ages = s.age_bands.select("patient_num", "age_group").distinct()
+
+    def people(family: str) -> DataFrame:
+        members = s.members.filter(C.family_of("cohort") == family)
+        first = members.groupBy("patient_num").agg(F.min("admission_date").alias("index_date"))
+        return first.join(ages, "patient_num").join(s.sex, "patient_num")
+
+    return W.matched_controls(people("PosAdm"), people("NegAdm"))
+
+
+def survival_curve(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Survival by day since the index date, allowing for members whose follow-up ends early."""
+    return W.survival_curve(_study(spark, location, study).summary)
+
+
+def release_check(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Compare the shared aggregates with the exact ones of the same run and look for small counts in them."""
+    s = _study(spark, location, study)
+    shared, local = R.shared_release(s), R.local_release(s)
+    out = None
+    for name, spec in R.AGGREGATES.items():
+        row = W.compare_release(name, shared[name], D.keep_shared_cohorts(local["Local" + name], s.definitions),
+                                list(spec.key), list(spec.counts))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def recoverable_counts(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Masked counts of the shared age-by-sex table that its visible totals give away."""
+    return W.recoverable_counts(shared_age_sex(spark, location, study))
+
+
 # ---------------------------------------------------------------- sinks and releases
 def csv_lines(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
     s = _study(spark, location, study)

@@ -738,6 +738,80 @@ SELECT CAST(date_trunc('month', CAST(import_date AS DATE)) AS DATE) AS load_mont
 FROM observation_fact GROUP BY 1"""
 
 
+SITE_MAPS_SQL = """
+WITH bare AS (
+  SELECT 'lab' AS map_name, std_loinc AS label, 'SITE|LOINC:' AS prefix, local_lab_code AS c, local_lab_units AS local_unit FROM lab_map
+  UNION ALL SELECT 'med', med_class, 'SITE|' || code_type || ':', local_med_code, NULL FROM med_map
+  UNION ALL SELECT 'proc', proc_group, 'SITE|' || code_type || ':', local_proc_code, NULL FROM proc_map)
+SELECT DISTINCT map_name, label,
+  prefix || CASE WHEN contains(c, ':') THEN substr(c, strpos(c, ':') + 1) ELSE c END AS local_code, local_unit FROM bare
+UNION SELECT 'code', code, local_code, NULL FROM code_map WHERE code <> 'covidU071'
+UNION SELECT 'code', 'covidU071', 'SITE|ICD10:' || x, NULL FROM (VALUES ('U07.1'), ('U071')) t(x)
+UNION SELECT 'code', 'icu_fact_location_cd', local_code, NULL FROM code_map WHERE code = 'icu_location_cd'"""
+
+MAP_COVERAGE_SQL = """
+WITH entries AS (
+  SELECT DISTINCT 'code' AS map_name, code AS label, local_code AS c FROM code_map
+  UNION SELECT 'med', med_class, local_med_code FROM med_map
+  UNION SELECT 'proc', proc_group, local_proc_code FROM proc_map),
+data AS (
+  SELECT 'f' AS src, row_number() OVER () AS id, patient_num, concept_cd AS v FROM observation_fact
+  UNION ALL SELECT 'io', row_number() OVER (), patient_num, inout_cd FROM visit_dimension
+  UNION ALL SELECT 'loc', row_number() OVER (), patient_num, location_cd FROM visit_dimension
+  UNION ALL SELECT 'sex', row_number() OVER (), patient_num, sex_cd FROM patient_dimension
+  UNION ALL SELECT 'race', row_number() OVER (), patient_num, race_cd FROM patient_dimension),
+vals AS (SELECT DISTINCT src, v FROM data WHERE v IS NOT NULL),
+hits AS (
+  SELECT e.map_name, e.label, e.c, vals.src, vals.v FROM entries e JOIN vals ON
+    vals.src = CASE WHEN map_name <> 'code' THEN 'f' WHEN label LIKE 'sex!_patient:%' ESCAPE '!' THEN 'sex'
+      WHEN label LIKE 'race!_patient:%' ESCAPE '!' THEN 'race' WHEN label LIKE '%!_inout!_cd' ESCAPE '!' THEN 'io'
+      WHEN label LIKE '%!_location!_cd' ESCAPE '!' THEN 'loc' ELSE 'f' END
+    AND CASE WHEN map_name = 'proc' THEN vals.v LIKE e.c ELSE vals.v = e.c END)
+SELECT map_name, label, count(DISTINCT c) AS mapped_codes,
+  (SELECT count(DISTINCT h.c) FROM hits h WHERE h.map_name = e.map_name AND h.label = e.label) AS used_codes,
+  (SELECT count(DISTINCT d.id) FROM hits h JOIN data d ON d.src = h.src AND d.v = h.v
+    WHERE h.map_name = e.map_name AND h.label = e.label) AS source_rows,
+  (SELECT count(DISTINCT d.patient_num) FROM hits h JOIN data d ON d.src = h.src AND d.v = h.v
+    WHERE h.map_name = e.map_name AND h.label = e.label) AS patients
+FROM entries e GROUP BY map_name, label"""
+
+LAB_VALUE_OUTLIERS_SQL = _with(BASE_CTES, """
+SELECT std_loinc, unit AS local_lab_units, low_value, high_value, count(*) AS num_values,
+  count(*) FILTER (value < low_value) AS num_below, count(*) FILTER (value > high_value) AS num_above
+FROM (
+  SELECT f.patient_num, l.std_loinc, l.local_lab_units AS unit, CAST(f.start_date AS DATE) AS day,
+    round(sum(f.nval_num * CAST(l.scale_factor AS DECIMAL(12,6))) / count(*), 5) AS value
+  FROM observation_fact f
+  JOIN (SELECT DISTINCT std_loinc, scale_factor, local_lab_code, local_lab_units FROM lab_map) l
+    ON l.local_lab_code = f.concept_cd AND l.local_lab_units = coalesce(nullif(f.units_cd, ''), 'DEFAULT')
+  WHERE f.nval_num >= 0 AND EXISTS (SELECT 1 FROM members m WHERE m.patient_num = f.patient_num
+    AND CAST(f.start_date AS DATE) BETWEEN m.admission_date - 60 AND m.source_data_updated_date)
+  GROUP BY ALL) v LEFT JOIN lab_ranges USING (std_loinc)
+GROUP BY ALL""")
+
+MATCHED_CONTROLS_SQL = _with(STUDY_CTES, """
+SELECT c.patient_num AS case_patient_num, k.patient_num AS control_patient_num, c.index_quarter, c.age_group, c.sex,
+  c.day AS case_date, k.day AS control_date
+FROM (SELECT *, row_number() OVER (PARTITION BY side, index_quarter, age_group, sex ORDER BY day, patient_num) AS n FROM (
+  SELECT CASE WHEN cohort LIKE 'PosAdm%' THEN 1 ELSE 2 END AS side, patient_num, min(admission_date) AS day,
+    year(min(admission_date)) || 'Q' || quarter(min(admission_date)) AS index_quarter, min(age_group) AS age_group, min(sex) AS sex
+  FROM summary WHERE cohort LIKE 'PosAdm%' OR cohort LIKE 'NegAdm%' GROUP BY 1, 2)) c
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY index_quarter, age_group, sex ORDER BY day, patient_num) AS n FROM (
+  SELECT patient_num, min(admission_date) AS day, year(min(admission_date)) || 'Q' || quarter(min(admission_date)) AS index_quarter,
+    min(age_group) AS age_group, min(sex) AS sex
+  FROM summary WHERE cohort LIKE 'NegAdm%' GROUP BY 1)) k USING (index_quarter, age_group, sex, n)
+WHERE c.side = 1""")
+
+SURVIVAL_CURVE_SQL = _with(STUDY_CTES, """
+SELECT d.cohort, d.t AS days_since_admission, d.at_risk, d.deaths,
+  (SELECT product(1 - e.deaths / e.at_risk) FROM risk e WHERE e.cohort = d.cohort AND e.t <= d.t) AS survival
+FROM risk d""").replace("SELECT d.cohort, d.t AS", """, times AS (
+  SELECT cohort, dead, CASE WHEN dead = 1 THEN death_date ELSE source_data_updated_date END - admission_date AS t FROM summary),
+risk AS (SELECT x.cohort, x.t, count(*) AS deaths,
+  (SELECT count(*) FROM times y WHERE y.cohort = x.cohort AND y.t >= x.t) AS at_risk
+  FROM times x WHERE dead = 1 GROUP BY x.cohort, x.t)
+SELECT d.cohort, d.t AS""")
+
 ORACLE_SQL: dict[str, str] = {
     "warehouse_conformance": WAREHOUSE_CONFORMANCE_SQL,
     "test_events": TEST_EVENTS_SQL,
@@ -813,6 +887,11 @@ ORACLE_SQL: dict[str, str] = {
     "shared_release": SHARED_RELEASE_SQL,
     "local_release": LOCAL_RELEASE_SQL,
     "late_fact_profile": LATE_FACT_PROFILE_SQL,
+    "site_maps": SITE_MAPS_SQL,
+    "map_coverage": MAP_COVERAGE_SQL,
+    "lab_value_outliers": LAB_VALUE_OUTLIERS_SQL,
+    "matched_controls": MATCHED_CONTROLS_SQL,
+    "survival_curve": SURVIVAL_CURVE_SQL,
 }
 
 

@@ -87,6 +87,12 @@ LAB_MAP = _schema(
     ("local_lab_name", StringType(), True),
 )
 
+LAB_RANGES = _schema(
+    ("std_loinc", StringType(), False),
+    ("low_value", VALUE_TYPE, True),
+    ("high_value", VALUE_TYPE, True),
+)
+
 MED_MAP = _schema(
     ("med_class", StringType(), False),
     ("code_type", StringType(), False),
@@ -132,6 +138,7 @@ TABLES: dict[str, StructType] = {
     "concept_dimension": CONCEPT_DIMENSION,
     "code_map": CODE_MAP,
     "lab_map": LAB_MAP,
+    "lab_ranges": LAB_RANGES,
     "med_map": MED_MAP,
     "proc_map": PROC_MAP,
     "cohort_definitions": COHORT_DEFINITIONS,

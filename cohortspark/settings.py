@@ -72,6 +72,11 @@ class Settings:
     mask_mean_age: bool = False
     replace_patient_num: bool = False
     secret: str | None = None
+    # Take the standard quarterly cohorts instead of a table of definitions. The families besides PosAdm are added if
+    # either release wants them.
+    default_cohorts: bool = False
+    extra_cohorts_shared: bool = False
+    extra_cohorts_local: bool = False
     # Optional cap on the date spine (1000 keeps offsets 0..999).
     max_days: int | None = None
     # Maps larger than this many rows are joined by shuffle instead of broadcast.

@@ -8,13 +8,15 @@ is kept on the driver too, so its codes can be pushed into the fact scan as an
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.joins import small_rows
-from cohortspark.settings import Settings
+from cohortspark.schemas import COHORT_DEFINITIONS
+from cohortspark.settings import STANDARD_FAMILIES, Settings
 from cohortspark.sources.warehouse import read_table
 
 U071_LABEL = "covidU071"
@@ -45,10 +47,6 @@ class LookupTable:
     def small(self) -> bool:
         return self.rows is not None
 
-    def for_join(self) -> DataFrame:
-        """The table as the build side of a join: broadcast when its size is proven small."""
-        return F.broadcast(self.df) if self.small else self.df
-
 
 def lookup(df: DataFrame, max_rows: int) -> LookupTable:
     rows = small_rows(df, max_rows)
@@ -66,7 +64,6 @@ class Maps:
     lab: LookupTable
     med: LookupTable
     proc: LookupTable
-    extra: dict = field(default_factory=dict)
 
     def local_codes(self, *labels: str) -> list[str] | None:
         """Local codes of the given code-map labels, or None when the code map is not small."""
@@ -82,7 +79,7 @@ class Maps:
     def labels_with_prefix(self, prefix: str) -> DataFrame:
         """(label suffix, local_code) for labels such as ``race_patient:white``."""
         return self.code.df.filter(F.col("code").startswith(prefix)).select(
-            F.substring(F.col("code"), len(prefix) + 1, 1 << 20).alias("label"), "local_code"
+            F.expr(f"substring(code, {len(prefix) + 1})").alias("label"), "local_code"
         )
 
     def lab_codes(self) -> list[str] | None:
@@ -168,9 +165,54 @@ def conformed_maps(maps: Maps) -> DataFrame:
     return out.distinct()
 
 
+def site_code_map(code_map: DataFrame, icu_units: DataFrame, diagnosis_prefix: str) -> DataFrame:
+    """A site's code map: U07.1 in both forms under its diagnosis prefix, and its ICU units for facts with a location.
+
+    ``icu_units`` is an outside list with the units in ``local_code``; they take no prefix.
+    """
+    both = code_map.sparkSession.createDataFrame(
+        [(U071_LABEL, diagnosis_prefix + code) for code in ("U07.1", "U071")], "code string, local_code string")
+    return (
+        code_map.select("code", "local_code").filter(F.col("code") != U071_LABEL).unionByName(both)
+        .unionByName(icu_units.select(F.lit("icu_fact_location_cd").alias("code"), "local_code")).distinct()
+    )
+
+
+def with_prefix(standard: DataFrame, column: str, prefix: str) -> DataFrame:
+    """A site's map from a standard code list: the prefix before each code, with ``{code_type}`` standing for its type."""
+    before = F.lit(prefix)
+    if "{code_type}" in prefix:
+        before = F.replace(before, F.lit("{code_type}"), F.col("code_type"))
+    return standard.withColumn(column, F.concat(before, F.col(column)))
+
+
+def without_prefix(site_map: DataFrame, column: str) -> DataFrame:
+    """A standard code list from a site's map: everything up to the first colon is removed from each code."""
+    return site_map.withColumn(column, F.expr(f"substring({column}, instr({column}, ':') + 1)"))
+
+
+def default_definitions(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Definitions of the standard cohorts: one per quarter of 2020 and 2021, censored at the site's own date.
+
+    PosAdm is in both releases. The other families exist if either release wants them, flagged for those that do.
+    """
+    extra = int(settings.extra_cohorts_shared), int(settings.extra_cohorts_local)
+    families = {family: (1, 1) if family == "PosAdm" else extra for family in STANDARD_FAMILIES}
+    rows = []
+    for year in (2020, 2021):
+        for quarter in range(1, 5):
+            first = dt.date(year, 3 * quarter - 2, 1)
+            last = dt.date(year + quarter // 4, 3 * quarter % 12 + 1, 1) - dt.timedelta(days=1)
+            rows += [(f"{family}{year}Q{quarter}", *flags, settings.censor_date, first, last)
+                     for family, flags in families.items() if any(flags)]
+    return spark.createDataFrame(rows, COHORT_DEFINITIONS)
+
+
 def read_definitions(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Cohort definitions with the censor date resolved (cohort's own, else the site's)."""
     settings = settings or Settings()
+    if settings.default_cohorts:
+        return default_definitions(spark, settings)
     defs = read_table(spark, location, "cohort_definitions")
     return defs.withColumn(
         "source_data_updated_date",

@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "observation_fact", "visit_dimension", "patient_dimension", "concept_dimension", "code_map", "lab_map",
+    "lab_ranges",
     "med_map", "proc_map", "cohort_definitions", "misc_registry", "admission_feed", "icu_feed",
 )
 
