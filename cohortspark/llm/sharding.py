@@ -62,11 +62,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def place_items(weights: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each item, largest items first, where the dot product with what the shard has left is highest."""
+    """Shard of each item, largest items first.
+
+    Of the shards with room for it, it goes where the dot product with what the shard has left is highest; if none has
+    room, where it goes over least.
+    """
     weights = weights / np.maximum(weights.sum(axis=0), 1) * shards
     left, out = np.ones((shards, weights.shape[1])), np.zeros(len(weights), int)
     for i in np.argsort(-weights.max(axis=1), kind="stable"):
-        out[i] = np.argmax(left @ weights[i])
+        over = (weights[i] - left).max(axis=1)
+        fits = over <= 0
+        out[i] = np.argmax(np.where(fits, left @ weights[i], -np.inf)) if fits.any() else np.argmin(over)
         left[out[i]] -= weights[i]
     return out
 
