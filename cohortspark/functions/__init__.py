@@ -9,8 +9,7 @@ from cohortspark.functions.columns import (
     unit_key,
 )
 from cohortspark.functions.hashing import keyed_normal, keyed_uniform_int, keyed_unit
-from cohortspark.functions.joins import join_map, small_rows
-from cohortspark.functions.patterns import like_to_regex, literal_prefix
+from cohortspark.functions.patterns import literal_prefix, match_patterns
 
 __all__ = [
     "day",
@@ -22,8 +21,6 @@ __all__ = [
     "keyed_normal",
     "keyed_uniform_int",
     "keyed_unit",
-    "join_map",
-    "small_rows",
-    "like_to_regex",
     "literal_prefix",
+    "match_patterns",
 ]

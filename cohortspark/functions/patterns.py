@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WILDCARDS = "%_"
 
@@ -13,22 +14,14 @@ def literal_prefix(pattern: str) -> str:
     return pattern[: min(cut)] if cut else pattern
 
 
-def like_to_regex(pattern: str) -> str:
-    """An anchored Java regular expression equivalent to the pattern.
+def match_patterns(values: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Join the distinct texts in ``value`` to the rows whose ``pattern`` they match.
 
-    Every character but the two wildcards is literal and case-sensitive, so
-    backslashes and dots in codes need no escaping by the caller.
+    The text before a pattern's first wildcard is the join key: each value is cut to all its beginnings, and only
+    pairs that agree there are tried. No cross product is formed.
     """
-    out = []
-    for ch in pattern:
-        if ch == "%":
-            out.append("(?s:.*)")
-        elif ch == "_":
-            out.append("(?s:.)")
-        else:
-            out.append(re.escape(ch) if ch not in "'" else ch)
-    return "^" + "".join(out) + "$"
-
-
-def is_pattern(code: str) -> bool:
-    return any(w in code for w in WILDCARDS)
+    starts = values.select("value", F.explode(F.sequence(F.lit(0), F.length("value"))).alias("n")).select(
+        "value", F.expr("substring(value, 1, n)").alias("prefix"))
+    # A control character as escape sign leaves backslashes in codes alone.
+    keyed = patterns.withColumn("prefix", F.regexp_extract("pattern", f"^[^{WILDCARDS}]*", 0))
+    return starts.join(keyed, "prefix").filter(F.like("value", F.col("pattern"), F.lit("\x01"))).drop("prefix")

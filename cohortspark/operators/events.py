@@ -39,8 +39,7 @@ def test_evidence(facts: DataFrame, maps: Maps, *more: str) -> DataFrame:
     tests_map = maps.labelled(*TEST_LABELS).select(F.col("local_code").alias("concept_cd"),
                                                    F.col("code").alias("test_result"))
     hits = _code_filter(facts.select("patient_num", "concept_cd", "start_date", *more), maps.local_codes(*TEST_LABELS))
-    side = F.broadcast(tests_map) if maps.code.small else tests_map
-    return hits.join(side, "concept_cd").select("patient_num", "test_result", day("start_date").alias("test_date"), *more)
+    return hits.join(tests_map, "concept_cd").select("patient_num", "test_result", day("start_date").alias("test_date"), *more)
 
 
 def test_events_by_value(facts: DataFrame, maps: Maps) -> DataFrame:
@@ -51,18 +50,21 @@ def test_events_by_value(facts: DataFrame, maps: Maps) -> DataFrame:
     """
     by_value = maps.labelled("covidpos", "covidneg").select(
         F.col("local_code").alias("match_key"), F.col("code").alias("test_result"))
+    # Only a code that begins a mapped one can match, so the scan skips all other facts with their notes.
+    mapped = maps.local_codes("covidpos", "covidneg")
+    begins = None if mapped is None else sorted({code[:n] for code in mapped for n in range(len(code) + 1)})
     valued = (
-        facts.filter(F.col("tval_char").isNotNull())
+        _code_filter(facts, begins).filter(F.col("tval_char").isNotNull())
         .select("patient_num", "start_date",
                 F.concat(F.col("concept_cd"), F.lower(F.col("tval_char"))).alias("match_key"))
-        .join(F.broadcast(by_value) if maps.code.small else by_value, "match_key")
+        .join(by_value, "match_key")
         .select("patient_num", "test_result", day("start_date").alias("test_date"))
     )
     u071_map = maps.labelled(U071_LABEL).select(F.col("local_code").alias("concept_cd"),
                                                 F.col("code").alias("test_result"))
     coded = (
         _code_filter(facts.select("patient_num", "concept_cd", "start_date"), maps.local_codes(U071_LABEL))
-        .join(F.broadcast(u071_map) if maps.code.small else u071_map, "concept_cd")
+        .join(u071_map, "concept_cd")
         .select("patient_num", "test_result", day("start_date").alias("test_date"))
     )
     return valued.unionByName(coded).distinct()
@@ -116,22 +118,22 @@ def stay_evidence(visits: DataFrame, facts: DataFrame, maps: Maps, kind: str, po
     location = maps.labelled(f"{kind}_location_cd").select(F.col("local_code").alias("location_cd"))
     load = ["import_date"] if with_load else []
     concept = maps.labelled(f"{kind}_concept_cd").select(F.col("local_code").alias("concept_cd"))
-    bcast = F.broadcast if maps.code.small else (lambda d: d)
 
     v = _population_filter(
         visits.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time())))
         .select("patient_num", "encounter_num", "start_date", "end_date", "inout_cd", "location_cd", *load),
         population,
     )
-    by_inout = v.join(bcast(inout), "inout_cd", "left_semi")
-    by_location = v.join(bcast(location), "location_cd", "left_semi")
-    visit_stays = by_inout.unionByName(by_location).select(
+    # Each code is listed once, so a visit meets at most one row of either list.
+    by_visit = v.join(inout.distinct().withColumn("by_inout", F.lit(True)), "inout_cd", "left").join(
+        location.distinct().withColumn("by_location", F.lit(True)), "location_cd", "left")
+    visit_stays = by_visit.filter("by_inout or by_location").select(
         "patient_num", day("start_date").alias("s"), open_end("end_date").alias("e"),
         *(day(c).alias("loaded") for c in load))
 
     f = _population_filter(
         _code_filter(facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date", *load),
-                     maps.local_codes(f"{kind}_concept_cd")).join(bcast(concept), "concept_cd", "left_semi"),
+                     maps.local_codes(f"{kind}_concept_cd")).join(concept, "concept_cd", "left_semi"),
         population,
     )
     fact_stays = f.alias("f").join(
@@ -174,7 +176,7 @@ def icu_stays_by_location(facts: DataFrame, visits: DataFrame, maps: Maps, popul
     f = facts.select("patient_num", "encounter_num", "start_date", "end_date", "location_cd")
     if unit_codes is not None:
         f = f.filter(F.col("location_cd").isin(unit_codes))
-    f = _population_filter(f.join(F.broadcast(units) if maps.code.small else units, "location_cd", "left_semi"),
+    f = _population_filter(f.join(units, "location_cd", "left_semi"),
                            population)
     v = visits.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time()))).select(
         "patient_num", "encounter_num", F.col("end_date").alias("visit_end"))
@@ -204,7 +206,7 @@ def stays_from_feed(feed: DataFrame, visits: DataFrame, maps: Maps, population:
     keys = ["patient_num", "encounter_num"]
     if kind == "admission":
         inpatient = maps.labelled("inpatient_inout_cd").select(F.col("local_code").alias("inout_cd"))
-        v = visits.join(F.broadcast(inpatient) if maps.code.small else inpatient, "inout_cd", "left_semi")
+        v = visits.join(inpatient, "inout_cd", "left_semi")
         rows = feed.filter(F.col("admitted") == "Y").select(
             *keys, day("hosp_admsn_time").alias("s"), day("hosp_disch_time").alias("e"))
         rows = rows.filter(F.col("e").isNotNull())

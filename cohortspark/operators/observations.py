@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import days_between, exact_mean, round_half_up, unit_key
-from cohortspark.functions.patterns import like_to_regex, literal_prefix
+from cohortspark.functions.patterns import literal_prefix, match_patterns
 from cohortspark.schemas import LOG_TYPE, OBSERVATION_COLUMNS, VALUE_TYPE
 from cohortspark.settings import NOT_COLLECTED, Settings
 from cohortspark.sources.maps import Maps
@@ -104,7 +104,7 @@ def relevant_facts(facts: DataFrame, maps: Maps | None, settings: Settings) -> D
 
 def procedure_prefixes(maps: Maps) -> list[str] | None:
     """Literal prefixes of the procedure map entries, or None when the map is not small."""
-    if not maps.proc.small:
+    if maps.proc.rows is None:
         return None
     return sorted({literal_prefix(r["local_proc_code"]) for r in maps.proc.rows})
 
@@ -113,8 +113,7 @@ def member_facts(members: DataFrame, facts: DataFrame, maps: Maps | None,
                  settings: Settings | None = None) -> DataFrame:
     """Relevant facts joined to the members of the same patient, from the widest look-back to censor.
 
-    Every observation kind derives from this one join, so within a job the fact
-    scan and both shuffles are shared (Spark reuses the identical exchanges).
+    Every observation kind derives from this one join; a study writes it once.
     """
     settings = settings or Settings()
     f = relevant_facts(facts, maps, settings).select(
@@ -140,14 +139,14 @@ def _diagnosis_code(prefix: str, settings: Settings):
     """The diagnosis code of a fact: the text after the prefix, or after the first colon when so configured."""
     if settings.diagnosis_code_after_first_colon:
         return F.expr("substring(concept_cd, instr(concept_cd, ':') + 1)")
-    return F.substring(F.col("concept_cd"), len(prefix) + 1, 1 << 20)
+    return F.expr(f"substring(concept_cd, {len(prefix) + 1})")
 
 
 def medications_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """MED-CLASS: codes that map exactly to a medication class (a code in two classes gives both)."""
     settings = settings or Settings()
     med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
-    hits = _since(mf.join(F.broadcast(med) if maps.med.small else med, "concept_cd"), settings.lookback_days)
+    hits = _since(mf.join(med, "concept_cd"), settings.lookback_days)
     return _shape(hits, "MED-CLASS", F.col("med_class")).distinct()
 
 
@@ -178,10 +177,10 @@ def scaled_labs(mf: DataFrame, maps: Maps, settings: Settings | None = None) ->
         F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
         "std_loinc", "scale_factor").distinct()
     hits = mf.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).join(
-        F.broadcast(lab) if maps.lab.small else lab, ["concept_cd", "unit"])
+        lab, ["concept_cd", "unit"])
     # The factor is read in its shortest decimal form and applied in two parts, whole and fraction, each of which
     # multiplies exactly. So the mean rounds half away from zero on its true value.
-    factor = F.col("scale_factor").cast("decimal(38,16)")
+    factor = F.col("scale_factor").cast("decimal(32,16)")
     whole = F.floor(factor).cast("decimal(16,0)")
     part = (factor - F.floor(factor)).cast("decimal(16,16)")
     scaled = (F.col("nval_num") * whole).cast(SCALED_TYPE) + (F.col("nval_num") * part).cast(SCALED_TYPE)
@@ -191,7 +190,7 @@ def scaled_labs(mf: DataFrame, maps: Maps, settings: Settings | None = None) ->
 def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """PROC-GROUP: codes matching a procedure map entry (wildcards allowed), from index-365 to censor."""
     settings = settings or Settings()
-    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df, maps.proc.rows)
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
     hits = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
     return _shape(hits, "PROC-GROUP", F.col("proc_group")).distinct()
 
@@ -209,9 +208,9 @@ def code_presence(mf: DataFrame, maps: Maps, settings: Settings | None = None) -
             hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
             parts.append(_shape(hits, ctype, _diagnosis_code(prefix, settings)))
     med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
-    meds = _since(mf.join(F.broadcast(med) if maps.med.small else med, "concept_cd"), settings.lookback_days)
+    meds = _since(mf.join(med, "concept_cd"), settings.lookback_days)
     parts.append(_shape(meds, "MED-CLASS", F.col("med_class")))
-    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df, maps.proc.rows)
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
     procs = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
     parts.append(_shape(procs, "PROC-GROUP", F.col("proc_group")))
     return union_observations(*parts).distinct()
@@ -247,35 +246,14 @@ def obs_labs(members: DataFrame, facts: DataFrame, maps: Maps, settings: Setting
     return labs_from(member_facts(members, facts, maps, settings), maps, settings)
 
 
-def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame, proc_rows: list | None = None) -> DataFrame:
+def resolve_procedure_codes(codes: DataFrame, proc_map: DataFrame) -> DataFrame:
     """Match distinct fact codes to procedure map entries that may hold wildcards.
 
-    Each entry's literal prefix (text before its first wildcard) becomes an
-    equi-join key: every code is cut to each prefix length in use and joined on
-    the prefix, then the full pattern is checked as an anchored regular
-    expression. Exact entries are their own prefix. No cross product is formed.
+    The codes that occur are few next to the facts; the map stays a table of its own, whatever its size.
     """
-    rows = proc_rows if proc_rows is not None else proc_map.select("proc_group", "local_proc_code").distinct().collect()
-    spark = proc_map.sparkSession
-    prepared = [
-        (r["proc_group"], r["local_proc_code"], literal_prefix(r["local_proc_code"]),
-         like_to_regex(r["local_proc_code"]))
-        for r in rows
-    ]
-    if not prepared:
-        return codes.select("concept_cd", F.lit(None).cast("string").alias("proc_group")).limit(0)
-    lengths = sorted({len(p[2]) for p in prepared})
-    pats = spark.createDataFrame(prepared, "proc_group string, pattern string, prefix string, regex string")
-    cut = codes.select(
-        "concept_cd",
-        F.explode(F.array(*[F.substring("concept_cd", 1, n) for n in lengths])).alias("prefix"),
-    ).distinct()
-    return (
-        cut.join(F.broadcast(pats), "prefix")
-        .filter(F.expr("concept_cd rlike regex"))
-        .select("concept_cd", "proc_group")
-        .distinct()
-    )
+    entries = proc_map.select("proc_group", F.col("local_proc_code").alias("pattern"))
+    return match_patterns(codes.select(F.col("concept_cd").alias("value")), entries).select(
+        F.col("value").alias("concept_cd"), "proc_group").distinct()
 
 
 def obs_procedures(members: DataFrame, facts: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:

@@ -158,7 +158,7 @@ def resolve_sex(patients: DataFrame, facts: DataFrame, maps, population: DataFra
     dim_map = maps.labels_with_prefix("sex_patient:").select(
         F.col("local_code").alias("sex_cd"), F.col("label").alias("dim_sex"))
     dim = patients.select("patient_num", "sex_cd").join(pop, "patient_num", "left_semi").join(
-        F.broadcast(dim_map), "sex_cd", "left").groupBy("patient_num").agg(
+        dim_map, "sex_cd", "left").groupBy("patient_num").agg(
         F.max(F.when(F.col("dim_sex") == "male", 1).otherwise(0)).alias("dm"),
         F.max(F.when(F.col("dim_sex") == "female", 1).otherwise(0)).alias("df"))
     fact_map = maps.labels_with_prefix("sex_fact:").select(
@@ -167,7 +167,7 @@ def resolve_sex(patients: DataFrame, facts: DataFrame, maps, population: DataFra
     f = facts.select("patient_num", "concept_cd")
     if codes is not None:
         f = f.filter(F.col("concept_cd").isin(codes))
-    fx = f.join(F.broadcast(fact_map), "concept_cd").join(pop, "patient_num", "left_semi").groupBy(
+    fx = f.join(fact_map, "concept_cd").join(pop, "patient_num", "left_semi").groupBy(
         "patient_num").agg(
         F.max(F.when(F.col("fact_sex") == "male", 1).otherwise(0)).alias("fm"),
         F.max(F.when(F.col("fact_sex") == "female", 1).otherwise(0)).alias("ff"))
@@ -248,16 +248,16 @@ def patient_race(members: DataFrame, patients: DataFrame, facts: DataFrame, maps
     dim_map = maps.labels_with_prefix("race_patient:").select(
         F.col("local_code").alias("race_local_code"), F.col("label").alias("race_std"))
     dim = patients.select("patient_num", F.col("race_cd").alias("race_local_code")).join(
-        F.broadcast(dim_map), "race_local_code")
+        dim_map, "race_local_code")
     fact_map = maps.labels_with_prefix("race_fact:").select(
         F.col("local_code").alias("race_local_code"), F.col("label").alias("race_std"))
     codes = None
-    if maps.code.small:
+    if maps.code.rows is not None:
         codes = sorted({r["local_code"] for r in maps.code.rows if r["code"].startswith("race_fact:")})
     f = facts.select("patient_num", F.col("concept_cd").alias("race_local_code"))
     if codes is not None:
         f = f.filter(F.col("race_local_code").isin(codes))
-    fx = f.join(F.broadcast(fact_map), "race_local_code")
+    fx = f.join(fact_map, "race_local_code")
     both = dim.unionByName(fx).join(pop, "patient_num", "left_semi").distinct()
     out = members.select(*MEMBER_KEY).join(both, "patient_num").select(
         *MEMBER_KEY, "race_local_code", "race_std")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """A one-row frame with the number of key values held by more than one row."""
+    """A one-row frame with the number of key values held by more than one row.
+
+    A long key is compared by a 256-bit hash, so whole rows with their notes are not shuffled.
+    """
+    if len(key) > 3:
+        df, key = df.select(F.sha2(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}), 256).alias("key")), ["key"]
     return df.groupBy(*key).count().agg(F.count_if(F.col("count") > 1).cast("long").alias("violations"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortspark.functions.patterns import match_patterns
 from cohortspark.operators import cohorts as C
 from cohortspark.operators.events import first_tests
 from cohortspark.settings import MASKED
@@ -41,7 +42,6 @@ def map_coverage(code_map: DataFrame, med_map: DataFrame, proc_map: DataFrame, f
         .distinct()
     )
     exact, patterns = entries.filter("map_name != 'proc'"), entries.filter("map_name = 'proc'")
-    patterns = patterns.withColumn("prefix", F.regexp_extract("local_code", "^[^%_]*", 0))
 
     used, counted = [], []
     for table, names in ((facts, ("concept_cd",)), (visits, ("inout_cd", "location_cd")), (patients, ("sex_cd", "race_cd"))):
@@ -49,10 +49,7 @@ def map_coverage(code_map: DataFrame, med_map: DataFrame, proc_map: DataFrame, f
             values = table.select(F.col(name).alias("value")).distinct()
             found = values.join(exact.filter(F.col("source") == name), F.col("value") == F.col("local_code"))
             if name == "concept_cd":
-                starts = values.select("value", F.explode(F.sequence(F.lit(0), F.length("value"))).alias("n")).select(
-                    "value", F.expr("substring(value, 1, n)").alias("prefix"))
-                found = found.unionByName(starts.join(patterns, "prefix").filter(
-                    F.like("value", F.col("local_code"), F.lit("\x01"))).drop("prefix"))
+                found = found.unionByName(match_patterns(values, patterns.withColumn("pattern", F.col("local_code"))).drop("pattern"))
             used.append(found.select("map_name", "label", "local_code"))
             rows = table.select("patient_num", F.col(name).alias("value")).join(
                 found.select("map_name", "label", "value").distinct(), "value")

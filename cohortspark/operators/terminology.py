@@ -133,7 +133,7 @@ def lab_unit_profile(facts: DataFrame, lab_map: DataFrame, since: dt.date = dt.d
     if no_modifier_only:
         f = f.filter(F.col("modifier_cd") == "@")
     mapped = lab_map.select(F.col("local_lab_code").alias("concept_cd")).distinct()
-    f = f.join(F.broadcast(mapped), "concept_cd", "left_semi")
+    f = f.join(mapped, "concept_cd", "left_semi")
     unit = unit_key("units_cd")
     if fold_unit_case:
         unit = F.lower(unit)
@@ -142,7 +142,7 @@ def lab_unit_profile(facts: DataFrame, lab_map: DataFrame, since: dt.date = dt.d
         units = lab_map.select(F.col("local_lab_code").alias("concept_cd"),
                                (F.lower(unit_key("local_lab_units")) if fold_unit_case
                                 else unit_key("local_lab_units")).alias("_unit")).distinct()
-        f = f.join(F.broadcast(units), ["concept_cd", "_unit"], "left_semi")
+        f = f.join(units, ["concept_cd", "_unit"], "left_semi")
     v = F.col("nval_num").cast("double")
     return f.groupBy(F.col("concept_cd").alias("local_lab_code"), F.col("_unit").alias("local_lab_units")).agg(
         F.count(F.lit(1)).cast("long").alias("num_facts"),

@@ -214,32 +214,19 @@ class Study:
             members = C.union_members(step(self, members))
         return self.stage("members", members)
 
-    @cached_property
-    def members_for_join(self) -> DataFrame:
-        """The members as the build side of joins to facts, tests and stays.
-
-        Broadcast when a bounded probe proves they have at most
-        ``settings.broadcast_max_rows`` rows, so the large side is never shuffled;
-        beyond that a shuffle join on patient_num, whose skewed partitions adaptive
-        execution splits.
-        """
-        limit = self.settings.broadcast_max_rows
-        rows = self.members.limit(limit + 1).count()
-        return F.broadcast(self.members) if rows <= limit else self.members
-
     # ------------------------------------------------------------------ observations
     @cached_property
     def obs_tests(self) -> DataFrame:
-        return O.obs_tests(self.members_for_join, self.tests)
+        return O.obs_tests(self.members, self.tests)
 
     @cached_property
     def obs_registry(self) -> DataFrame:
-        return O.obs_registry(self.members_for_join, self.registry)
+        return O.obs_registry(self.members, self.registry)
 
     @cached_property
     def member_facts(self) -> DataFrame:
         """Relevant facts of member patients in their widest window, written once: all kinds derive from that copy."""
-        return self.stage("member_facts", O.member_facts(self.members_for_join, self.facts, self.maps, self.settings))
+        return self.stage("member_facts", O.member_facts(self.members, self.facts, self.maps, self.settings))
 
     @cached_property
     def obs_icd9(self) -> DataFrame:
@@ -303,12 +290,12 @@ class Study:
     # ------------------------------------------------------------------ patient tables
     @cached_property
     def hosp_days(self) -> DataFrame:
-        return self.stage("hosp_days", P.stay_days(self.members_for_join, self.admissions, "admission_date",
+        return self.stage("hosp_days", P.stay_days(self.members, self.admissions, "admission_date",
                                                    "discharge_date"))
 
     @cached_property
     def icu_in_hosp_days(self) -> DataFrame:
-        icu = P.stay_days(self.members_for_join, self.icu_stays, "icu_start_date", "icu_end_date")
+        icu = P.stay_days(self.members, self.icu_stays, "icu_start_date", "icu_end_date")
         return self.stage("icu_days", P.icu_hospital_days(self.hosp_days, icu))
 
     @cached_property
@@ -334,11 +321,11 @@ class Study:
 
     @cached_property
     def sex(self) -> DataFrame:
-        return P.resolve_sex(self.patients, self.facts, self.maps, self.members_for_join)
+        return P.resolve_sex(self.patients, self.facts, self.maps, self.members)
 
     @cached_property
     def discharge(self) -> DataFrame:
-        return P.discharge_status(self.members_for_join, self.admissions)
+        return P.discharge_status(self.members, self.admissions)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -348,7 +335,7 @@ class Study:
 
     @cached_property
     def race(self) -> DataFrame:
-        return self.stage("race", P.patient_race(self.members_for_join, self.patients, self.facts, self.maps,
+        return self.stage("race", P.patient_race(self.members, self.patients, self.facts, self.maps,
                                                  self.settings))
 
     @cached_property

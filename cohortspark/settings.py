@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Sentinels used by the released tables.
 NOT_COLLECTED = -999  # no value, not collected, empty stratum, suppressed cell
@@ -79,13 +79,10 @@ class Settings:
     extra_cohorts_local: bool = False
     # Optional cap on the date spine (1000 keeps offsets 0..999).
     max_days: int | None = None
-    # Maps larger than this many rows are joined by shuffle instead of broadcast.
-    broadcast_max_rows: int = 2_000_000
     # Standard severity rules: concept types and codes that make a member severe.
     severe_med_classes: tuple[str, ...] = ("SIANES", "SICARDIAC")
     severe_proc_groups: tuple[str, ...] = ("SupplementalOxygenSevere", "ECMO")
     blood_gas_loincs: tuple[str, ...] = ("2019-8", "2703-7")
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         validate_siteid(self.siteid)

@@ -1,9 +1,8 @@
 """Loading the site's code, lab, medication and procedure maps and the cohort definitions.
 
-Maps are lookup tables of a fixed vocabulary: they do not grow with the warehouse.
-Each is de-duplicated, then sized with a bounded probe. A map within the bound
-is kept on the driver too, so its codes can be pushed into the fact scan as an
-``IN`` filter and it can be broadcast to joins; a larger map is joined by shuffle.
+Maps are lookup tables of a fixed vocabulary: they do not grow with the warehouse. All are joined without hints, so
+that Spark picks the join by their size. The codes of a map of ordinary length are also known on the driver, to filter
+the fact scan by them; this only saves work and changes no result.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.joins import small_rows
 from cohortspark.schemas import COHORT_DEFINITIONS
 from cohortspark.settings import STANDARD_FAMILIES, Settings
 from cohortspark.sources.warehouse import read_table
 
+#: Rows up to which the codes of a map serve as scan filters.
+FILTER_ROWS = 50_000
 U071_LABEL = "covidU071"
 TEST_LABELS = ("covidpos", "covidneg", U071_LABEL)
 
@@ -38,22 +38,21 @@ def conform_code_map(code_map: DataFrame) -> DataFrame:
 
 @dataclass
 class LookupTable:
-    """A de-duplicated lookup table with its driver-side copy when it is small."""
+    """A de-duplicated lookup table, with its rows for scan filters unless they are very many."""
 
     df: DataFrame
     rows: list | None
 
-    @property
-    def small(self) -> bool:
-        return self.rows is not None
 
+def lookup(df: DataFrame, max_rows: int = FILTER_ROWS) -> LookupTable:
+    """Take a de-duplicated table as a lookup table, reading ``max_rows`` + 1 rows at most.
 
-def lookup(df: DataFrame, max_rows: int) -> LookupTable:
-    rows = small_rows(df, max_rows)
-    if rows is not None:
-        # Rebuild from the driver copy so later joins do not re-read the source files.
-        df = df.sparkSession.createDataFrame(rows, df.schema) if rows else df.limit(0)
-    return LookupTable(df, rows)
+    The rows read become a relation in the plan, of known size, so that later joins need not read the files again.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return LookupTable(df, None)
+    return LookupTable(df.sparkSession.createDataFrame(rows, df.schema), rows.to_pylist())
 
 
 @dataclass
@@ -67,7 +66,7 @@ class Maps:
 
     def local_codes(self, *labels: str) -> list[str] | None:
         """Local codes of the given code-map labels, or None when the code map is not small."""
-        if not self.code.small:
+        if self.code.rows is None:
             return None
         wanted = set(labels)
         return sorted({r["local_code"] for r in self.code.rows if r["code"] in wanted})
@@ -83,32 +82,10 @@ class Maps:
         )
 
     def lab_codes(self) -> list[str] | None:
-        return sorted({r["local_lab_code"] for r in self.lab.rows}) if self.lab.small else None
+        return sorted({r["local_lab_code"] for r in self.lab.rows}) if self.lab.rows is not None else None
 
     def med_codes(self) -> list[str] | None:
-        return sorted({r["local_med_code"] for r in self.med.rows}) if self.med.small else None
-
-
-def _distinct_records(rows, columns: list[str]) -> list[dict]:
-    seen, out = set(), []
-    for r in rows:
-        key = tuple(r[c] for c in columns)
-        if key not in seen:
-            seen.add(key)
-            out.append(dict(zip(columns, key)))
-    return out
-
-
-def _with_u071_forms(records: list[dict]) -> list[dict]:
-    """Add the undotted form of every dotted U07.1 code and the dotted form of every undotted one."""
-    extra = []
-    for r in records:
-        if r["code"] == U071_LABEL:
-            if "U07.1" in r["local_code"]:
-                extra.append({"code": r["code"], "local_code": r["local_code"].replace("U07.1", "U071")})
-            if "U071" in r["local_code"]:
-                extra.append({"code": r["code"], "local_code": r["local_code"].replace("U071", "U07.1")})
-    return _distinct_records(records + extra, ["code", "local_code"])
+        return sorted({r["local_med_code"] for r in self.med.rows}) if self.med.rows is not None else None
 
 
 def read_mappings(spark: SparkSession, location: str, settings: Settings | None = None,
@@ -116,34 +93,11 @@ def read_mappings(spark: SparkSession, location: str, settings: Settings | None
                   med_map: DataFrame | None = None, proc_map: DataFrame | None = None) -> Maps:
     """Load and conform the maps from ``location`` (or take replacements).
 
-    Each map is probed with a bounded read of at most ``broadcast_max_rows + 1``
-    rows. A map within the bound is conformed on the driver (exact repeats
-    removed, U07.1 in both forms) and kept as a local relation that joins
-    broadcast; a larger map is conformed by Spark and joined by shuffle.
+    Exact repeats are removed, and U07.1 codes come in both forms.
     """
-    settings = settings or Settings()
-    limit = settings.broadcast_max_rows
-    raw = {
-        "code": (code_map if code_map is not None else read_table(spark, location, "code_map")).select(
-            "code", "local_code"),
-        "lab": lab_map if lab_map is not None else read_table(spark, location, "lab_map"),
-        "med": med_map if med_map is not None else read_table(spark, location, "med_map"),
-        "proc": proc_map if proc_map is not None else read_table(spark, location, "proc_map"),
-    }
-    tables = {}
-    for name, df in raw.items():
-        rows = df.limit(limit + 1).collect()
-        if len(rows) > limit:
-            big = conform_code_map(df) if name == "code" else df.distinct()
-            tables[name] = LookupTable(big, None)
-            continue
-        records = _distinct_records(rows, df.columns)
-        if name == "code":
-            records = _with_u071_forms(records)
-        tuples = [tuple(rec[c] for c in df.columns) for rec in records]
-        # A local relation of the driver copy: later joins broadcast it without re-reading the files.
-        tables[name] = LookupTable(spark.createDataFrame(tuples, df.schema), records)
-    return Maps(tables["code"], tables["lab"], tables["med"], tables["proc"])
+    given = {"code_map": code_map, "lab_map": lab_map, "med_map": med_map, "proc_map": proc_map}
+    raw = {name: df if df is not None else read_table(spark, location, name) for name, df in given.items()}
+    return Maps(lookup(conform_code_map(raw["code_map"])), *(lookup(raw[name].distinct()) for name in ("lab_map", "med_map", "proc_map")))
 
 
 def conformed_maps(maps: Maps) -> DataFrame:

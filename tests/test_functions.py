@@ -1,6 +1,5 @@
 """Column helpers: exact decimal means, keyed draws and wildcard patterns."""
 
-import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import exact_mean
 from cohortspark.functions.hashing import keyed_uniform_int
-from cohortspark.functions.patterns import like_to_regex, literal_prefix
+from cohortspark.functions.patterns import literal_prefix, match_patterns
 
 VALUES = st.lists(st.integers(min_value=-10**12, max_value=10**12).map(lambda u: Decimal(u).scaleb(-5)),
                   min_size=1, max_size=12)
@@ -39,16 +38,22 @@ def test_keyed_uniform_int_covers_range_evenly(spark):
     assert all(800 <= c <= 1200 for c in counts.values())
 
 
-@given(st.text(alphabet="AB%_\\.|:", min_size=0, max_size=6), st.text(alphabet="AB\\.|:", min_size=0, max_size=6))
-def test_pattern_regex_agrees_with_like_semantics(pattern, code):
-    def like(p, s):
-        if not p:
-            return s == ""
-        if p[0] == "%":
-            return any(like(p[1:], s[i:]) for i in range(len(s) + 1))
-        if not s:
-            return False
-        return (p[0] == "_" or p[0] == s[0]) and like(p[1:], s[1:])
-
-    assert bool(re.fullmatch(like_to_regex(pattern)[1:-1], code)) == like(pattern, code)
-    assert code.startswith(literal_prefix(pattern)) or not like(pattern, code)
+def like(pattern, text):
+    if not pattern:
+        return text == ""
+    if pattern[0] == "%":
+        return any(like(pattern[1:], text[i:]) for i in range(len(text) + 1))
+    if not text:
+        return False
+    return (pattern[0] == "_" or pattern[0] == text[0]) and like(pattern[1:], text[1:])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.sets(st.text(alphabet="AB%_\\.|:", max_size=6), min_size=1, max_size=40),
+       st.sets(st.text(alphabet="AB\\.|:", max_size=6), min_size=1, max_size=40))
+def test_patterns_match_as_described(spark, patterns, texts):
+    got = match_patterns(spark.createDataFrame([(x,) for x in texts], "value string"),
+                         spark.createDataFrame([(x,) for x in patterns], "pattern string"))
+    want = {(x, p) for x in texts for p in patterns if like(p, x)}
+    assert sorted(map(tuple, got.select("value", "pattern").collect())) == sorted(want)
+    assert all(text.startswith(literal_prefix(pattern)) for text, pattern in want)

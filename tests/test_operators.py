@@ -170,6 +170,32 @@ def test_lab_units_null_and_empty_match_default(spark):
     assert sorted(r.days_since_admission for r in O.obs_labs(m, f, maps).collect()) == [1, 2]
 
 
+def test_no_scale_factor_is_cut(spark):
+    m = members_df(spark, [("C", 1, d(2020, 6, 1), CENSOR)])
+    f = facts(spark, [dict(concept_cd=c, start_date=ts(2020, 6, 2), nval_num=Decimal("100000000"), units_cd=None)
+                      for c in ("LAB:FINE", "LAB:COARSE")])
+    maps = maps_of(spark, [], lab_rows=[("F", "u", "lab", 0.000000000012345, "LAB:FINE", "DEFAULT", "x"),
+                                        ("C", "u", "lab", 2500.5, "LAB:COARSE", "DEFAULT", "x")])
+    assert {r.concept_code: r.value for r in O.obs_labs(m, f, maps).collect()} == {
+        "F": Decimal("0.00123"), "C": Decimal("250050000000.00000")}
+    large = maps_of(spark, [], lab_rows=[("L", "u", "lab", 2500000.0, "LAB:FINE", "DEFAULT", "x")])
+    assert O.obs_labs(m, f.withColumn("nval_num", F.lit(Decimal("0.5")).cast("decimal(18,5)")), large).first().value == 1250000
+
+
+def test_long_maps_give_the_same_result(spark):
+    maps = maps_of(spark, [("covidpos", "T:P"), ("covidU071", "U07.1"), ("inpatient_concept_cd", "ENC:I")],
+                   [("L1", "u", "lab", 2.0, "LAB:X", "DEFAULT", "x")], [("M", "ATC", "ATC:1")], [("G", "CPT4", "CPT4:1%")])
+    long = Maps(*(lookup(t.df, 0) for t in (maps.code, maps.lab, maps.med, maps.proc)))
+    assert long.code.rows is None
+    m = members_df(spark, [("C", 1, d(2020, 6, 1), CENSOR)])
+    f = facts(spark, [dict(concept_cd=c, start_date=ts(2020, 6, 2), nval_num=Decimal("4"), units_cd=None)
+                      for c in ("T:P", "U071", "LAB:X", "ATC:1", "CPT4:12", "CPT4:2")])
+    for results in (lambda x: E.test_events(f, x), lambda x: O.obs_labs(m, f, x), lambda x: O.obs_medications(m, f, x),
+                    lambda x: O.obs_procedures(m, f, x)):
+        got = sorted(map(tuple, results(long).collect()))
+        assert got and got == sorted(map(tuple, results(maps).collect()))
+
+
 def test_procedure_patterns(spark):
     proc = [("CTChest", "CPT4", "CPT4:7_25_"), ("ECMO", "ICD10PCS", "ICD10PCS:5A1%"), ("CPR", "CPT4", "CPT4:92950")]
     codes = spark.createDataFrame([("CPT4:71250",), ("CPT4:712500",), ("ICD10PCS:5A1935Z",), ("ICD10PCS:5B1",),
