@@ -17,8 +17,10 @@ MIN_WORDS = 50
 MOST_REPEATED = 50
 #: A line is boilerplate of its host if more different documents than this have it ...
 MOST_DOCUMENTS = 20
-#: ... and if they are this part of all documents with the line at least. Lines that only copies of a text share stay.
-DIFFERENT = 0.5
+#: ... unless their sets of lines are on average as similar as this. Lines that only near copies of a text share stay.
+SIMILARITY = 0.8
+#: Hash functions that each name a document by its smallest line key; more of them judge the similarity more exactly.
+SEEDS = 32
 #: A document that keeps less than this part of its characters is rejected.
 LEAST_LEFT = 0.5
 
@@ -38,9 +40,8 @@ def line_rules(docs: DataFrame) -> DataFrame:
 
     doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words; ``boilerplate``, the keys of its
     lines that more than MOST_DOCUMENTS different documents of its host have; n_line_chars and n_boilerplate_chars;
-    base_failed and kept. Documents whose smallest line key agrees are taken for copies of each other and count
-    once, so a text is not rejected for being copied. The host is ``source``; missing ones are one host. A missing
-    text has no words and fails.
+    base_failed and kept. Lines that only near copies share are no boilerplate, so a text is not rejected for being
+    copied. The host is ``source``; missing ones are one host. A missing text has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
@@ -70,11 +71,18 @@ def line_rules(docs: DataFrame) -> DataFrame:
         F.transform("lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"))).alias("lines"),
     ))
 
-    keys = counted.select("host", F.array_distinct("lines.key").alias("keys"))
+    keys = counted.select("row", "host", "text_key", F.explode(F.array_distinct("lines.key")).alias("key"))
+    common = stored(keys.groupBy("host", "key").agg(F.count("*").alias("texts")).where(F.col("texts") > MOST_DOCUMENTS))
+    # Under one hash, texts have the same smallest key as often as they are similar. Of texts that share all but a part x
+    # of their lines, that part has a smallest key of its own; at similarity s, x is (1 - s) / (1 + s).
+    names = F.transform(F.sequence(F.lit(1), F.lit(SEEDS)),
+                        lambda seed: F.array_min(F.transform("lines.key", lambda x: F.xxhash64(x, seed))))
+    different = (1 - SIMILARITY) / (1 + SIMILARITY)
     boilerplate = stored(
-        keys.select("host", F.array_min("keys").alias("shape"), F.explode("keys").alias("key"))
-        .groupBy("host", "key").agg(F.count("*").alias("rows"), F.countDistinct("shape").alias("documents"))
-        .where((F.col("documents") > MOST_DOCUMENTS) & (F.col("documents") >= DIFFERENT * F.col("rows")))
+        counted.select("row", names.alias("names")).join(keys.join(common, ["host", "key"]).drop("text_key"), "row")
+        .select("host", "key", "texts", F.explode("names").alias("name"))
+        .groupBy("host", "key", "texts").agg((F.countDistinct("name") / SEEDS).alias("names"))
+        .where(F.col("names") - 1 > different * (F.col("texts") - 1))
         .select("host", "key")
     )
     removed = (

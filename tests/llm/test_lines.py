@@ -52,5 +52,21 @@ def test_boilerplate_and_copies(spark):
         assert t == ("\n".join(want.split("\n")[9:]) if doc < 50 else want)
 
 
+def random_lines(rng, n):
+    return "\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(10)) for _ in range(n))
+
+
+def test_pages_with_few_own_lines(spark):
+    rng = random.Random(8)
+    rows = []
+    for host in range(12):
+        menu = random_lines(rng, 9)
+        rows += [(1, menu + "\n" + random_lines(rng, 2), f"menu {host}") for _ in range(40)]
+        story = random_lines(rng, 30)
+        rows += [(2, story + "\n" + random_lines(rng, 1), f"near copies {host}") for _ in range(40)]
+    found = line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r.doc_id, r.kept) for r in found.collect()} == {(1, False), (2, True)}
+
+
 def test_empty_table(spark):
     assert line_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
