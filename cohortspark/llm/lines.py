@@ -72,7 +72,7 @@ def line_rules(docs: DataFrame) -> DataFrame:
     ))
 
     keys = counted.select("row", "host", "text_key", F.explode(F.array_distinct("lines.key")).alias("key"))
-    common = stored(keys.groupBy("host", "key").agg(F.count("*").alias("texts")).where(F.col("texts") > MOST_DOCUMENTS))
+    common = stored(keys.groupBy("host", "key").agg(F.countDistinct("text_key").alias("texts")).where(F.col("texts") > MOST_DOCUMENTS))
     # Under one hash, texts have the same smallest key as often as they are similar. Of texts that share all but a part x
     # of their lines, that part has a smallest key of its own; at similarity s, x is (1 - s) / (1 + s).
     names = F.transform(F.sequence(F.lit(1), F.lit(SEEDS)),

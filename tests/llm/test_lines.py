@@ -68,5 +68,14 @@ def test_pages_with_few_own_lines(spark):
     assert {(r.doc_id, r.kept) for r in found.collect()} == {(1, False), (2, True)}
 
 
+def test_shared_line_with_a_much_copied_page(spark):
+    rng = random.Random(9)
+    footer = random_lines(rng, 1)
+    pages = [random_lines(rng, 12) + "\n" + footer for _ in range(100)]
+    rows = [(i, pages[i], "a") for i in range(100)] + [(0, pages[0], "a")] * 2000
+    found = line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 2100 and {(r.n_boilerplate_chars, r.kept) for r in found} == {(len(footer), True)}
+
+
 def test_empty_table(spark):
     assert line_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
