@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,12 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: An email address that may hold letters of any script.
+WIDE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(\.[\w-]+)+")
+#: All digits that stand together, with the plus of a phone number.
+DIGITS = re.compile(r"(?<![0-9+])\+?[0-9]+")
+#: Characters before and after a tagged part in which its true borders are looked for; a mailbox name has 64 at most.
+MARGIN = 64
 #: Labelled lines that the tagger is trained on.
 TRAINING_LINES = 4000
 #: A secret that the tagger finds has at least so many letters and digits, digits among them.
@@ -126,7 +133,8 @@ def _finder(docs: DataFrame, tagger: Tagger | None) -> Callable[[Iterator[pa.Rec
             marked = [np.flatnonzero(((x >= 48) & (x <= 57)) | (x == 64)) for x in ids]
             for row, text, tagged in zip(rows, some, tag_texts(model, ids, marked), strict=True):
                 base[row] = pattern_spans(text)
-                both[row] = sorted(base[row] + secrets(text, base[row], tagged), key=lambda s: (KINDS.index(s[0]), s[1]))
+                known = base[row] + personal(text, base[row], tagged)
+                both[row] = sorted(known + secrets(text, known, tagged), key=lambda s: (KINDS.index(s[0]), s[1]))
             yield batch, base, both
 
     return find
@@ -136,8 +144,8 @@ def find_private(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """Per document: doc_id, ``base_spans`` from the patterns, and ``spans``, which has the tagger's besides.
 
     Spans count code points, end exclusive, and are ordered by kind and start. The patterns' spans always stay; the
-    tagger adds secrets where no pattern matched. It looks at every window of a text that holds a digit or an @,
-    as all that it knows does. A missing text has no spans.
+    tagger adds what it finds of all kinds where no pattern matched, if it has the form of its kind. It looks at every
+    window of a text that holds a digit or an @, as all that it knows does. A missing text has no spans.
     """
     find = _finder(docs, tagger)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -172,6 +180,38 @@ def _replaced(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
+def _has_form(kind: str, text: str) -> bool:
+    """Whether a whole text can be a number of this kind."""
+    if kind == "ip":
+        return bool(IP.fullmatch(text)) and all(int(x) <= 255 for x in text.split("."))
+    if kind == "card":
+        return bool(CARD.fullmatch(text)) and 13 <= len(digits(text)) <= 19 and luhn(text)
+    return bool(PHONE.fullmatch(text)) and 9 <= len(digits(text)) <= 15
+
+
+def personal(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
+    """The tagger's emails, addresses, cards and phones where no pattern matched, at the borders that give them their form.
+
+    A pattern takes all digits that it can reach and fails if they are too many; the tagger tells which belong together.
+    """
+    found: list[tuple[str, int, int]] = []
+    for tag, start, end in tagged:
+        kind = KINDS[tag - 1]
+        if kind == "secret" or any(s <= start and end <= e for _, s, e in base):
+            continue
+        parts = (WIDE_EMAIL if kind == "email" else DIGITS).finditer(text, max(0, start - MARGIN))
+        near = [m.span() for m in takewhile(lambda m, end=end: m.start() < end + MARGIN, parts)]
+        if kind != "email":  # no number of these kinds has more than 19 digits, so no more parts either
+            near = [(a, b) for i, (a, _) in enumerate(near) for _, b in near[i : i + 19] if _has_form(kind, text[a:b])]
+        spans = [(a, b) for a, b in near if 2 * (min(b, end) - max(a, start)) >= b - a]
+        # Those that begin or end with the tagged part come first, and of them the one that is most like it.
+        off = lambda s, start=start, end=end: sorted((abs(s[0] - start), abs(s[1] - end)))
+        for a, b in sorted(spans, key=off):
+            if not any(a < e and s < b for _, s, e in base + found):
+                found.append((kind, a, b))
+    return found
+
+
 def secrets(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
     """The tagger's secrets, widened to whole runs of letters and digits, where no pattern matched."""
     found: dict[tuple[int, int], None] = {}

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortspark.llm.private import KINDS, find_private, labelled_lines, pattern_spans, redact_private, secrets, train_tagger
+from cohortspark.llm.private import KINDS, find_private, labelled_lines, pattern_spans, personal, redact_private, secrets, train_tagger
 from cohortspark.llm.tagger import Tagger, char_ids, tag_texts
 
 
@@ -57,6 +57,37 @@ def test_patterns():
     assert pattern_spans("é @ x@y 300.1.1.1.1") == []
 
 
+def test_tagged_where_patterns_fail(tagger):
+    # Made-up personal data beside other digits, or with letters that the patterns don't know.
+    texts = {
+        "pay by card 12 5105 1051 0510 5100 today": [("card", "5105 1051 0510 5100")],
+        "call +49 (301) 234-5678 2021 10 or later": [("phone", "+49 (301) 234-5678")],
+        "pay by card 12 5105 1051 0510 5101 today": [],
+    }
+    for text, want in texts.items():
+        ids = char_ids(text)
+        assert pattern_spans(text) == []
+        assert [(k, text[a:b]) for k, a, b in personal(text, [], tag_texts(tagger, [ids], [marked(ids)])[0])] == want
+
+
+def test_form_of_tagged_parts():
+    tag = lambda kind, text, part: [(KINDS.index(kind) + 1, text.index(part), text.index(part) + len(part))]
+    cases = [  # made up
+        ("card", "4111 1111 1111 1111 5500 0000 0000 0004", "4111 1111 1111 1111 5500 0000 0000 0004", ["4111 1111 1111 1111", "5500 0000 0000 0004"]),
+        ("card", "no 7 4111-1111-1111-1111", "111-1111-1111-11", ["4111-1111-1111-1111"]),
+        ("card", "7" * 90 + "4111111111111111", "4111111111111111", []),
+        ("ip", "at 2021.10.192.168.1.7 ok", "192.168.1.7", ["192.168.1.7"]),
+        ("ip", "at 2021.10.192.368.1.7 ok", "192.368.1.7", []),
+        ("email", "to jo@exämple.org now", "jo@exämple.org", ["jo@exämple.org"]),
+        ("email", "at 5 @ noon", "5 @ noon", []),
+        ("phone", "+12 (345) 678-9012", "(345) 678-9012", ["+12 (345) 678-9012"]),
+        ("phone", "in 2021 or 2022", "2021 or 2022", []),
+    ]
+    for kind, text, part, want in cases:
+        assert sorted(text[a:b] for _, a, b in personal(text, [], tag(kind, text, part))) == sorted(want)
+        assert personal(text, [("email", 0, len(text))], tag(kind, text, part)) == []
+
+
 def test_documents(spark, tagger):
     key = "AK" + "IAQX7PLM2ZT9RWB4"  # made up
     rows = [(1, f"é me@x.org and {key} ok"), (2, None), (3, ""), (None, "call +49 (30) 123-4567"), (1, f"é me@x.org and {key} ok"), (4, "version 3.0 of 2021, page 12")]
