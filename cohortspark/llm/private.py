@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import takewhile
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ MARGIN = 64
 TRAINING_LINES = 4000
 #: A secret that the tagger finds has at least so many letters and digits, digits among them.
 LEAST_SECRET = 12
+RUN = re.compile(f"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{{{LEAST_SECRET},}}")
+LONGEST_TRAINED = 64
 #: Everything looked for holds one of these.
 SIGNS = np.isin(np.arange(256), list(b"0123456789@"))
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -64,7 +68,7 @@ def labelled_lines(n: int, seed: int) -> list[tuple[str, list[tuple[str, int, in
     hexes, upper = "0123456789abcdef", string.ascii_uppercase + string.digits
 
     def secret() -> tuple[str, str, str]:
-        value = rng.choice([lambda: run(hexes, 16, 64), lambda: "AK" + run(upper, 14, 22), lambda: run(string.ascii_letters + string.digits, 20, 44)])()
+        value = rng.choice([lambda: run(hexes, 16, LONGEST_TRAINED), lambda: "AK" + run(upper, 14, 22), lambda: run(string.ascii_letters + string.digits, 20, 44)])()
         name = rng.choice(["password", "token", "secret", "api_key", "key", "pwd", "Bearer", "auth"])
         before, after = rng.choice([(f"{name}=", ""), (f'{name} = "', '"'), (f"{name}: ", ""), ("", ""), (f"{name}='", "'")])
         return (before, value, after) if any(c.isdigit() for c in value) else (before, value[:-1] + "7", after)
@@ -213,17 +217,18 @@ def personal(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int
 
 
 def secrets(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
-    """The tagger's secrets, widened to whole runs of letters and digits, where no pattern matched."""
-    found: dict[tuple[int, int], None] = {}
-    for tag, start, end in tagged:
-        if KINDS[tag - 1] != "secret":
-            continue
-        for m in re.finditer("[A-Za-z0-9_+/-]+", text[max(0, start - 200) : end + 200]):
-            a, b = m.start() + max(0, start - 200), m.end() + max(0, start - 200)
-            long = len(m[0]) >= LEAST_SECRET and bool(digits(m[0]))
-            if long and min(b, end) - max(a, start) >= (b - a) / 2 and not any(a < e and s < b for _, s, e in base):
-                found[a, b] = None
-    return [("secret", *span) for span in found]
+    """The tagger's secrets, widened to whole runs of letters and digits, where no pattern matched.
+
+    Half of a run must be tagged, in one part or several, or as much of it as the longest secret trained on.
+    """
+    parts = [(start, end) for tag, start, end in tagged if KINDS[tag - 1] == "secret"]
+    runs = [m.span() for m in RUN.finditer(text)] if parts else []
+    covered: Counter[tuple[int, int]] = Counter()
+    for start, end in parts:
+        for a, b in takewhile(lambda run, end=end: run[0] < end, islice(runs, bisect_right(runs, start, key=lambda run: run[1]), None)):
+            covered[a, b] += min(b, end) - max(a, start)
+    return [("secret", a, b) for (a, b), n in covered.items()
+            if n >= min((b - a) / 2, LONGEST_TRAINED) and digits(text[a:b]) and not any(a < e and s < b for _, s, e in base)]
 
 
 def private_data(spark: SparkSession, location: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_spans_cross_windows(tagger):
         assert [text[a:b] for _, a, b in found] == ["9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"] * 3
 
 
+def test_long_secret_is_found_whole():
+    key = "9f86d081c7" * 100  # made up
+    text = f"token = {key} and so on"
+    secret = KINDS.index("secret") + 1
+    for parts in ([(8, 1008)], [(300, 900)], [(8, 300), (500, 800)], [(500, 570)]):
+        assert secrets(text, [], [(secret, *part) for part in parts]) == [("secret", 8, 1008)]
+    assert secrets(text, [], [(secret, 500, 530)]) == [] and secrets(text, [("card", 20, 40)], [(secret, 8, 1008)]) == []
+
+
 def test_patterns():
     assert pattern_spans("a.b+c@mail-1.example.com. 1.2.3.4 1.2.3.256; 4111 1111-1111 1111, 4111111111111112, +1 (555) 010-9999, +12") == [
         ("email", 0, 24), ("ip", 26, 33), ("card", 45, 64), ("phone", 84, 101)]
