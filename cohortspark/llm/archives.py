@@ -2,7 +2,7 @@
 
 Each record is a gzip member of its own. A page whose payload another one already holds becomes a revisit record.
 The reader checks every record; where a check fails it searches on for the next member or version line that
-holds a valid record, and reports the bytes between as a gap.
+holds a valid record, and reports the bytes between as a gap. A member may hold several records.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from cohortspark.llm.tables import read_table, work_folder
 
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
+#: The version lines that the reader knows.
+VERSIONS = re.compile(rb"WARC/1\.[01]\r\n")
+#: Where a record may begin in an archive.
+STARTS = re.compile(re.escape(MEMBER) + b"|" + VERSIONS.pattern)
 DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are always written out.
@@ -112,57 +116,59 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def read_records(data: bytes) -> Iterator[tuple]:
+def read_records(data: bytes, starts: re.Pattern[bytes] = STARTS) -> Iterator[tuple]:
     """(offset, length, record_id, type, refers_to, uri, payload_digest, payload_bytes, payload, problem) of an archive.
 
     Records may be gzip members or lie there uncompressed. Bytes that belong to no valid record come out as one gap
-    for each stretch, with the first reason found.
+    for each stretch, with the first reason found. What lies in one member has the member's offset; the first row
+    has its length, the others 0. After a failed check the search goes on at the next match of ``starts``.
     """
     at, gap, why = 0, None, ""
     while at < len(data):
-        found, end, problem = _record_at(data, at)
+        rows, end, problem = _records_at(data, at, starts)
         if problem is None:
             if gap is not None:
                 yield (gap, at - gap, *[None] * 7, why)
                 gap = None
-            if found:
-                yield (at, end - at, *found, None)
+            for i, row in enumerate(rows):
+                yield (at, 0 if i else end - at, *row)
             at = end
         else:
             if gap is None:
                 gap, why = at, problem
-            starts = [i for i in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if i >= 0]
-            at = min(starts, default=len(data))
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
     if gap is not None:
         yield (gap, len(data) - gap, *[None] * 7, why)
 
 
-def _record_at(data: bytes, at: int) -> tuple[tuple | None, int, str | None]:
-    """The record at a place, where it ends and what is wrong with it. An empty member is valid and no record."""
-    if data.startswith(MEMBER, at):
+def _records_at(data: bytes, at: int, starts: re.Pattern[bytes]) -> tuple[list[tuple], int, str | None]:
+    """The record at a place, or all rows of the member there, where it ends and what is wrong with it.
+
+    An empty member is valid and has no rows. A member without any valid record is wrong as a whole.
+    """
+    if starts is STARTS and data.startswith(MEMBER, at):
         unpack, end, parts = zlib.decompressobj(31), at, []
         try:
             while not unpack.eof and end < len(data):
                 parts.append(unpack.decompress(data[end : end + 65536]))
                 end += 65536
         except zlib.error as error:
-            return None, at, f"member: {error}"
+            return [], at, f"member: {error}"
         if not unpack.eof:
-            return None, at, "member: cut off"
+            return [], at, "member: cut off"
         end = min(end, len(data)) - len(unpack.unused_data)
-        raw = b"".join(parts)
-        if not raw:
-            return None, end, None
-        found, stop, problem = _parse(raw, 0)
-        return found, end, problem or (None if stop == len(raw) else "member: more than one record")
-    if data.startswith(VERSION, at):
-        return _parse(data, at)
-    return None, at, "neither a member nor a version line"
+        rows = [row[2:] for row in read_records(b"".join(parts), VERSIONS)]
+        return rows, end, rows[0][-1] if rows and all(row[-1] for row in rows) else None
+    if VERSIONS.match(data, at):
+        found, end, problem = _parse(data, at)
+        return [(*found, None)] if found else [], end, problem
+    return [], at, "neither a member nor a version line"
 
 
 def _parse(data: bytes, at: int) -> tuple[tuple | None, int, str | None]:
     head = data.find(b"\r\n\r\n", at)
-    if not data.startswith(VERSION, at) or head < 0:
+    if head < 0:
         return None, at, "record: no header"
     lines = data[at + len(VERSION) : head].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}

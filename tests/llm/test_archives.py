@@ -53,6 +53,21 @@ def test_salvage_after_damage():
             assert sum(r[1] for r in rows) == len(data) and [r[0] for r in rows] == sorted(r[0] for r in rows)
 
 
+def test_older_version_and_members_with_several_records():
+    raw = [make(i, False) for i in range(5)]
+    old = [x.replace(b"WARC/1.1", b"WARC/1.0", 1) for x in raw]
+    names = [f"<urn:page:{i}>" for i in range(5)]
+    for data in (b"".join(old), b"".join(gzip.compress(x) for x in old), gzip.compress(b"".join(old)), gzip.compress(b"".join(raw))):
+        rows = list(read_records(data))
+        assert [r[2] for r in rows] == names and not any(r[9] for r in rows)
+        assert sum(r[1] for r in rows) == len(data)
+    # Foreign bytes and a record damaged on purpose inside a member, with whole members around it.
+    data = gzip.compress(raw[0]) + gzip.compress(b"junk" + old[1] + raw[2][:-50] + raw[3]) + gzip.compress(old[4])
+    rows = list(read_records(data))
+    assert [r[2] for r in rows if not r[9]] == [names[i] for i in (0, 1, 3, 4)] and len([r for r in rows if r[9]]) == 2
+    assert sum(r[1] for r in rows) == len(data) and [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
 def test_empty_archives(spark, tmp_path):
     assert list(read_records(b"")) == [] and list(read_records(EMPTY)) == []
     write_archives(page_records(spark.createDataFrame([], "page_id long, url string, html string")), str(tmp_path / "w"))
