@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.tables import LAST_ID, read_table
+from cohortspark.llm.near_copies import near_copies
+from cohortspark.llm.tables import LAST_ID, read_table, stored
 
 SEQUENCE_LENGTH = 8192
 #: Documents packed by one task at a time.
@@ -21,6 +22,11 @@ GROUP_ROWS = 10_000
 _PLACED = "doc_id long, start long, length long, sequence long, at long"
 
 
+def _plain(text: Column) -> Column:
+    """A text without regard to case and blanks."""
+    return F.regexp_replace(F.lower(F.trim(text)), r"\s+", " ")
+
+
 def pack(docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH, length: Column | None = None, cluster: Column | None = None) -> DataFrame:
     """Place every document: doc_id, start, length, sequence, at.
 
@@ -33,13 +39,27 @@ def pack(docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH, length: Column
     """
     text = F.coalesce("text", F.lit(""))
     length = F.octet_length(text) if length is None else length
-    cluster = F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"\s+", " ")) if cluster is None else F.xxhash64(cluster)
+    cluster = F.xxhash64(_plain(text)) if cluster is None else F.xxhash64(cluster)
     rows = docs.select("doc_id", "source", length.cast("long").alias("length"), cluster.alias("cluster"))
     groups = -(-docs.count() // GROUP_ROWS) or 1
     group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID)), "cluster"), F.lit(groups))
     return rows.withColumn("group", group).groupBy("group").applyInArrow(lambda table: pack_group(table, sequence_length), _PLACED)
 
 
+def pack_near_copies_apart(docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Place every document as ``pack`` does; two of a class of near copies never share a sequence either.
+
+    Classes are found without regard to case and blanks, so they also hold all texts that ``pack`` takes for copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    plain = _plain(text)
+    # Named by their texts, documents without an id have a class too, and equal texts come out once.
+    classes = near_copies(docs.select(F.xxhash64(plain).alias("doc_id"), plain.alias("text")))
+    classes = stored(classes.select(F.col("doc_id").alias("key"), "class_id").dropDuplicates(["key"]))
+    rows = docs.select("doc_id", "source", F.octet_length(text).alias("length"), F.xxhash64(plain).alias("key"))
+    return pack(stored(rows.join(classes, "key")), sequence_length, F.col("length"), F.col("class_id"))
+
+
 def pack_group(table: pa.Table, room: int) -> pa.Table:
     """Pack one group. Sequences are numbered from the group's number times 2**32 on."""
     number = table["group"][0].as_py() << 32
@@ -86,4 +106,4 @@ def pack_group(table: pa.Table, room: int) -> pa.Table:
 
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Where each document, or each piece of a long one, lies in the training sequences."""
-    return pack(read_table(spark, location, "documents"))
+    return pack_near_copies_apart(read_table(spark, location, "documents"))

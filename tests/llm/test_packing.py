@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from cohortspark.llm.packing import pack
+from cohortspark.llm.packing import pack, pack_near_copies_apart
 
 SCHEMA = "doc_id long, text string, source string, sequence string"
 
@@ -39,6 +39,19 @@ def test_copies_never_share_a_sequence(spark):
     assert len(held) == len(set(held)) == 40
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    words = [f"word{i}" for i in range(100)]
+    near = [" ".join([*words[:i], f"other{i}", *words[i + 1 :]]) for i in range(0, 100, 5)]
+    rows = [(None if i == 3 else i, x.upper() if i % 2 else x, "a", "") for i, x in enumerate(near)]
+    rows += [(i, "Same  text" if i % 2 else "same text ", "a", "") for i in range(100, 120)]
+    rows += [(i, f"filler {i}", "b", "") for i in range(200, 240)] + [(300, None, None, "")]
+    got = pack_near_copies_apart(spark.createDataFrame(rows, SCHEMA), 5000).collect()
+    assert len(got) == len(rows)
+    for low, high in ((0, 100), (100, 200)):
+        held = [r.sequence for r in got if low <= (3 if r.doc_id is None else r.doc_id) < high]
+        assert len(held) == len(set(held)) == 20
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, ""), (1, "", None, ""), (1, "", None, ""), (2, "ü" * 50, "a", "")]
     got = packed(spark, rows, 100)
