@@ -172,7 +172,7 @@ def _parse(data: bytes, at: int) -> tuple[tuple | None, int, str | None]:
         return None, at, "record: no header"
     lines = data[at + len(VERSION) : head].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-    if not re.fullmatch("[0-9]+", fields.get("content-length", "")):
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None, at, "record: no length"
     start = head + 4
     end = start + int(fields["content-length"])
@@ -181,12 +181,16 @@ def _parse(data: bytes, at: int) -> tuple[tuple | None, int, str | None]:
         return None, at, "record: wrong length"
     if fields.get("warc-block-digest") not in (None, "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()):
         return None, at, "record: wrong block digest"
-    http, _, payload = block.partition(b"\r\n\r\n")
-    named = re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
-    size = int(named[1]) if named else len(payload)
     kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    http, payload = b"", block
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    if digest and not re.fullmatch("[A-Z2-7]{32}", digest):
+        return None, at, "record: damaged payload digest"
     if kind != "revisit" and digest and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
         return None, at, "record: wrong payload digest"
+    named = re.search(rb"(?i)\r\ncontent-length: *([0-9]{1,18})\r", http + b"\r")
+    size = int(named[1]) if named else len(payload)
     plain = base64.b32decode(digest).hex() if digest else hashlib.sha1(payload).hexdigest()
     return (fields.get("warc-record-id"), kind, fields.get("warc-refers-to"), fields.get("warc-target-uri"), plain, size,
             None if kind == "revisit" else payload), end + 4, None

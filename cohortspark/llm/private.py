@@ -20,9 +20,11 @@ from cohortspark.llm.tagger import PAD, WIDTH, Tagger, char_ids, tag_texts
 from cohortspark.llm.textscan import Texts, blocks
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([ -]?[0-9])+")
+# No pattern is tried again inside a run that it failed on, so that very long runs take time in proportion.
+EMAIL_HERE = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + EMAIL_HERE.pattern)
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: An email address that may hold letters of any script.
 WIDE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(\.[\w-]+)+")
@@ -45,6 +47,19 @@ def digits(text: str) -> list[int]:
     return [int(c) for c in text if c in string.digits]
 
 
+def is_address(text: str) -> bool:
+    """Whether all parts between the dots are at most 255."""
+    return all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in text.split(".")))
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of email addresses. One may also begin where the one before it ended."""
+    at = 0
+    while match := EMAIL_HERE.match(text, at) or EMAIL.search(text, at):
+        yield match.span()
+        at = match.end()
+
+
 def luhn(text: str) -> bool:
     numbers = digits(text)[::-1]
     return (sum(numbers[::2]) + sum(n * 2 - 9 * (n > 4) for n in numbers[1::2])) % 10 == 0
@@ -52,8 +67,8 @@ def luhn(text: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the fixed patterns, by kind and place."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    found = [("email", *span) for span in emails(text)] if "@" in text else []
+    found += [("ip", *m.span()) for m in IP.finditer(text) if is_address(m[0])]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(digits(m[0])) <= 19 and luhn(m[0])]
     return found + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
 
@@ -187,7 +202,7 @@ def _replaced(text: str, spans: list[tuple[str, int, int]]) -> str:
 def _has_form(kind: str, text: str) -> bool:
     """Whether a whole text can be a number of this kind."""
     if kind == "ip":
-        return bool(IP.fullmatch(text)) and all(int(x) <= 255 for x in text.split("."))
+        return bool(IP.fullmatch(text)) and is_address(text)
     if kind == "card":
         return bool(CARD.fullmatch(text)) and 13 <= len(digits(text)) <= 19 and luhn(text)
     return bool(PHONE.fullmatch(text)) and 9 <= len(digits(text)) <= 15
@@ -203,7 +218,7 @@ def personal(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int
         kind = KINDS[tag - 1]
         if kind == "secret" or any(s <= start and end <= e for _, s, e in base):
             continue
-        parts = (WIDE_EMAIL if kind == "email" else DIGITS).finditer(text, max(0, start - MARGIN))
+        parts = (WIDE_EMAIL if kind == "email" else DIGITS).finditer(text, max(0, start - MARGIN), end + 5 * MARGIN)
         near = [m.span() for m in takewhile(lambda m, end=end: m.start() < end + MARGIN, parts)]
         if kind != "email":  # no number of these kinds has more than 19 digits, so no more parts either
             near = [(a, b) for i, (a, _) in enumerate(near) for _, b in near[i : i + 19] if _has_form(kind, text[a:b])]

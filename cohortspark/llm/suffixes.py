@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import sketch
 from cohortspark.llm.tables import digest, keyed_texts, mark_copies, read_table
-from cohortspark.llm.textscan import BYTE_VALUES, Texts, between, blocks, least_grams, rolling, room, sums
+from cohortspark.llm.textscan import BYTE_VALUES, Texts, between, blocks, least_grams, rolling, room, sums, whole_keys
 
 LENGTH = 50
 #: Bytes of the grams that stand for a string in the sketch.
@@ -95,7 +95,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         yield from _first_only(held)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_keys(batches):
+        for table in whole_keys(batches, "key", SORTED_BYTES):
             settled = pc.is_null(table["piece"])
             yield from table.filter(settled).select(["rank", "text_key", "at", "windows"]).to_batches()
             yield from later_copies(table.filter(pc.invert(settled)), length).to_batches()
@@ -144,26 +144,10 @@ def _first_only(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
                         ["key", "rank", "text_key", "at", "windows", "piece"]).to_batches()
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Group sorted rows into tables of about SORTED_BYTES that never part the rows of a key."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size > SORTED_BYTES:
-            table = pa.Table.from_batches(held)
-            keys = table["key"].to_numpy()
-            stop = int(np.searchsorted(keys, keys[-1]))
-            if stop:
-                yield table.slice(0, stop)
-                held = table.slice(stop).to_batches()
-                size = sum(x.nbytes for x in held)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def later_copies(table: pa.Table, length: int) -> pa.Table:
     """Runs of strings in the given stretches that an earlier document has too: rank, text_key, at, windows."""
+    if not table.num_rows:
+        return table.select(["rank", "text_key", "at", "windows"])
     keys = table["key"].to_numpy()
     again = np.append(keys[1:] == keys[:-1], False)
     table = table.filter(pa.array(again | np.append(False, again[:-1])))

@@ -9,6 +9,8 @@ OTHER, PAD = 128, 129
 SYMBOLS = 130
 WIDTH = 96
 STRIDE = 48
+#: Longer stretches are decoded in parts of this size, each with a margin on both sides that fixes its first and last tags.
+PART, PART_MARGIN = 4096, 256
 
 
 def char_ids(text: str) -> np.ndarray:
@@ -163,7 +165,17 @@ def tag_texts(tagger: Tagger, texts: list[np.ndarray], marked: list[np.ndarray],
 
 
 def decode(stretches: list[np.ndarray], step: np.ndarray) -> list[np.ndarray]:
-    """The best tags of each stretch under the transitions, many stretches at a time."""
+    """The best tags of each stretch under the transitions."""
+    parts = [(i, at) for i, stretch in enumerate(stretches) for at in range(0, len(stretch), PART)]
+    tags = _decode_parts([stretches[i][max(0, at - PART_MARGIN) : at + PART + PART_MARGIN] for i, at in parts], step)
+    out: list[list[np.ndarray]] = [[np.zeros(0, int)] for _ in stretches]
+    for (i, at), some in zip(parts, tags, strict=True):
+        out[i].append(some[min(at, PART_MARGIN) :][:PART])
+    return [np.concatenate(x) for x in out]
+
+
+def _decode_parts(stretches: list[np.ndarray], step: np.ndarray) -> list[np.ndarray]:
+    """Decode many short stretches at a time, those of like length together."""
     out: list[np.ndarray] = [np.zeros(0, int)] * len(stretches)
     order = sorted(range(len(stretches)), key=lambda i: len(stretches[i]))
     for group in (order[i : i + 256] for i in range(0, len(order), 256)):

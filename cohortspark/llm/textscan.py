@@ -168,3 +168,21 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, side="right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
+    """Group rows that come sorted by ``key`` into tables of about ``limit`` bytes that never part the rows of a key."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > limit:
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy()
+            stop = int(np.searchsorted(keys, keys[-1]))
+            if stop:
+                yield table.slice(0, stop)
+                held = table.slice(stop).to_batches()
+                size = sum(x.nbytes for x in held)
+    if held:
+        yield pa.Table.from_batches(held)

@@ -1,5 +1,6 @@
 """Archives: exact round trip of odd pages, and salvage of records from files damaged on purpose."""
 
+import base64
 import gzip
 import hashlib
 import random
@@ -68,6 +69,23 @@ def test_older_version_and_members_with_several_records():
     assert sum(r[1] for r in rows) == len(data) and [r[0] for r in rows] == sorted(r[0] for r in rows)
 
 
+def test_damaged_fields_and_other_kinds():
+    # Records damaged on purpose in one field each, between two whole ones.
+    whole, payload = make(1, False), b"plain text\r\n\r\nwith a blank line"
+    revisit = record(2, "u", b"x", hashlib.sha1(b"x").hexdigest(), 1)
+    lines = revisit.split(b"\r\n")
+    named = lambda key, value: b"\r\n".join(key + b": " + value if x.lower().startswith(key.lower() + b":") else x for x in lines)
+    for bad in (named(b"WARC-Payload-Digest", b"sha1:not base32!"), named(b"WARC-Payload-Digest", b"sha1:AAA"), named(b"Content-Length", b"9" * 5000),
+                named(b"Content-Length", b"-1"), named(b"Content-Length", b"")):
+        rows = list(read_records(whole + bad + whole))
+        assert [r[2] for r in rows if not r[9]] == ["<urn:page:1>"] * 2 and len([r for r in rows if r[9]]) == 1
+    digest = base64.b32encode(hashlib.sha1(payload).digest())
+    resource = b"\r\n".join([b"WARC/1.0", b"WARC-Type: resource", b"WARC-Record-ID: <urn:r>", b"WARC-Payload-Digest: sha1:" + digest,
+                             b"Content-Type: text/plain", b"Content-Length: %d" % len(payload), b"", payload, b"", b""])
+    (row,) = read_records(resource)
+    assert (row[2], row[3], row[7], row[8], row[9]) == ("<urn:r>", "resource", len(payload), payload, None)
+
+
 def test_empty_archives(spark, tmp_path):
     assert list(read_records(b"")) == [] and list(read_records(EMPTY)) == []
     write_archives(page_records(spark.createDataFrame([], "page_id long, url string, html string")), str(tmp_path / "w"))

@@ -60,6 +60,23 @@ def test_repeated_rows_and_missing_ids(spark):
     assert rows == [(1, 1, 1, True, 1), (1, 1, 3, True, 2)]
 
 
+def test_a_common_template_makes_no_group(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(120)]
+    docs = [(i, " ".join(template + [f"w{rng.randrange(10**6)}" for _ in range(60)])) for i in range(1500)]
+    docs.append((2000, docs[7][1] + " more"))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    seen = []
+    real = near.components
+    near.components = lambda edges: seen.append(edges.count()) or real(edges)
+    try:
+        rows = near.near_copies(df).collect()
+    finally:
+        near.components = real
+    assert seen[0] < 50  # of more than a million pairs
+    assert {r.doc_id for r in rows if r.n_links} == {7, 2000}
+
+
 def test_bands_reach_recall():
     for similarity in (0.5, 0.8, 0.95):
         bands, rows = near.choose_bands(similarity)

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from cohortspark.llm.packing import pack, pack_near_copies_apart
+from cohortspark.llm.packing import pack, pack_near_copies_apart, packed_texts
 
 SCHEMA = "doc_id long, text string, source string, sequence string"
 
@@ -52,6 +52,43 @@ def test_near_copies_never_share_a_sequence(spark):
         assert len(held) == len(set(held)) == 20
 
 
+def test_pieces_hold_the_texts(spark):
+    rows = [(1, "ü" * 130, "a", ""), (1, "ü" * 130, "a", ""), (2, "short", None, ""), (None, "no id", "b", ""), (None, None, "b", ""), (3, "x" * 200, "b", "")]
+    got = sorted(packed_texts(spark.createDataFrame(rows, SCHEMA), 100).collect(), key=lambda r: (r.sequence, r.at))
+    assert all(len(r.piece) == r.length for r in got)
+    texts = defaultdict(list)
+    for r in sorted(got, key=lambda r: r.start):
+        texts[r.doc_id, r.text_key].append(bytes(r.piece))
+    joined = sorted(b"".join(x) for (doc, _), x in texts.items() if doc != 1)
+    assert joined == sorted((t or "").encode() for i, t, *_ in rows if i != 1)
+    assert sum(r.length for r in got if r.doc_id == 1) == 2 * 260
+
+
+def test_sequences_match_a_plain_search(spark):
+    """Best fit, computed by looking at every open sequence for every document."""
+    rng = random.Random(4)
+    rows = [(i, "y" * rng.randrange(1, 95) + f"{i % 30}", rng.choice("abc"), "") for i in range(120)]
+    placed = packed(spark, rows, 100)
+    total = sum(len(t) + 1 for _, t, *_ in rows) / 100
+    slots = {s: max(1, round(2 * sum(r[2] == s for r in rows) / total)) for s in "abc"}
+    clusters = {i: t for i, t, *_ in rows}
+    order = sorted(rows, key=lambda r: (-len(r[1]), r[0]))
+    open_, want = [], {}
+    for i, text, source, _ in order:
+        need = len(text) + 1
+        fits = [s for s in open_ if s["left"] >= min(need, 100) and s["texts"].isdisjoint([clusters[i]]) and s["sources"].count(source) < slots[source]]
+        least = min((s["left"] for s in fits), default=100)
+        want[i] = least
+        at = next((s for s in fits if s["left"] == least), None)
+        if at is None:
+            at = {"left": 100, "texts": set(), "sources": []}
+            open_.append(at)
+        at["left"] -= min(need, 100)
+        at["texts"].add(clusters[i])
+        at["sources"].append(source)
+    assert {r.doc_id: 100 - r.at for r in placed} == want
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, ""), (1, "", None, ""), (1, "", None, ""), (2, "ü" * 50, "a", "")]
     got = packed(spark, rows, 100)

@@ -17,11 +17,14 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert docs.where(F.col("text").rlike("@mail[0-9]")).count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.where(F.octet_length("piece") != F.col("length")).count() == 0
 
 
 def test_odd_rows(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
-    twice = docs.unionAll(docs.limit(40)).withColumn("spans", F.lit(1))
+    twice = docs.unionAll(docs.limit(40))
+    for name in ("spans", "_id", "_key", "_lines", "verdict_id", "Verdict_Key", "boilerplate", "class_id", "piece"):
+        twice = twice.withColumn(name, F.lit(1))
     out = twice
     for _, stage in corpus_pipeline.STAGES:
         out = stage(spark, out, odd)

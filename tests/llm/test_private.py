@@ -1,7 +1,12 @@
 """Personal data: the tagger's accuracy on held-out lines, and patterns and redaction on made-up texts."""
 
+import re
+import time
+
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cohortspark.llm.private import KINDS, find_private, labelled_lines, pattern_spans, personal, redact_private, secrets, train_tagger
 from cohortspark.llm.tagger import Tagger, char_ids, tag_texts
@@ -66,6 +71,32 @@ def test_patterns():
     assert pattern_spans("é @ x@y 300.1.1.1.1") == []
 
 
+def plain_patterns(text):
+    """The same patterns, tried at every place."""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) <= 255]
+    for kind, pattern, low, high in (("card", r"[0-9]([\x20-]?[0-9])+", 13, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+        for m in re.finditer(pattern, text):
+            numbers = [int(c) for c in m[0] if c in "0123456789"][::-1]
+            sums = sum(n if i % 2 == 0 else sum(divmod(2 * n, 10)) for i, n in enumerate(numbers))
+            if low <= len(numbers) <= high and (kind == "phone" or sums % 10 == 0):
+                found.append((kind, *m.span()))
+    return found
+
+
+@given(st.lists(st.sampled_from(["a", "b.c", "@", ".", "1", "0", "255", "256", "4111111111111111", "+49", "(", ") ", "-", " ", "_", "%", "é", "00012."]), max_size=25).map("".join))
+def test_patterns_match_plain_ones(text):
+    assert pattern_spans(text) == plain_patterns(text)
+
+
+def test_very_long_runs_take_seconds(spark, tagger):
+    runs = ["7" * 1_000_000, "a" * 1_000_000 + "@", "9" * 5000 + ".1.2.3", "1." * 200_000, "a@" * 200_000]
+    df = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string").repartition(5)
+    started = time.monotonic()
+    assert sum(len(r.base_spans) for r in find_private(df, tagger).collect()) == 50_000
+    assert time.monotonic() - started < 90
+
+
 def test_tagged_where_patterns_fail(tagger):
     # Made-up personal data beside other digits, or with letters that the patterns don't know.
     texts = {

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortspark.llm import sketch
-from cohortspark.llm.suffixes import earlier_match, remove_repeated_strings
+from cohortspark.llm.suffixes import earlier_match, later_copies, remove_repeated_strings
 
 
 def plain(docs, length):
@@ -57,5 +58,16 @@ def test_earlier_match_finds_smaller_on_either_side():
         assert earlier_match(rank, shares).tolist() == want
 
 
+def test_a_task_without_open_stretches():
+    columns = {"key": pa.int64(), "rank": pa.int64(), "text_key": pa.int64(), "at": pa.int64(), "windows": pa.int32(), "piece": pa.binary()}
+    assert later_copies(pa.schema(columns).empty_table(), 50).num_rows == 0
+
+
+def test_copies_only(spark):
+    text = "only copies of one text, many times over, " * 5
+    df = spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string").repartition(5)
+    assert sum(r.n_removed for r in remove_repeated_strings(df).collect()) == 49 * len(text)
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
