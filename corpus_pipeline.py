@@ -11,22 +11,35 @@ Every stage but the last returns the columns of its input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.benchmarks import find_items
 from cohortspark.llm.lines import line_rules, without_lines
 from cohortspark.llm.near_copies import near_copies
-from cohortspark.llm.packing import pack
+from cohortspark.llm.packing import packed_texts
 from cohortspark.llm.private import redact_private
 from cohortspark.llm.tables import read_table, stored
 
 
-def _verdicts(docs: DataFrame, verdicts: DataFrame, *more: str) -> DataFrame:
-    """The documents for which there is a verdict by doc_id and text; rows that repeat both count as one."""
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't use."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _verdicts(docs: DataFrame, verdicts: DataFrame, more: Column | None = None, more_name: str = "") -> DataFrame:
+    """The documents for which there is a verdict by doc_id and text, with one more column of the verdict if asked for.
+
+    Rows that repeat both id and text have one verdict. A missing text counts as empty.
+    """
     own = F.xxhash64(F.coalesce("text", F.lit("")))
-    verdicts = verdicts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), *more).dropDuplicates(["_id", "_key"])
-    return docs.join(stored(verdicts), F.col("doc_id").eqNullSafe(F.col("_id")) & (own == F.col("_key")))
+    name, key = _free_name(docs, "verdict_id"), _free_name(docs, "verdict_key")
+    verdicts = verdicts.select(F.col("doc_id").alias(name), F.col("text_key").alias(key), *([] if more is None else [more.alias(more_name)]))
+    joined = docs.join(stored(verdicts.dropDuplicates([name, key])), F.col("doc_id").eqNullSafe(F.col(name)) & (own == F.col(key)))
+    return joined.drop(name, key)
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -35,34 +48,42 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that pass the quality rules, without boilerplate lines."""
-    kept = _verdicts(docs, line_rules(docs).where("kept"), F.col("boilerplate").alias("_lines"))
-    text = without_lines(docs["text"], F.col("_lines"))
-    return _with_length(kept.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns)))
+    """Documents that pass the quality rules, without boilerplate lines.
+
+    A missing text counts as empty and fails. Repeated rows all pass or all fail. A missing source is a host of its own.
+    """
+    lines = _free_name(docs, "boilerplate")
+    kept = _verdicts(docs, line_rules(docs).where("kept"), F.col("boilerplate"), lines)
+    return _with_length(kept.withColumn("text", without_lines(F.col("text"), F.col(lines))).select(*docs.columns))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The first document of every class of near copies; of rows that repeat it, one."""
+    """The document with the smallest id of every class of near copies; of rows that repeat it, one.
+
+    A missing id counts as the largest. A document without words is a class of its own.
+    """
     first = stored(near_copies(docs).where("first").select("doc_id", "text_key", "same_rows"))
-    once = _verdicts(docs, first.where("same_rows = 1")).select(*(docs[c] for c in docs.columns))
-    more = _verdicts(docs, first.where("same_rows > 1")).select(*(docs[c] for c in docs.columns))
-    return once.unionAll(more.dropDuplicates(["doc_id", "text"]))
+    more = _verdicts(docs, first.where("same_rows > 1"))
+    return _verdicts(docs, first.where("same_rows = 1")).unionAll(more.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that are not contaminated with benchmark items."""
+    """Documents that are not contaminated with benchmark items. One without a text is clean; repeated rows share a verdict."""
     clean = find_items(docs, read_table(spark, location, "benchmark")).where("not contaminated")
-    return _verdicts(docs, clean).select(*(docs[c] for c in docs.columns))
+    return _verdicts(docs, clean)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """All documents, with personal data and secrets replaced by their kind."""
+    """All documents, with personal data and secrets replaced by their kind. A missing text stays missing."""
     return _with_length(redact_private(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The place of every document, or piece of a long one, in the training sequences."""
-    return pack(docs)
+    """The place of every document, or piece of a long one, in the training sequences, with the piece's text.
+
+    A missing text is an empty piece. Equal texts never share a sequence, and equal lengths are placed by doc_id.
+    """
+    return packed_texts(docs)
 
 
 STAGES = [
