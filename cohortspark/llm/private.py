@@ -8,7 +8,7 @@ import string
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import islice, takewhile
+from itertools import accumulate, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -208,26 +208,39 @@ def _has_form(kind: str, text: str) -> bool:
     return bool(PHONE.fullmatch(text)) and 9 <= len(digits(text)) <= 15
 
 
+def _taken(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """A byte for each character, 1 where a span covers it."""
+    marks = bytearray(len(text))
+    for _, start, end in spans:
+        marks[start:end] = b"\1" * (end - start)
+    return marks
+
+
 def personal(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
     """The tagger's emails, addresses, cards and phones where no pattern matched, at the borders that give them their form.
 
     A pattern takes all digits that it can reach and fails if they are too many; the tagger tells which belong together.
     """
     found: list[tuple[str, int, int]] = []
+    taken = _taken(text, base)
+    starts = sorted((s, e) for _, s, e in base)
+    reach = list(accumulate((e for _, e in starts), max))
     for tag, start, end in tagged:
         kind = KINDS[tag - 1]
-        if kind == "secret" or any(s <= start and end <= e for _, s, e in base):
+        before = bisect_right(starts, start, key=lambda span: span[0])
+        if kind == "secret" or before and reach[before - 1] >= end:
             continue
         parts = (WIDE_EMAIL if kind == "email" else DIGITS).finditer(text, max(0, start - MARGIN), end + 5 * MARGIN)
         near = [m.span() for m in takewhile(lambda m, end=end: m.start() < end + MARGIN, parts)]
         if kind != "email":  # no number of these kinds has more than 19 digits, so no more parts either
-            near = [(a, b) for i, (a, _) in enumerate(near) for _, b in near[i : i + 19] if _has_form(kind, text[a:b])]
+            near = [(a, b) for i, (a, _) in enumerate(near) for _, b in near[i : i + 19] if b - a <= MARGIN and _has_form(kind, text[a:b])]
         spans = [(a, b) for a, b in near if 2 * (min(b, end) - max(a, start)) >= b - a]
         # Those that begin or end with the tagged part come first, and of them the one that is most like it.
         off = lambda s, start=start, end=end: sorted((abs(s[0] - start), abs(s[1] - end)))
         for a, b in sorted(spans, key=off):
-            if not any(a < e and s < b for _, s, e in base + found):
+            if taken.find(1, a, b) < 0:
                 found.append((kind, a, b))
+                taken[a:b] = b"\1" * (b - a)
     return found
 
 
@@ -238,12 +251,13 @@ def secrets(text: str, base: list[tuple[str, int, int]], tagged: list[tuple[int,
     """
     parts = [(start, end) for tag, start, end in tagged if KINDS[tag - 1] == "secret"]
     runs = [m.span() for m in RUN.finditer(text)] if parts else []
+    taken = _taken(text, base) if runs else bytearray()
     covered: Counter[tuple[int, int]] = Counter()
     for start, end in parts:
         for a, b in takewhile(lambda run, end=end: run[0] < end, islice(runs, bisect_right(runs, start, key=lambda run: run[1]), None)):
             covered[a, b] += min(b, end) - max(a, start)
     return [("secret", a, b) for (a, b), n in covered.items()
-            if n >= min((b - a) / 2, LONGEST_TRAINED) and digits(text[a:b]) and not any(a < e and s < b for _, s, e in base)]
+            if n >= min((b - a) / 2, LONGEST_TRAINED) and digits(text[a:b]) and taken.find(1, a, b) < 0]
 
 
 def private_data(spark: SparkSession, location: str) -> DataFrame:

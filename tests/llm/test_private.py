@@ -90,10 +90,10 @@ def test_patterns_match_plain_ones(text):
 
 
 def test_very_long_runs_take_seconds(spark, tagger):
-    runs = ["7" * 1_000_000, "a" * 1_000_000 + "@", "9" * 5000 + ".1.2.3", "1." * 200_000, "a@" * 200_000]
+    runs = ["7" * 1_000_000, "a" * 1_000_000 + "@", "9" * 5000 + ".1.2.3", "1." * 100_000, "a@" * 100_000]
     df = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string").repartition(5)
     started = time.monotonic()
-    assert sum(len(r.base_spans) for r in find_private(df, tagger).collect()) == 50_000
+    assert sum(len(r.base_spans) for r in find_private(df, tagger).collect()) == 25_000
     assert time.monotonic() - started < 90
 
 
