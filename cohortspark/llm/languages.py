@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cohortspark.llm.tables import read_table, stored
 from cohortspark.llm.textscan import BYTE_VALUES, Texts, Words, between, blocks, byte_class, sums
@@ -24,6 +23,8 @@ VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
 #: Labelled texts of each language that the probabilities are fitted on, and rounds of fitting.
 FIT_ROWS, FIT_ROUNDS = 2000, 4
+#: Texts are dealt into so many parts by hash, of which the fit takes as many as it needs.
+FIT_PARTS = 1 << 30
 #: Longer words are left out of the fit; longer runs of letters are scored in parts of the second size.
 FIT_BYTES, RUN_BYTES = 32, 256
 #: Weight of what is usual in all languages in one language's probabilities, in pieces seen.
@@ -133,21 +134,24 @@ def _longest_first(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def fit(rows: DataFrame, pieces: list[bytes], fit_rows: int = FIT_ROWS, rounds: int = FIT_ROUNDS) -> Model:
-    """Fit a model to ``text`` and ``lang``. Of each language at most ``fit_rows`` texts are used, chosen by hash.
+    """Fit a model to ``text`` and ``lang``, with about ``fit_rows`` texts of each language, chosen by hash.
 
-    Rows without a text or language are left out. What comes to the driver has one number for each piece and language.
+    Rows without a text or language are left out, and equal texts count once. What comes to the driver has one number for
+    each piece and language.
     """
-    chosen = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    rows = rows.where("text is not null and lang is not null").select("text", "lang").withColumn("nth", chosen).where(F.col("nth") <= fit_rows)
-    rows = stored(rows.select("lang", F.lower("text").alias("text")))
+    rows = rows.where("text is not null and lang is not null").select("text", "lang")
     shares = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(shares)
+    spark = rows.sparkSession
+    parts = spark.createDataFrame([(x, int(FIT_PARTS * min(1, fit_rows / shares[x]))) for x in languages], "lang string, part int")
+    rows = rows.join(F.broadcast(parts), "lang").where(F.pmod(F.xxhash64("text"), F.lit(FIT_PARTS)) < F.col("part"))
+    rows = stored(rows.select("lang", F.lower("text").alias("text")).distinct())
     words = rows.select("lang", F.explode(F.split("text", BETWEEN_WORDS)).alias("word")).where(F.octet_length("word").between(1, FIT_BYTES - 1))
     words = stored(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
     counts, chances = np.zeros((len(pieces), len(languages))), np.full((len(pieces), len(languages)), 1 / len(pieces))
-    spread = rows.sparkSession.sparkContext.broadcast(pieces)
+    spread = spark.sparkContext.broadcast(pieces)
     for _ in range(rounds if languages else 0):
-        known = rows.sparkSession.sparkContext.broadcast(chances)
+        known = spark.sparkContext.broadcast(chances)
 
         def expect(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             lattice, table = Lattice(spread.value), np.vstack([known.value, np.zeros(len(languages))])
