@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WILDCARDS = "%_"
 
 
-def literal_prefix(pattern: str) -> str:
-    """The text before the first wildcard (the whole pattern when there is none)."""
-    cut = [i for i in (pattern.find("%"), pattern.find("_")) if i >= 0]
-    return pattern[: min(cut)] if cut else pattern
+def literal_prefix(pattern: str) -> Column:
+    """The text of a column before the first wildcard (the whole pattern when there is none)."""
+    return F.regexp_extract(pattern, f"^[^{WILDCARDS}]*", 0)
 
 
 def match_patterns(values: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -23,5 +22,5 @@ def match_patterns(values: DataFrame, patterns: DataFrame) -> DataFrame:
     starts = values.select("value", F.explode(F.sequence(F.lit(0), F.length("value"))).alias("n")).select(
         "value", F.expr("substring(value, 1, n)").alias("prefix"))
     # A control character as escape sign leaves backslashes in codes alone.
-    keyed = patterns.withColumn("prefix", F.regexp_extract("pattern", f"^[^{WILDCARDS}]*", 0))
+    keyed = patterns.withColumn("prefix", literal_prefix("pattern"))
     return starts.join(keyed, "prefix").filter(F.like("value", F.col("pattern"), F.lit("\x01"))).drop("prefix")

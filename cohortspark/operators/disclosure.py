@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.hashing import keyed_normal, keyed_order, keyed_uniform_int
+from cohortspark.functions.hashing import hidden, keyed_normal, keyed_order, keyed_uniform_int
 from cohortspark.settings import MASKED, NOT_COLLECTED, validate_siteid
 
 LAB_STRATA = ("all", "ever_severe", "never_severe")
@@ -50,7 +50,7 @@ def blur_uniform(df: DataFrame, table: str, key: list[str], counts: list[str], b
     """
     if b == 0:
         return df
-    secret = _require_secret(secret)
+    secret = hidden(df.sparkSession, _require_secret(secret))
     k = _key_string(key)
     return df.withColumns({
         c: F.when(F.col(c) == NOT_COLLECTED, F.col(c)).otherwise(
@@ -64,7 +64,7 @@ def blur_gaussian(df: DataFrame, table: str, key: list[str], counts: list[str],
     """Round each count to the nearest 5, then add rounded normal noise clipped to -b..b. Off when b is 0."""
     if b == 0:
         return df
-    secret = _require_secret(secret)
+    secret = hidden(df.sparkSession, _require_secret(secret))
     k = _key_string(key)
     out = {}
     for c in counts:
@@ -158,7 +158,7 @@ def study_ids(summary: DataFrame, secret: str | None = None, enabled: bool = Fal
     patients = summary.select("patient_num").distinct()
     if not enabled:
         return patients.select("patient_num", F.col("patient_num").alias("study_num"))
-    secret = _require_secret(secret)
+    secret = hidden(summary.sparkSession, _require_secret(secret))
     digest = keyed_order(secret, F.col("patient_num"))
     width = 1
     while 16**width < buckets:

@@ -1,8 +1,7 @@
 """Event extraction: COVID tests, hospital and ICU stays, deaths and first test days.
 
 Every operator here reads the large fact or visit table once, filters it as early
-as possible (code lists become ``IN`` filters pushed into the Parquet scan) and
-reduces it to distinct day-level events. Stays are closed day intervals
+as possible (by a join with the mapped codes, whatever their number) and reduces it to distinct day-level events. Stays are closed day intervals
 ``[start, end]``; a stay with no end is open and ends on 2199-01-01.
 """
 
@@ -18,11 +17,10 @@ from cohortspark.settings import NEVER, Settings
 from cohortspark.sources.maps import TEST_LABELS, U071_LABEL, Maps
 
 
-def _code_filter(facts: DataFrame, codes: list[str] | None) -> DataFrame:
-    """Keep facts whose code is in a small code list (pushed down to the scan)."""
-    if codes is None:
-        return facts
-    return facts.filter(F.col("concept_cd").isin(codes))
+def coded_evidence(facts: DataFrame, maps: Maps) -> DataFrame:
+    """Facts with a code of the code map: tests, stays, sex and race. One scan serves all steps that look for these."""
+    codes = maps.code.select(F.col("local_code").alias("concept_cd")).distinct()
+    return facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date").join(codes, "concept_cd", "left_semi")
 
 
 def test_events(facts: DataFrame, maps: Maps) -> DataFrame:
@@ -38,7 +36,7 @@ def test_evidence(facts: DataFrame, maps: Maps, *more: str) -> DataFrame:
     """The test events of all facts, repeated ones included, with further columns of the fact."""
     tests_map = maps.labelled(*TEST_LABELS).select(F.col("local_code").alias("concept_cd"),
                                                    F.col("code").alias("test_result"))
-    hits = _code_filter(facts.select("patient_num", "concept_cd", "start_date", *more), maps.local_codes(*TEST_LABELS))
+    hits = facts.select("patient_num", "concept_cd", "start_date", *more)
     return hits.join(tests_map, "concept_cd").select("patient_num", "test_result", day("start_date").alias("test_date"), *more)
 
 
@@ -50,11 +48,11 @@ def test_events_by_value(facts: DataFrame, maps: Maps) -> DataFrame:
     """
     by_value = maps.labelled("covidpos", "covidneg").select(
         F.col("local_code").alias("match_key"), F.col("code").alias("test_result"))
-    # Only a code that begins a mapped one can match, so the scan skips all other facts with their notes.
-    mapped = maps.local_codes("covidpos", "covidneg")
-    begins = None if mapped is None else sorted({code[:n] for code in mapped for n in range(len(code) + 1)})
+    # Only a code that begins a mapped one can match.
+    begins = by_value.select(F.explode(F.sequence(F.lit(0), F.length("match_key"))).alias("n"), "match_key").select(
+        F.expr("substring(match_key, 1, n)").alias("concept_cd")).distinct()
     valued = (
-        _code_filter(facts, begins).filter(F.col("tval_char").isNotNull())
+        facts.filter(F.col("tval_char").isNotNull()).join(begins, "concept_cd", "left_semi")
         .select("patient_num", "start_date",
                 F.concat(F.col("concept_cd"), F.lower(F.col("tval_char"))).alias("match_key"))
         .join(by_value, "match_key")
@@ -63,7 +61,7 @@ def test_events_by_value(facts: DataFrame, maps: Maps) -> DataFrame:
     u071_map = maps.labelled(U071_LABEL).select(F.col("local_code").alias("concept_cd"),
                                                 F.col("code").alias("test_result"))
     coded = (
-        _code_filter(facts.select("patient_num", "concept_cd", "start_date"), maps.local_codes(U071_LABEL))
+        facts.select("patient_num", "concept_cd", "start_date")
         .join(u071_map, "concept_cd")
         .select("patient_num", "test_result", day("start_date").alias("test_date"))
     )
@@ -132,8 +130,8 @@ def stay_evidence(visits: DataFrame, facts: DataFrame, maps: Maps, kind: str, po
         *(day(c).alias("loaded") for c in load))
 
     f = _population_filter(
-        _code_filter(facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date", *load),
-                     maps.local_codes(f"{kind}_concept_cd")).join(concept, "concept_cd", "left_semi"),
+        facts.select("patient_num", "encounter_num", "concept_cd", "start_date", "end_date", *load)
+        .join(concept, "concept_cd", "left_semi"),
         population,
     )
     fact_stays = f.alias("f").join(
@@ -165,17 +163,15 @@ def icu_stays(visits: DataFrame, facts: DataFrame, maps: Maps, population: DataF
 
 
 def icu_stays_by_location(facts: DataFrame, visits: DataFrame, maps: Maps, population: DataFrame | None,
-                          since: dt.date) -> DataFrame:
+                          since: dt.date, units: DataFrame | None = None) -> DataFrame:
     """ICU evidence from the location recorded on each fact, bounded by its visit.
 
+    ``units`` lists the ICU units in ``local_code``, by default those of the code map.
     Start is the fact day. End is the fact end day when it is after the visit
     end day, else the visit end day; open when the visit has no end.
     """
-    units = maps.labelled("icu_location_cd").select(F.col("local_code").alias("location_cd"))
-    unit_codes = maps.local_codes("icu_location_cd")
+    units = (maps.labelled("icu_location_cd") if units is None else units).select(F.col("local_code").alias("location_cd"))
     f = facts.select("patient_num", "encounter_num", "start_date", "end_date", "location_cd")
-    if unit_codes is not None:
-        f = f.filter(F.col("location_cd").isin(unit_codes))
     f = _population_filter(f.join(units, "location_cd", "left_semi"),
                            population)
     v = visits.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time()))).select(

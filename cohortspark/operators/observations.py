@@ -5,8 +5,7 @@ All builders return the long observation table
 days_since_admission, value, logvalue)`` with at most one row per member,
 concept and day. Non-numeric rows carry -999 in both value columns.
 
-Facts are filtered by code first (code lists are pushed into the scan), then
-joined to the members on ``patient_num`` with the member's date range as a
+Facts are selected by code first (a join with all mapped codes), then joined to the members on ``patient_num`` with the member's date range as a
 residual condition, so the join is an equi-join that Spark can hash-partition by
 patient and adaptive execution can split when one patient is very large.
 """
@@ -74,39 +73,23 @@ def obs_registry(members: DataFrame, registry: DataFrame) -> DataFrame:
 def relevant_facts(facts: DataFrame, maps: Maps | None, settings: Settings) -> DataFrame:
     """Facts that some observation kind can use, selected in one scan of the fact table.
 
-    Diagnosis prefixes and procedure-pattern prefixes become ``startswith``
-    filters, medication and lab code lists ``IN`` filters; all are pushed into
-    the Parquet scan. When a map is too large to hold on the driver, no code
-    filter is applied for it and its join does the selection.
+    Diagnoses are told by their prefix, all else by joins with the mapped codes, whose number does not matter. Procedure
+    patterns select by their first characters, as many as the shortest of them has before its wildcard.
     """
-    conds = [F.col("concept_cd").startswith(p) for p in (settings.icd9_prefix, settings.icd10_prefix) if p]
-    unfiltered = False
-    if maps is not None:
-        for codes in (maps.med_codes(), maps.lab_codes()):
-            if codes is None:
-                unfiltered = True
-            elif codes:
-                conds.append(F.col("concept_cd").isin(codes))
-        prefixes = procedure_prefixes(maps)
-        if prefixes is None or "" in prefixes:
-            unfiltered = True
-        else:
-            conds += [F.col("concept_cd").startswith(p) for p in prefixes]
-    if unfiltered:
-        return facts
-    if not conds:
-        return facts.limit(0)
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    return facts.filter(cond)
-
-
-def procedure_prefixes(maps: Maps) -> list[str] | None:
-    """Literal prefixes of the procedure map entries, or None when the map is not small."""
-    if maps.proc.rows is None:
-        return None
-    return sorted({literal_prefix(r["local_proc_code"]) for r in maps.proc.rows})
+    wanted = F.lit(False)
+    for prefix in filter(None, (settings.icd9_prefix, settings.icd10_prefix)):
+        wanted |= F.col("concept_cd").startswith(prefix)
+    if maps is None:
+        return facts.filter(wanted)
+    procedures = maps.proc.select(F.col("local_proc_code").alias("concept_cd"), literal_prefix("local_proc_code").alias("start"))
+    pattern = F.col("start") != F.col("concept_cd")
+    codes = maps.lab.select(F.col("local_lab_code").alias("concept_cd")).unionAll(
+        maps.med.select("local_med_code")).unionAll(procedures.filter(~pattern).select("concept_cd"))
+    length = procedures.filter(pattern).agg(F.min(F.length("start"))).first()[0] or 0
+    starts = procedures.filter(pattern).select(F.substring("start", 1, length).alias("_start")).distinct()
+    marked = facts.join(codes.distinct().withColumn("_mapped", F.lit(True)), "concept_cd", "left").join(
+        starts.withColumn("_begins", F.lit(True)), F.substring("concept_cd", 1, length) == F.col("_start"), "left")
+    return marked.filter(wanted | F.col("_mapped") | F.col("_begins")).select(*facts.columns)
 
 
 def member_facts(members: DataFrame, facts: DataFrame, maps: Maps | None,
@@ -145,7 +128,7 @@ def _diagnosis_code(prefix: str, settings: Settings):
 def medications_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """MED-CLASS: codes that map exactly to a medication class (a code in two classes gives both)."""
     settings = settings or Settings()
-    med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
+    med = maps.med.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
     hits = _since(mf.join(med, "concept_cd"), settings.lookback_days)
     return _shape(hits, "MED-CLASS", F.col("med_class")).distinct()
 
@@ -173,7 +156,7 @@ def labs_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> Da
 def scaled_labs(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """Mapped lab facts of members in the lab look-back, with the value in the standard unit as ``scaled``."""
     settings = settings or Settings()
-    lab = maps.lab.df.select(
+    lab = maps.lab.select(
         F.col("local_lab_code").alias("concept_cd"), F.col("local_lab_units").alias("unit"),
         "std_loinc", "scale_factor").distinct()
     hits = mf.filter(F.col("nval_num").isNotNull() & (F.col("nval_num") >= 0)).join(
@@ -190,7 +173,7 @@ def scaled_labs(mf: DataFrame, maps: Maps, settings: Settings | None = None) ->
 def procedures_from(mf: DataFrame, maps: Maps, settings: Settings | None = None) -> DataFrame:
     """PROC-GROUP: codes matching a procedure map entry (wildcards allowed), from index-365 to censor."""
     settings = settings or Settings()
-    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc)
     hits = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
     return _shape(hits, "PROC-GROUP", F.col("proc_group")).distinct()
 
@@ -207,10 +190,10 @@ def code_presence(mf: DataFrame, maps: Maps, settings: Settings | None = None) -
         if prefix:
             hits = _since(mf.filter(F.col("concept_cd").startswith(prefix)), settings.lookback_days)
             parts.append(_shape(hits, ctype, _diagnosis_code(prefix, settings)))
-    med = maps.med.df.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
+    med = maps.med.select(F.col("local_med_code").alias("concept_cd"), "med_class").distinct()
     meds = _since(mf.join(med, "concept_cd"), settings.lookback_days)
     parts.append(_shape(meds, "MED-CLASS", F.col("med_class")))
-    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc.df)
+    resolved = resolve_procedure_codes(mf.select("concept_cd").distinct(), maps.proc)
     procs = _since(mf.join(resolved, "concept_cd"), settings.lookback_days)
     parts.append(_shape(procs, "PROC-GROUP", F.col("proc_group")))
     return union_observations(*parts).distinct()

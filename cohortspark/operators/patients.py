@@ -163,11 +163,7 @@ def resolve_sex(patients: DataFrame, facts: DataFrame, maps, population: DataFra
         F.max(F.when(F.col("dim_sex") == "female", 1).otherwise(0)).alias("df"))
     fact_map = maps.labels_with_prefix("sex_fact:").select(
         F.col("local_code").alias("concept_cd"), F.col("label").alias("fact_sex"))
-    codes = maps.local_codes("sex_fact:male", "sex_fact:female")
-    f = facts.select("patient_num", "concept_cd")
-    if codes is not None:
-        f = f.filter(F.col("concept_cd").isin(codes))
-    fx = f.join(fact_map, "concept_cd").join(pop, "patient_num", "left_semi").groupBy(
+    fx = facts.select("patient_num", "concept_cd").join(fact_map, "concept_cd").join(pop, "patient_num", "left_semi").groupBy(
         "patient_num").agg(
         F.max(F.when(F.col("fact_sex") == "male", 1).otherwise(0)).alias("fm"),
         F.max(F.when(F.col("fact_sex") == "female", 1).otherwise(0)).alias("ff"))
@@ -251,13 +247,7 @@ def patient_race(members: DataFrame, patients: DataFrame, facts: DataFrame, maps
         dim_map, "race_local_code")
     fact_map = maps.labels_with_prefix("race_fact:").select(
         F.col("local_code").alias("race_local_code"), F.col("label").alias("race_std"))
-    codes = None
-    if maps.code.rows is not None:
-        codes = sorted({r["local_code"] for r in maps.code.rows if r["code"].startswith("race_fact:")})
-    f = facts.select("patient_num", F.col("concept_cd").alias("race_local_code"))
-    if codes is not None:
-        f = f.filter(F.col("race_local_code").isin(codes))
-    fx = f.join(fact_map, "race_local_code")
+    fx = facts.select("patient_num", F.col("concept_cd").alias("race_local_code")).join(fact_map, "race_local_code")
     both = dim.unionByName(fx).join(pop, "patient_num", "left_semi").distinct()
     out = members.select(*MEMBER_KEY).join(both, "patient_num").select(
         *MEMBER_KEY, "race_local_code", "race_std")

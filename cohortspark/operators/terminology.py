@@ -117,7 +117,7 @@ def name_labs(lab_map: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def lab_unit_profile(facts: DataFrame, lab_map: DataFrame, since: dt.date = dt.date(2019, 1, 1),
-                     codes: list[str] | None = None, no_modifier_only: bool = False,
+                     no_modifier_only: bool = False,
                      mapped_units_only: bool = False, fold_unit_case: bool = False) -> DataFrame:
     """Per mapped lab code and unit since ``since``: fact count, mean and sample deviation of raw values.
 
@@ -128,8 +128,6 @@ def lab_unit_profile(facts: DataFrame, lab_map: DataFrame, since: dt.date = dt.d
     lower case.
     """
     f = facts.filter(F.col("start_date") >= F.lit(dt.datetime.combine(since, dt.time())))
-    if codes is not None:
-        f = f.filter(F.col("concept_cd").isin(codes))
     if no_modifier_only:
         f = f.filter(F.col("modifier_cd") == "@")
     mapped = lab_map.select(F.col("local_lab_code").alias("concept_cd")).distinct()

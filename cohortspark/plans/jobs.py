@@ -9,6 +9,7 @@ shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import secrets as _secrets
@@ -26,7 +27,7 @@ from cohortspark.operators import review as W
 from cohortspark.operators import terminology as T
 from cohortspark.plans import release as R
 from cohortspark.plans.study import Study
-from cohortspark.session import work_dir
+from cohortspark.session import together, work_dir
 from cohortspark.settings import Settings
 from cohortspark.sinks import files as S
 from cohortspark.sources.maps import conformed_maps as _conformed_maps
@@ -36,6 +37,8 @@ from cohortspark.sources.warehouse import warehouse_conformance as _conformance
 from cohortspark.streaming.ingest import ingest_facts, ingest_summary
 
 SECRET_CONF = "spark.cohortspark.secret"
+#: Settings of the standard study, whose last day is fixed.
+STANDARD = Settings(censor_date=dt.date(2021, 11, 30))
 
 
 def _secret(spark: SparkSession) -> str:
@@ -53,10 +56,10 @@ def _run_dir(spark: SparkSession, location: str, kind: str) -> str:
 
 
 def _study(spark, location, study: Study | None = None, **kw) -> Study:
-    """A study with default settings over ``location``, or the one given (shared by several reports)."""
+    """A study with the standard settings over ``location``, or the one given (shared by several reports)."""
     if study is not None:
         return study
-    return Study(spark, location, **kw)
+    return Study(spark, location, **{"settings": STANDARD} | kw)
 
 
 # ---------------------------------------------------------------- sources and checks
@@ -181,7 +184,7 @@ def patient_roster(spark: SparkSession, location: str, study: Study | None = Non
 
 
 def cohort_catalog(spark: SparkSession, location: str) -> DataFrame:
-    return A.cohort_catalog(read_definitions(spark, location))
+    return A.cohort_catalog(read_definitions(spark, location, STANDARD))
 
 
 # ---------------------------------------------------------------- observations and outcomes
@@ -234,7 +237,7 @@ def death_dates(spark: SparkSession, location: str, study: Study | None = None)
 
 
 def adjusted_death_dates(spark: SparkSession, location: str) -> DataFrame:
-    return _study(spark, location, settings=Settings(adjust_death_date=True)).death_dates
+    return _study(spark, location, settings=STANDARD.with_(adjust_death_date=True)).death_dates
 
 
 # ---------------------------------------------------------------- patient tables
@@ -392,7 +395,7 @@ def study_ids(spark: SparkSession, location: str, study: Study | None = None) ->
 
 
 def pseudonymized_patient_tables(spark: SparkSession, location: str) -> DataFrame:
-    settings = Settings(replace_patient_num=True, secret=_secret(spark))
+    settings = STANDARD.with_(replace_patient_num=True, secret=_secret(spark))
     tables = R.local_release(_study(spark, location, settings=settings))
     parts = []
     for name in ("LocalPatientClinicalCourse", "LocalPatientSummary", "LocalPatientObservations",
@@ -456,15 +459,15 @@ def lab_names_from_concepts(spark: SparkSession, location: str) -> DataFrame:
 
 def lab_unit_profile(spark: SparkSession, location: str) -> DataFrame:
     maps = read_mappings(spark, location)
-    return T.lab_unit_profile(read_table(spark, location, "observation_fact"), maps.lab.df,
-                              Settings().eval_start_date, maps.lab_codes())
+    return T.lab_unit_profile(read_table(spark, location, "observation_fact"), maps.lab,
+                              STANDARD.eval_start_date)
 
 
 def lab_map_report(spark: SparkSession, location: str) -> DataFrame:
     maps = read_mappings(spark, location)
-    profile = T.lab_unit_profile(read_table(spark, location, "observation_fact"), maps.lab.df,
-                                 Settings().eval_start_date, maps.lab_codes())
-    return T.lab_map_report(maps.lab.df, profile)
+    profile = T.lab_unit_profile(read_table(spark, location, "observation_fact"), maps.lab,
+                                 STANDARD.eval_start_date)
+    return T.lab_map_report(maps.lab, profile)
 
 
 def lab_codes(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
@@ -475,7 +478,7 @@ def lab_codes(spark: SparkSession, location: str, study: Study | None = None) ->
 # ---------------------------------------------------------------- setting up a site and reviewing its run
 def default_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """The standard cohorts of a site without a table of definitions, each with its number of members."""
-    s = Study(spark, location, Settings(default_cohorts=True, extra_cohorts_local=True))
+    s = Study(spark, location, STANDARD.with_(default_cohorts=True, extra_cohorts_local=True))
     counts = s.members.groupBy("cohort").agg(F.count_distinct("patient_num").alias("members"))
     return s.definitions.join(counts, "cohort", "left").select(
         *s.definitions.columns, F.coalesce("members", F.lit(0)).cast("long").alias("members"))
@@ -569,13 +572,15 @@ def _all_tables(study: Study) -> dict[str, DataFrame]:
     return {**R.shared_release(study), **R.local_release(study)}
 
 
-def _write_release(study: Study, tables: dict[str, DataFrame], kind: str) -> dict[str, DataFrame]:
-    """Save the tables in key order, write the CSV text of each from the saved copy, and return the saved tables."""
+def _write_release(study: Study, tables: dict[str, DataFrame], kind: str, prefix: str | None = None) -> dict[str, DataFrame]:
+    """Save the tables in key order, write the CSV text of each from the saved copy, and return the saved tables.
+
+    Table names begin with ``prefix``, by default the kind of release and the site, so that sites can share a catalog.
+    """
     out_dir = _run_dir(study.spark, study.location, kind)
     keys = {name: list(R.spec_of(name).key) for name in tables}
-    saved = S.save_tables(tables, f"{kind}_", os.path.join(out_dir, "tables"), keys)
-    for name, table in saved.items():
-        S.write_csv(study.spark.table(table), keys[name], _csv_folder(out_dir, name), name not in R.PATIENT_TABLES)
+    saved = S.save_tables(tables, prefix or f"{kind}_{study.settings.siteid.lower()}_", os.path.join(out_dir, "tables"), keys)
+    together(lambda name: S.write_csv(study.spark.table(saved[name]), keys[name], _csv_folder(out_dir, name), name not in R.PATIENT_TABLES), saved)
     return {name: study.spark.table(table) for name, table in saved.items()}
 
 
@@ -585,10 +590,13 @@ def _csv_folder(out_dir: str, name: str) -> str:
 
 def export_release_csv(spark: SparkSession, location: str) -> DataFrame:
     out_dir = _run_dir(spark, location, "export")
-    rows = []
-    for name, df in _all_tables(_study(spark, location)).items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int, str]:
         total = S.write_csv(df, list(R.spec_of(name).key), _csv_folder(out_dir, name), name not in R.PATIENT_TABLES)
-        rows.append((name, total, ",".join(df.columns)))
+        return name, total, ",".join(df.columns)
+
+    tables = _all_tables(_study(spark, location))
+    rows = together(write, tables, tables.values())
     return spark.createDataFrame(rows, "table_name string, line_count bigint, header string")
 
 
@@ -599,19 +607,37 @@ def save_release_tables(spark: SparkSession, location: str, prefix: str = "relea
         "table_name", "saved_table")
 
 
-def shared_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+def shared_release(spark: SparkSession, location: str, study: Study | None = None, prefix: str | None = None) -> DataFrame:
     """Save and export the eight shareable tables; the rows of each saved table."""
     study = _study(spark, location, study)
-    return R.row_counts(_write_release(study, R.shared_release(study), "shared_release"))
+    return R.row_counts(_write_release(study, R.shared_release(study), "shared_release", prefix))
 
 
-def local_release(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+def local_release(spark: SparkSession, location: str, study: Study | None = None, prefix: str | None = None) -> DataFrame:
     """Save and export the twelve site-only tables; the rows of each saved table."""
-    return _local_release(_study(spark, location, study), "local_release")
+    return _local_release(_study(spark, location, study), "local_release", prefix)
+
+
+def _local_release(study: Study, kind: str, prefix: str | None = None) -> DataFrame:
+    return R.row_counts(_write_release(study, R.local_release(study), kind, prefix))
+
 
+def live_site_run(spark: SparkSession, location: str, facts: list[DataFrame], standard: dict[str, DataFrame], icu_units: DataFrame,
+                  definitions: DataFrame, lab_prefix: str = "LAB:", prefix: str = "{code_type}:", settings: Settings | None = None) -> DataFrame:
+    """Save and export the local release of a live site, and count each cohort's members and their outcomes.
 
-def _local_release(study: Study, kind: str) -> DataFrame:
-    return R.row_counts(_write_release(study, R.local_release(study), kind))
+    The site keeps its facts in several tables and files standard codes under its own prefixes. ``standard`` holds the lists
+    of standard codes as lab_map, med_map and proc_map, and ``icu_units`` an outside list of ICU units in ``local_code``.
+    Cohorts without a censor date end on the day of the run, unless the settings have one.
+    """
+    columns = {"lab_map": ("local_lab_code", lab_prefix), "med_map": ("local_med_code", prefix), "proc_map": ("local_proc_code", prefix)}
+    maps = {name: with_prefix(standard[name], *columns[name]) for name in columns}
+    study = Study(spark, location, settings, icu_units=icu_units, tables={"observation_fact": facts, "cohort_definitions": definitions, **maps})
+    _write_release(study, R.local_release(study), "live_site_run")
+    members = study.summary.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("members"), *(F.count_if(F.col(flag) == 1).alias(flag) for flag in ("severe", "icu", "dead", "still_in_hospital")))
+    observations = study.observations_untagged.groupBy("cohort").agg(F.count(F.lit(1)).alias("observations"))
+    return members.join(observations, "cohort", "left").fillna(0, "observations")
 
 
 def site_release_run(spark: SparkSession, location: str, resume: bool = True) -> DataFrame:

@@ -117,8 +117,8 @@ def protect(df: DataFrame, spec: OutputSpec, study: Study) -> DataFrame:
 def lab_code_report(study: Study) -> DataFrame:
     """LabCodes without the site id: the lab-map reconciliation, made shareable."""
     maps = study.maps
-    profile = T.lab_unit_profile(study.facts, maps.lab.df, study.settings.eval_start_date, maps.lab_codes())
-    return T.lab_codes(T.lab_map_report(maps.lab.df, profile))
+    profile = T.lab_unit_profile(study.facts, maps.lab, study.settings.eval_start_date)
+    return T.lab_codes(T.lab_map_report(maps.lab, profile))
 
 
 def shared_release(study: Study) -> dict[str, DataFrame]:

@@ -10,11 +10,15 @@ lost executor from recomputing the whole study.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import os
+import sys
+import types
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +30,10 @@ from cohortspark.operators import observations as O
 from cohortspark.operators import outcomes as V
 from cohortspark.operators import patients as P
 from cohortspark.operators import reports as A
-from cohortspark.session import apply_required_conf, work_dir
+from cohortspark.session import apply_required_conf, together, work_dir
 from cohortspark.settings import Settings
 from cohortspark.sources.maps import Maps, read_definitions, read_mappings
-from cohortspark.sources.warehouse import read_table, read_warehouse
+from cohortspark.sources.warehouse import read_table, union_tables
 
 EXTENSIONS = ("other", "misc", "alladm")
 
@@ -45,14 +49,17 @@ class Study:
     members so far and returns all members (for example the members so far plus a
     new cohort of patients not yet assigned). ``stays_from`` picks the source of
     hospital and ICU stays: visit and fact codes, or the separate feeds;
-    ``icu_from_location`` takes ICU stays from the unit recorded on each fact.
+    ``icu_from_location`` takes ICU stays from the unit recorded on each fact, and ``icu_units``, a list of units in
+    ``local_code``, adds such stays to those from codes. ``tables`` holds tables that stand in for those of ``location``,
+    by name: a site's own maps, definitions without dates, or several fact tables as a list.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None,
                  extensions: tuple[str, ...] = (), stays_from: str = "codes",
                  stage_dir: str | None = None, resume: bool = False,
                  cohort_steps: tuple[Callable[["Study", DataFrame], DataFrame], ...] = (),
-                 icu_from_location: bool = False):
+                 icu_from_location: bool = False, icu_units: DataFrame | None = None,
+                 tables: dict[str, DataFrame | list[DataFrame]] | None = None):
         for ext in extensions:
             if ext not in EXTENSIONS:
                 raise ValueError(f"unknown cohort extension {ext!r}")
@@ -64,10 +71,12 @@ class Study:
         self.settings = settings or Settings()
         self.extensions = tuple(extensions)
         self.stays_from = stays_from
-        self.stage_dir = stage_dir
+        self.stage_dir = stage_dir or os.path.join(work_dir(spark), "stages", uuid.uuid4().hex)
         self.resume = resume
         self.cohort_steps = tuple(cohort_steps)
         self.icu_from_location = icu_from_location
+        self.icu_units = icu_units
+        self.tables = {name: union_tables(given if isinstance(given, list) else [given], name) for name, given in (tables or {}).items()}
 
     # ------------------------------------------------------------------ staging
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -79,8 +88,6 @@ class Study:
         ``resume`` skips stages that finished with the same input files and options. Without an explicit stage folder a
         fresh one is taken under the session's shared work folder.
         """
-        if self.stage_dir is None:
-            self.stage_dir = os.path.join(work_dir(self.spark), "stages", uuid.uuid4().hex)
         path = os.path.join(self.stage_dir, self.fingerprint if self.resume else "", name)
         done = os.path.join(path, "_SUCCESS")
         if not (self.resume and _exists(self.spark, done)):
@@ -88,53 +95,74 @@ class Study:
         return self.spark.read.parquet(path)
 
     @cached_property
-    def fingerprint(self) -> str:
-        """Names the input files as they are now and all options, so that only stages of equal runs are reused."""
+    def manifest(self) -> dict[str, str]:
+        """What the stages depend on: the library's code, the input files as they are now, all options, and the site's own
+        cohort steps with everything that they refer to."""
+        given = [*self.tables.values(), *([] if self.icu_units is None else [self.icu_units])]
+        paths = [self.location, *sorted({path for df in given for path in df.inputFiles()})]
         files = (
-            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.location)
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
             .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
                  F.max("modificationTime"), F.sum("length")).first()
         )
-        steps = [(s.__module__, s.__qualname__, s.__code__.co_code.hex(), repr(s.__code__.co_consts)) if hasattr(s, "__code__") else repr(s)
-                 for s in self.cohort_steps]
-        options = (self.location, self.settings, self.extensions, self.stays_from, self.icu_from_location, steps)
-        return hashlib.sha256(repr((tuple(files), options)).encode()).hexdigest()[:24]
+        return {
+            "library": library_version(), "location": self.location, "files": repr(tuple(files)), "settings": repr(self.settings),
+            "options": repr((self.extensions, self.stays_from, self.icu_from_location)),
+            "tables": repr([(name, df.semanticHash()) for name, df in sorted(self.tables.items())] + [df.semanticHash() for df in given]),
+            "cohort_steps": describe(self.cohort_steps),
+        }
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Names the manifest, so that only stages of equal runs are reused."""
+        return hashlib.sha256(repr(sorted(self.manifest.items())).encode()).hexdigest()[:24]
 
     # ------------------------------------------------------------------ inputs
     @cached_property
     def warehouse(self):
         return read_warehouse(self.spark, self.location)
 
-    @property
+    def table(self, name: str) -> DataFrame:
+        """The table given for this name, else the one of the location."""
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.location, name)
+
+    @cached_property
     def facts(self) -> DataFrame:
-        return self.warehouse.facts
+        return self.table("observation_fact")
 
-    @property
+    @cached_property
     def visits(self) -> DataFrame:
-        return self.warehouse.visits
+        return self.table("visit_dimension")
 
-    @property
+    @cached_property
     def patients(self) -> DataFrame:
-        return self.warehouse.patients
+        return self.table("patient_dimension")
 
     @cached_property
     def maps(self) -> Maps:
-        return read_mappings(self.spark, self.location, self.settings)
+        """The conformed maps, written once since most steps join them."""
+        read = read_mappings(self.spark, self.location, self.settings, *(self.tables.get(f"{name}_map") for name in ("code", "lab", "med", "proc")))
+        return Maps(*together(lambda name: self.stage(f"{name}_map", getattr(read, name)), ("code", "lab", "med", "proc")))
 
     @cached_property
     def definitions(self) -> DataFrame:
-        return read_definitions(self.spark, self.location, self.settings)
+        return read_definitions(self.spark, self.location, self.settings, self.tables.get("cohort_definitions"))
 
     @cached_property
     def registry(self) -> DataFrame:
-        return read_table(self.spark, self.location, "misc_registry")
+        return self.table("misc_registry")
 
     # ------------------------------------------------------------------ events
+    @cached_property
+    def evidence(self) -> DataFrame:
+        """Facts that show tests, stays, sex or race, selected in one scan."""
+        return self.stage("evidence", E.coded_evidence(self.facts, self.maps))
+
     @cached_property
     def tests(self) -> DataFrame:
         if self.settings.tests_from_text_values:
             return self.stage("tests", E.test_events_by_value(self.facts, self.maps))
-        return self.stage("tests", E.test_events(self.facts, self.maps))
+        return self.stage("tests", E.test_events(self.evidence, self.maps))
 
     @cached_property
     def firsts(self) -> DataFrame:
@@ -160,17 +188,17 @@ class Study:
     @cached_property
     def admissions(self) -> DataFrame:
         if self.stays_from == "feed":
-            feed = read_table(self.spark, self.location, "admission_feed")
+            feed = self.table("admission_feed")
             stays = E.stays_from_feed(feed, self.visits, self.maps, self.population, self.since,
                                       self.settings.censor_date, "admission")
         else:
-            stays = E.admissions(self.visits, self.facts, self.maps, self.population, self.since)
+            stays = E.admissions(self.visits, self.evidence, self.maps, self.population, self.since)
         return self.stage("admissions", stays)
 
     @cached_property
     def icu_stays(self) -> DataFrame:
         if self.stays_from == "feed":
-            feed = read_table(self.spark, self.location, "icu_feed")
+            feed = self.table("icu_feed")
             stays = E.stays_from_feed(feed, self.visits, self.maps, self.population, self.since,
                                       self.settings.censor_date, "icu")
             if not self.settings.icu_data_available:
@@ -180,7 +208,10 @@ class Study:
             if not self.settings.icu_data_available:
                 stays = stays.limit(0)
         else:
-            stays = E.icu_stays(self.visits, self.facts, self.maps, self.population, self.since, self.settings)
+            stays = E.icu_stays(self.visits, self.evidence, self.maps, self.population, self.since, self.settings)
+            if self.icu_units is not None and self.settings.icu_data_available:
+                by_unit = E.icu_stays_by_location(self.facts, self.visits, self.maps, self.population, self.since, self.icu_units)
+                stays = stays.unionByName(by_unit).distinct()
         return self.stage("icu_stays", stays)
 
     @cached_property
@@ -321,7 +352,7 @@ class Study:
 
     @cached_property
     def sex(self) -> DataFrame:
-        return P.resolve_sex(self.patients, self.facts, self.maps, self.members)
+        return P.resolve_sex(self.patients, self.evidence, self.maps, self.members)
 
     @cached_property
     def discharge(self) -> DataFrame:
@@ -335,7 +366,7 @@ class Study:
 
     @cached_property
     def race(self) -> DataFrame:
-        return self.stage("race", P.patient_race(self.members, self.patients, self.facts, self.maps,
+        return self.stage("race", P.patient_race(self.members, self.patients, self.evidence, self.maps,
                                                  self.settings))
 
     @cached_property
@@ -380,6 +411,68 @@ class Study:
         return A.race_by_standard_code(self.race, self.severity, self.settings.race_distinct_patients)
 
 
+def library_version() -> str:
+    """A digest of the library's source files."""
+    root = Path(__file__).parent.parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode() + b"\0" + path.read_bytes())
+    return digest.hexdigest()[:24]
+
+
+def describe(value: object, home: str | None = None, seen: tuple[int, ...] = ()) -> str:
+    """Text that changes whenever a value, or for a function anything that it refers to, changes.
+
+    A function is described by its code, defaults, closure and the globals that it names. Those of its own module
+    (``home``) are followed in turn, those of other modules stand for themselves with the module's source. What has no
+    lasting description gives its address, so that stages are rather built again than wrongly reused.
+    """
+    if id(value) in seen:
+        return "above"
+    if isinstance(value, (types.FunctionType, type)):
+        home = home or value.__module__
+        if value.__module__ != home:
+            return repr((value.__qualname__, _source(value.__module__)))
+    inner = lambda *x: repr([describe(v, home, (*seen, id(value))) for v in x])
+    if isinstance(value, types.CodeType):
+        return repr((value.co_code.hex(), value.co_names, value.co_varnames, inner(*value.co_consts)))
+    if isinstance(value, types.FunctionType):
+        named = [(n, inner(value.__globals__[n])) for n in sorted(_names(value.__code__)) if n in value.__globals__]
+        closure = [c.cell_contents for c in value.__closure__ or ()]
+        return repr((inner(value.__code__, value.__defaults__, value.__kwdefaults__, *closure), named))
+    if isinstance(value, type):
+        return repr((value.__qualname__, [(k, inner(v)) for k, v in sorted(vars(value).items()) if not k.startswith("__") or callable(v)]))
+    if isinstance(value, types.ModuleType):
+        return _source(value.__name__)
+    if isinstance(value, functools.partial):
+        return inner("partial", value.func, value.args, value.keywords)
+    if isinstance(value, types.MethodType):
+        return inner(value.__func__, value.__self__)
+    if isinstance(value, DataFrame):
+        return f"table {value.semanticHash()}"
+    if isinstance(value, dict):
+        return inner("dict", *(x for item in value.items() for x in item))
+    if isinstance(value, (list, tuple)):
+        return inner(*value)
+    if isinstance(value, (set, frozenset)):
+        return repr(sorted(inner(v) for v in value))
+    if hasattr(value, "__dict__") and type(value).__repr__ is object.__repr__:
+        return inner(type(value), vars(value))
+    return repr(value)
+
+
+@functools.cache
+def _source(module: str) -> str:
+    """A module's name with a digest of its source, if it has any."""
+    path = getattr(sys.modules.get(module), "__file__", None)
+    return f"{module} {hashlib.sha256(Path(path).read_bytes()).hexdigest() if path and os.path.isfile(path) else ''}"
+
+
+def _names(code: types.CodeType) -> set[str]:
+    """All names that a function and those within it look up."""
+    return set(code.co_names).union(*(_names(c) for c in code.co_consts if isinstance(c, types.CodeType)))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a file exists, asked through the session's file sources (any file system scheme)."""
     try:

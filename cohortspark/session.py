@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+#: Jobs that one session runs side by side.
+JOBS_AT_ONCE = 6
+
 # Settings a site run relies on: adaptive execution sizes shuffles and splits
 # skewed joins at run time, a fixed time zone makes day cuts deterministic.
 RECOMMENDED_CONF = {
@@ -43,6 +50,12 @@ def build_session(master: str | None = None, app_name: str = "cohortspark", conf
     return builder.getOrCreate()
 
 
+def together(job: Callable[..., T], *columns: Iterable) -> list[T]:
+    """Run a job for each item at once, a few at a time: small jobs that don't need each other then share the cluster."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(job, *columns))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, persisted stages and written outputs.
 

@@ -46,8 +46,8 @@ class Settings:
     adjust_death_date: bool = False
     icd9_prefix: str = "DIAG|ICD9:"
     icd10_prefix: str = "DIAG|ICD10:"
-    # Censor date used when a cohort definition has none ("today" in a live run).
-    censor_date: dt.date = dt.date(2021, 11, 30)
+    # Censor date used when a cohort definition has none; None is the day of the run.
+    censor_date: dt.date | None = None
     # Visits (and feed stays) before this day are not read as admission evidence.
     eval_start_date: dt.date = dt.date(2019, 1, 1)
     # Band around the anchor test day in which an admission indexes a patient.
@@ -86,6 +86,8 @@ class Settings:
 
     def __post_init__(self):
         validate_siteid(self.siteid)
+        if self.censor_date is None:
+            object.__setattr__(self, "censor_date", dt.date.today())
         if self.blur < 0 or self.mask_threshold < 0:
             raise ValueError("blur and mask_threshold must be non-negative")
         if self.blur_method not in ("uniform", "gaussian"):

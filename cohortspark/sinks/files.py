@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
 
-from cohortspark.session import work_dir
+from cohortspark.session import together, work_dir
 
 
 def _text(df: DataFrame, col: str) -> F.Column:
@@ -71,12 +71,14 @@ def write_csv(df: DataFrame, key: list[str], path: str, single_file: bool = True
     written as ordered parts (part order is line order, the header in the first),
     whatever their size, so no single task has to write one whole.
     """
-    lines = csv_lines(df, key)
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_rank"), F.lit(",".join(df.columns)).alias("line"),
+                                             *(F.lit(None).cast(df.schema[k].dataType).alias(k) for k in key))
+    lines = header.unionByName(df.select(F.lit(1).alias("_rank"), render_line(df).alias("line"), *key))
     if single_file:
-        out = lines.coalesce(1).sortWithinPartitions("line_no")
+        out = lines.coalesce(1)
     else:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+        out = lines.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_rank", *key)
+    out = out.sortWithinPartitions("_rank", *key)
     written = Observation()
     out.observe(written, F.count(F.lit(1)).alias("n")).select("line").write.mode("overwrite").text(path)
     return written.get["n"]
@@ -86,22 +88,34 @@ def save_tables(tables: dict[str, DataFrame], prefix: str, location: str | None
                 keys: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Replace persistent tables named prefix + lower-case output name; returns name -> table.
 
-    With ``location``, each table is an external Parquet table in that folder;
-    without, a managed table in the session catalog's warehouse. Tables with a key
-    in ``keys`` are stored in its order. Every table is read back and its rows are
-    counted; a number other than that of the rows written is an error.
+    All tables are first written to a new folder below ``location`` (by default the shared work folder) and their rows
+    counted; a number other than that of the rows written is an error. Only then are the names pointed at the new files, so
+    a run that fails leaves the tables of the run before. Earlier files stay for whoever still reads them. Tables with
+    a key in ``keys`` are stored in its order.
     """
-    saved = {}
-    for name, df in tables.items():
-        table = f"{prefix}{name.lower()}"
+    run = os.path.join(location or os.path.join(work_dir(next(iter(tables.values())).sparkSession), "tables"), uuid.uuid4().hex) if tables else ""
+
+    def write(name: str, df: DataFrame) -> None:
         written = Observation()
         ordered = df.orderBy(*keys[name]) if keys and name in keys else df
-        writer = ordered.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format("parquet")
-        if location:
-            writer = writer.option("path", os.path.join(location, table))
-        writer.saveAsTable(table)
-        found = df.sparkSession.table(table).count()
+        ordered.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(os.path.join(run, name))
+        found = df.sparkSession.read.schema(df.schema).parquet(os.path.join(run, name)).count()
         if found != written.get["n"]:
-            raise RuntimeError(f"{table} holds {found} rows, {written.get['n']} were written")
-        saved[name] = table
-    return saved
+            raise RuntimeError(f"{name} holds {found} rows, {written.get['n']} were written")
+
+    together(write, tables, tables.values())
+    return {name: _publish(df, f"{prefix}{name.lower()}", os.path.join(run, name)) for name, df in tables.items()}
+
+
+def _publish(df: DataFrame, table: str, path: str) -> str:
+    """Point a table at new files: by its location alone if it has the same columns, else by making it anew."""
+    catalog, spark = df.sparkSession.catalog, df.sparkSession
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if catalog.tableExists(table) and [(f.name, f.dataType) for f in spark.table(table).schema] == columns:
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+        catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        catalog.createTable(table, path, "parquet", df.schema)
+    return table

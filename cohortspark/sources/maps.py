@@ -1,8 +1,7 @@
 """Loading the site's code, lab, medication and procedure maps and the cohort definitions.
 
-Maps are lookup tables of a fixed vocabulary: they do not grow with the warehouse. All are joined without hints, so
-that Spark picks the join by their size. The codes of a map of ordinary length are also known on the driver, to filter
-the fact scan by them; this only saves work and changes no result.
+Maps are tables like any other: they are joined without hints, so that Spark picks the join by their size, and no part
+of a plan depends on how many rows they have.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from cohortspark.schemas import COHORT_DEFINITIONS
 from cohortspark.settings import STANDARD_FAMILIES, Settings
 from cohortspark.sources.warehouse import read_table
 
-#: Rows up to which the codes of a map serve as scan filters.
-FILTER_ROWS = 50_000
 U071_LABEL = "covidU071"
 TEST_LABELS = ("covidpos", "covidneg", U071_LABEL)
 
@@ -36,57 +33,25 @@ def conform_code_map(code_map: DataFrame) -> DataFrame:
     return base.unionByName(undotted).unionByName(dotted).distinct()
 
 
-@dataclass
-class LookupTable:
-    """A de-duplicated lookup table, with its rows for scan filters unless they are very many."""
-
-    df: DataFrame
-    rows: list | None
-
-
-def lookup(df: DataFrame, max_rows: int = FILTER_ROWS) -> LookupTable:
-    """Take a de-duplicated table as a lookup table, reading ``max_rows`` + 1 rows at most.
-
-    The rows read become a relation in the plan, of known size, so that later joins need not read the files again.
-    """
-    rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        return LookupTable(df, None)
-    return LookupTable(df.sparkSession.createDataFrame(rows, df.schema), rows.to_pylist())
-
-
 @dataclass
 class Maps:
     """The four conformed maps of a site."""
 
-    code: LookupTable
-    lab: LookupTable
-    med: LookupTable
-    proc: LookupTable
-
-    def local_codes(self, *labels: str) -> list[str] | None:
-        """Local codes of the given code-map labels, or None when the code map is not small."""
-        if self.code.rows is None:
-            return None
-        wanted = set(labels)
-        return sorted({r["local_code"] for r in self.code.rows if r["code"] in wanted})
+    code: DataFrame
+    lab: DataFrame
+    med: DataFrame
+    proc: DataFrame
 
     def labelled(self, *labels: str) -> DataFrame:
         """(code, local_code) rows of the given labels."""
-        return self.code.df.filter(F.col("code").isin(list(labels)))
+        return self.code.filter(F.col("code").isin(list(labels)))
 
     def labels_with_prefix(self, prefix: str) -> DataFrame:
         """(label suffix, local_code) for labels such as ``race_patient:white``."""
-        return self.code.df.filter(F.col("code").startswith(prefix)).select(
+        return self.code.filter(F.col("code").startswith(prefix)).select(
             F.expr(f"substring(code, {len(prefix) + 1})").alias("label"), "local_code"
         )
 
-    def lab_codes(self) -> list[str] | None:
-        return sorted({r["local_lab_code"] for r in self.lab.rows}) if self.lab.rows is not None else None
-
-    def med_codes(self) -> list[str] | None:
-        return sorted({r["local_med_code"] for r in self.med.rows}) if self.med.rows is not None else None
-
 
 def read_mappings(spark: SparkSession, location: str, settings: Settings | None = None,
                   code_map: DataFrame | None = None, lab_map: DataFrame | None = None,
@@ -97,20 +62,20 @@ def read_mappings(spark: SparkSession, location: str, settings: Settings | None
     """
     given = {"code_map": code_map, "lab_map": lab_map, "med_map": med_map, "proc_map": proc_map}
     raw = {name: df if df is not None else read_table(spark, location, name) for name, df in given.items()}
-    return Maps(lookup(conform_code_map(raw["code_map"])), *(lookup(raw[name].distinct()) for name in ("lab_map", "med_map", "proc_map")))
+    return Maps(conform_code_map(raw["code_map"]), *(raw[name].distinct() for name in ("lab_map", "med_map", "proc_map")))
 
 
 def conformed_maps(maps: Maps) -> DataFrame:
     """One row per distinct map row: map name, label, local code and (for labs) local unit."""
     null = F.lit(None).cast("string")
     parts = [
-        maps.code.df.select(F.lit("code").alias("map_name"), F.col("code").alias("label"),
+        maps.code.select(F.lit("code").alias("map_name"), F.col("code").alias("label"),
                             "local_code", null.alias("local_unit")),
-        maps.lab.df.select(F.lit("lab").alias("map_name"), F.col("std_loinc").alias("label"),
+        maps.lab.select(F.lit("lab").alias("map_name"), F.col("std_loinc").alias("label"),
                            F.col("local_lab_code").alias("local_code"), F.col("local_lab_units").alias("local_unit")),
-        maps.med.df.select(F.lit("med").alias("map_name"), F.col("med_class").alias("label"),
+        maps.med.select(F.lit("med").alias("map_name"), F.col("med_class").alias("label"),
                            F.col("local_med_code").alias("local_code"), null.alias("local_unit")),
-        maps.proc.df.select(F.lit("proc").alias("map_name"), F.col("proc_group").alias("label"),
+        maps.proc.select(F.lit("proc").alias("map_name"), F.col("proc_group").alias("label"),
                             F.col("local_proc_code").alias("local_code"), null.alias("local_unit")),
     ]
     out = parts[0]
@@ -162,12 +127,12 @@ def default_definitions(spark: SparkSession, settings: Settings) -> DataFrame:
     return spark.createDataFrame(rows, COHORT_DEFINITIONS)
 
 
-def read_definitions(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
-    """Cohort definitions with the censor date resolved (cohort's own, else the site's)."""
+def read_definitions(spark: SparkSession, location: str, settings: Settings | None = None, definitions: DataFrame | None = None) -> DataFrame:
+    """Cohort definitions, read from ``location`` or given, with the censor date resolved (cohort's own, else the site's)."""
     settings = settings or Settings()
     if settings.default_cohorts:
         return default_definitions(spark, settings)
-    defs = read_table(spark, location, "cohort_definitions")
+    defs = read_table(spark, location, "cohort_definitions") if definitions is None else definitions
     return defs.withColumn(
         "source_data_updated_date",
         F.coalesce(F.col("source_data_updated_date"), F.lit(settings.censor_date)),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
     return df.select(*cols)
 
 
+def union_tables(tables: Sequence[DataFrame], name: str) -> DataFrame:
+    """One table from several with the same declared columns, for sites that split theirs."""
+    return reduce(DataFrame.unionByName, (conform(df, schemas.TABLES[name], name) for df in tables))
+
+
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one table from parquet and conform it to its declared schema."""
     schema = schema or schemas.TABLES[name]
@@ -73,13 +80,9 @@ def read_warehouse(spark: SparkSession, locations: str | list[str], concepts_loc
     concepts come from the first folder.
     """
     locs = [locations] if isinstance(locations, str) else list(locations)
-    facts = None
-    for loc in locs:
-        part = read_table(spark, loc, "observation_fact")
-        facts = part if facts is None else facts.unionByName(part)
     first = locs[0]
     return Warehouse(
-        facts=facts,
+        facts=union_tables([read_table(spark, loc, "observation_fact") for loc in locs], "observation_fact"),
         visits=read_table(spark, first, "visit_dimension"),
         patients=read_table(spark, first, "patient_dimension"),
         concepts=read_table(spark, concepts_location or first, "concept_dimension"),

@@ -1,5 +1,6 @@
 """Column helpers: exact decimal means, keyed draws and wildcard patterns."""
 
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import exact_mean
 from cohortspark.functions.hashing import keyed_uniform_int
-from cohortspark.functions.patterns import literal_prefix, match_patterns
+from cohortspark.functions.patterns import match_patterns
 
 VALUES = st.lists(st.integers(min_value=-10**12, max_value=10**12).map(lambda u: Decimal(u).scaleb(-5)),
                   min_size=1, max_size=12)
@@ -56,4 +57,4 @@ def test_patterns_match_as_described(spark, patterns, texts):
                          spark.createDataFrame([(x,) for x in patterns], "pattern string"))
     want = {(x, p) for x in texts for p in patterns if like(p, x)}
     assert sorted(map(tuple, got.select("value", "pattern").collect())) == sorted(want)
-    assert all(text.startswith(literal_prefix(pattern)) for text, pattern in want)
+    assert all(text.startswith(re.match("[^%_]*", pattern)[0]) for text, pattern in want)

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortspark.plans import release as R
+from cohortspark.plans.jobs import STANDARD
 from cohortspark.plans.study import Study
 from cohortspark.settings import Settings
 
@@ -13,7 +14,7 @@ from cohortspark.settings import Settings
 def study(request, spark):
     import os
 
-    return Study(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Study(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param), STANDARD)
 
 
 def unique(df, key):
@@ -73,14 +74,14 @@ def test_shared_counts_hide_small_cells(study):
 def test_results_do_not_depend_on_partitioning(spark, study):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = Study(spark, study.location).diag_proc_med
+        again = Study(spark, study.location, STANDARD).diag_proc_med
         assert sorted(again.collect()) == sorted(study.diag_proc_med.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_study_ids_permute_released_patients(spark, study):
-    s = Study(spark, study.location, Settings(replace_patient_num=True, secret="made-up test secret"))
+    s = Study(spark, study.location, STANDARD.with_(replace_patient_num=True, secret="made-up test secret"))
     local = R.local_release(s)
     mapping = local["LocalPatientMapping"]
     n = mapping.count()
@@ -97,7 +98,7 @@ def test_custom_cohort_step_and_icu_from_location(spark, study):
         rest = C.cohort_other_not_admitted(s.visits, members, s.definitions, s.settings, cohort="SiteOwn")
         return C.union_members(members, rest)
 
-    s = Study(spark, study.location, cohort_steps=(first_visit_of_the_rest,), icu_from_location=True)
+    s = Study(spark, study.location, STANDARD, cohort_steps=(first_visit_of_the_rest,), icu_from_location=True)
     counts = {r.cohort: r["count"] for r in s.members.groupBy("cohort").count().collect()}
     assert "SiteOwn" in counts
     assert s.members.groupBy("patient_num").agg(F.count_distinct(

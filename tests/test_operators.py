@@ -1,6 +1,7 @@
 """Hand-worked boundary cases of the operators, on small tables built here."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -14,7 +15,7 @@ from cohortspark.operators import outcomes as V
 from cohortspark.operators import patients as P
 from cohortspark.operators import reports as A
 from cohortspark.settings import Settings
-from cohortspark.sources.maps import Maps, conform_code_map, lookup
+from cohortspark.sources.maps import Maps, conform_code_map
 
 d = dt.date
 ts = dt.datetime
@@ -51,7 +52,7 @@ def maps_of(spark, code_rows, lab_rows=(), med_rows=(), proc_rows=()):
                                 "local_lab_name string")
     med = spark.createDataFrame(list(med_rows), "med_class string, code_type string, local_med_code string")
     proc = spark.createDataFrame(list(proc_rows), "proc_group string, code_type string, local_proc_code string")
-    return Maps(lookup(code, 1000), lookup(lab, 1000), lookup(med, 1000), lookup(proc, 1000))
+    return Maps(code, lab, med, proc)
 
 
 def facts(spark, rows):
@@ -182,18 +183,25 @@ def test_no_scale_factor_is_cut(spark):
     assert O.obs_labs(m, f.withColumn("nval_num", F.lit(Decimal("0.5")).cast("decimal(18,5)")), large).first().value == 1250000
 
 
-def test_long_maps_give_the_same_result(spark):
-    maps = maps_of(spark, [("covidpos", "T:P"), ("covidU071", "U07.1"), ("inpatient_concept_cd", "ENC:I")],
-                   [("L1", "u", "lab", 2.0, "LAB:X", "DEFAULT", "x")], [("M", "ATC", "ATC:1")], [("G", "CPT4", "CPT4:1%")])
-    long = Maps(*(lookup(t.df, 0) for t in (maps.code, maps.lab, maps.med, maps.proc)))
-    assert long.code.rows is None
+def test_maps_of_any_length_take_one_path(spark):
+    def results(extra):
+        more = range(extra)
+        maps = maps_of(spark, [("covidpos", "T:P"), ("covidU071", "U07.1"), *(("covidpos", f"T:{i}") for i in more)],
+                       [("L1", "u", "lab", 2.0, "LAB:X", "DEFAULT", "x"), *(("L1", "u", "lab", 2.0, f"LAB:{i}", "DEFAULT", "x") for i in more)],
+                       [("M", "ATC", "ATC:1"), *(("M", "ATC", f"ATC:N{i}") for i in more)],
+                       [("G", "CPT4", "CPT4:1%"), ("G", "CPT4", "CPT4:33"), *(("G", "CPT4", f"CPT4:N{i}") for i in more)])
+        return [E.test_events(f, maps), O.obs_labs(m, f, maps), O.obs_medications(m, f, maps), O.obs_procedures(m, f, maps)]
+
     m = members_df(spark, [("C", 1, d(2020, 6, 1), CENSOR)])
-    f = facts(spark, [dict(concept_cd=c, start_date=ts(2020, 6, 2), nval_num=Decimal("4"), units_cd=None)
-                      for c in ("T:P", "U071", "LAB:X", "ATC:1", "CPT4:12", "CPT4:2")])
-    for results in (lambda x: E.test_events(f, x), lambda x: O.obs_labs(m, f, x), lambda x: O.obs_medications(m, f, x),
-                    lambda x: O.obs_procedures(m, f, x)):
-        got = sorted(map(tuple, results(long).collect()))
-        assert got and got == sorted(map(tuple, results(maps).collect()))
+    codes = ("T:P", "U071", "LAB:X", "ATC:1", "CPT4:12", "CPT4:2", "CPT4:33", "OTHER:1", "DIAG|ICD10:A")
+    f = facts(spark, [dict(concept_cd=c, start_date=ts(2020, 6, 2), nval_num=Decimal("4"), units_cd=None) for c in codes])
+    operators = lambda df: re.findall(r"[A-Z][A-Za-z]+(?= )", re.sub(r"#\d+|\[.*|\(.*", " ", df._jdf.queryExecution().optimizedPlan().toString()))
+    for short, long in zip(results(10), results(20_000), strict=True):
+        got = sorted(map(tuple, long.collect()))
+        assert got and got == sorted(map(tuple, short.collect()))
+        assert operators(short) == operators(long)
+    kept = O.relevant_facts(f, maps_of(spark, [], [("L", "u", "l", 1.0, "LAB:X", "DEFAULT", "x")], [("M", "ATC", "ATC:1")], [("G", "CPT4", "CPT4:1%")]), Settings())
+    assert sorted(r.concept_cd for r in kept.collect()) == ["ATC:1", "CPT4:12", "DIAG|ICD10:A", "LAB:X"]
 
 
 def test_procedure_patterns(spark):

@@ -11,6 +11,7 @@ from compare import diff, duck, rows_of_spark, rows_of_sql
 
 from cohortspark.plans import jobs
 from cohortspark.plans.oracle import ORACLE_SQL
+from cohortspark.plans.jobs import STANDARD
 from cohortspark.plans.study import Study
 
 NAMES = sorted(ORACLE_SQL)
@@ -24,7 +25,7 @@ def studies(spark):
 
     def get(location):
         if location not in cache:
-            cache[location] = Study(spark, location)
+            cache[location] = Study(spark, location, STANDARD)
         return cache[location]
 
     return get

@@ -6,6 +6,7 @@ import pandas as pd
 
 from cohortspark.operators import review as W
 from cohortspark.plans import jobs
+from cohortspark.plans.jobs import STANDARD
 from cohortspark.plans.study import Study
 from cohortspark.settings import Settings
 from cohortspark.sources.maps import default_definitions, with_prefix, without_prefix
@@ -14,7 +15,7 @@ d = dt.date
 
 
 def test_default_definitions_follow_the_two_switches(spark):
-    only = default_definitions(spark, Settings()).orderBy("cohort").collect()
+    only = default_definitions(spark, STANDARD).orderBy("cohort").collect()
     assert [r.cohort for r in only] == [f"PosAdm{y}Q{q}" for y in (2020, 2021) for q in (1, 2, 3, 4)]
     assert (only[3].earliest_adm_date, only[3].latest_adm_date) == (d(2020, 10, 1), d(2020, 12, 31))
     more = default_definitions(spark, Settings(extra_cohorts_shared=True)).collect()
@@ -72,7 +73,7 @@ def test_overlap_counts_patients_once_a_family(spark):
 
 
 def test_laws_on_the_smallest_tables(spark, small):
-    study = Study(spark, small)
+    study = Study(spark, small, STANDARD)
     last = {}
     for r in jobs.cohort_snapshots(spark, small, study).orderBy("snapshot_date").collect():
         assert r.members == last.get(r.cohort, 0) + r.joined - r.departed
