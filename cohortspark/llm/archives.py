@@ -31,8 +31,8 @@ DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are always written out.
 LEAST_SHARED = 1000
-#: Pages in one archive, which is read as a whole by one task.
-PAGES_IN_FILE = 2000
+#: Bytes after which an archive is closed, since one task reads it as a whole, and bytes that are written at a time.
+ARCHIVE_BYTES, PART_BYTES = 64 << 20, 1 << 20
 #: How hard gzip tries; markup shrinks well at once.
 LEVEL = 2
 #: An empty gzip member; its last byte is zero.
@@ -71,22 +71,30 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return VERSION + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, path: str, pages_in_file: int = PAGES_IN_FILE) -> None:
-    """Write the records of ``page_records`` as gzipped WARC files below ``path``.
+def write_archives(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write the records of ``page_records`` as gzipped WARC files of about ``archive_bytes`` at most below ``path``.
 
-    Spark's text writer puts them there, so any store that Spark can write to will do. It ends every row with a
-    separator; that is the zero byte which ends a member anyway, or else the one of an empty member after it.
+    Spark's text writer puts them there, so any store that Spark can write to will do. Every row is a part with whole
+    members, and an archive has so many parts. The writer ends a row with a separator; that is the zero byte which ends a member anyway, or else the one of an empty member after it.
     """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        row = lambda: pa.RecordBatch.from_pydict({"member": pa.array([b"".join(held if held[-1][-1] == 0 else [*held, EMPTY])[:-1]], pa.binary())})
         for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True)
-            packed = (gzip.compress(record(*row), LEVEL, mtime=0) for row in rows)
-            yield pa.RecordBatch.from_pydict({"member": pa.array([(x if x[-1] == 0 else x + EMPTY)[:-1] for x in packed], pa.binary())})
-
+            for fields in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+                held.append(gzip.compress(record(*fields), LEVEL, mtime=0))
+                size += len(held[-1])
+                if size >= part_bytes:
+                    yield row()
+                    held, size = [], 0
+        if held:
+            yield row()
+
+    part_bytes = min(PART_BYTES, archive_bytes)
     names = ("page_id", "url", "payload", "payload_digest", "refers_to")
     made = records.select(*names).mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    made.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_in_file).text(path)
+    made.write.option("lineSep", "\0").option("maxRecordsPerFile", archive_bytes // part_bytes).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

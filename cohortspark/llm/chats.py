@@ -24,8 +24,11 @@ CONTROL = (START, MIDDLE, END, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<
            "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 #: An invisible character that breaks a control string inside a text.
 BREAK = "\u2060"
-_PLAIN = re.compile("|".join(f"({re.escape(c[0])})({BREAK}*)(?={re.escape(c[1:])})" for c in CONTROL))
-_BROKEN = re.compile("|".join(f"({re.escape(c[0])})({BREAK}+)(?={re.escape(c[1:])})" for c in CONTROL))
+#: What the control strings begin with; a text without these needs no second look.
+OPENERS = sorted({c[0] for c in CONTROL})
+_FOLLOWED = [(re.escape(x), "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == x)) for x in OPENERS]
+_PLAIN = re.compile("|".join(f"{x}{BREAK}*(?={rest})" for x, rest in _FOLLOWED))
+_BROKEN = re.compile("|".join(f"{x}{BREAK}+(?={rest})" for x, rest in _FOLLOWED))
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,11 +38,11 @@ READ = "conv_id long, n_turns long, turns string, loss_text string, formatted_ch
 
 def escape(text: str) -> str:
     """Put a break, or one more, behind the first character of every control string."""
-    return _PLAIN.sub(lambda m: m[0] + BREAK, text)
+    return _PLAIN.sub(lambda m: m[0] + BREAK, text) if any(x in text for x in OPENERS) else text
 
 
 def unescape(text: str) -> str:
-    return _BROKEN.sub(lambda m: m[0][:-1], text)
+    return _BROKEN.sub(lambda m: m[0][:-1], text) if BREAK in text else text
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:

@@ -19,8 +19,9 @@ SHARDS = 24
 FRAME = 8
 #: Light groups are bundled into so many items for each shard.
 BUNDLES = 200
-#: A group is heavy from this part of a shard on; one of over ``SPLIT`` of a shard is split by document.
-HEAVY, SPLIT = 1 / 100, 1 / 8
+#: A group is heavy from this part of a shard on. It is split by document, into as few parts as will do, if no shard can
+#: hold it, or if it fills so much more of a shard by one measure than by another that nothing could even that out.
+HEAVY, WHOLE, LOPSIDED = 1 / 100, 0.98, 1 / 8
 #: Rows of a shard that are numbered in one task.
 NUMBERED_ROWS = 50_000
 
@@ -38,10 +39,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ))
     total = facts.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     parts_of = (F.sum("size") / max(total[0] or 0, 1), F.sum("tokens") / max(total[1] or 0, 1), F.count("*") / max(total[2], 1))
-    share = F.greatest(*parts_of) * shards
+    share, least = F.greatest(*parts_of) * shards, F.least(*parts_of) * shards
     heavy = stored(
-        facts.groupBy("text_key", "size").agg(share.alias("share")).where(F.col("share") >= HEAVY)
-        .select("text_key", "size", F.when(F.col("share") > SPLIT, F.ceil(F.col("share") / SPLIT)).otherwise(1).cast("int").alias("parts"))
+        facts.groupBy("text_key", "size").agg(share.alias("share"), (share - least).alias("uneven")).where(F.col("share") >= HEAVY)
+        .select("text_key", "size", F.ceil(F.greatest(F.col("share") / WHOLE, F.col("uneven") / LOPSIDED)).cast("int").alias("parts"))
     )
     # At most 3 * shards / HEAVY groups are heavy.
     own = F.concat_ws("/", "text_key", "size", F.pmod(F.xxhash64("doc_id", "text_key"), "parts"))

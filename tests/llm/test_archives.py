@@ -13,7 +13,7 @@ def test_round_trip(spark, tmp_path):
     rows = [(1, "http://a/é b\n", big), (2, None, big), (7, "u", big), (3, "u", small), (4, "u", small), (5, "u", None), (6, "u", ""),
             (None, "u", big), (None, "u", None), (8, "u", "y" * 1000), (9, "u", "y" * 1000), (9, "u", "y" * 1000)]
     df = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, payload int").repartition(3)
-    write_archives(page_records(df), str(tmp_path / "w"), 2)
+    write_archives(page_records(df), str(tmp_path / "w"), 600)
     got = read_archives(spark, str(tmp_path / "w")).collect()
     assert not [r for r in got if r.problem]
     want = []

@@ -36,6 +36,17 @@ def test_shards_are_balanced_and_numbered(spark):
     assert len({r.shard for r in rows if texts[r.doc_id] == "twin"}) == 1
 
 
+def test_copies_that_fit_a_shard_stay_together(spark):
+    words = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+    texts = [words(i) for i in range(600)] + [words(9999)] * 60
+    rows = assign_shards(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA), 6).collect()
+    assert len({r.shard for r in rows if r.doc_id >= 600}) == 1
+    size = Counter()
+    for r in rows:
+        size[r.shard] += r.size
+    assert max(size.values()) < 1.1 * min(size.values())
+
+
 def test_repeated_and_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a", ""), (None, None, ""), (1, "b", ""), (1, "b", "")], SCHEMA)
     rows = assign_shards(docs, 2).collect()
