@@ -92,7 +92,8 @@ def near_copies(docs: DataFrame, ngram: int = NGRAM, similarity: float = SIMILAR
     sizes = groups.join(nodes, "node").groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
     chosen = stored(groups.join(nodes, "node").join(sizes, "root").select("node", "root", "row.*", "blocks"))
-    meeting = _cells(texts.select("rank", "text_key", "text").join(chosen, ["rank", "text_key"]), "root")
+    # Both sides grow with the corpus, so they are shuffled at every size.
+    meeting = _cells(texts.select("rank", "text_key", "text").join(chosen.hint("merge"), ["rank", "text_key"]), "root")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "cell", HELD_BYTES):
