@@ -22,6 +22,10 @@ from cohortspark.settings import (
 )
 
 
+#: First day on which a registry entry counts.
+REGISTRIES_SINCE = dt.date(2017, 1, 1)
+
+
 def family_of(cohort_col) -> F.Column:
     """The family of a cohort name: a standard family prefix, else the name itself."""
     c = F.col(cohort_col) if isinstance(cohort_col, str) else cohort_col
@@ -171,6 +175,21 @@ def cohort_registry(registry: DataFrame, definitions: DataFrame, members: DataFr
     return first_in_bounds(reg, "misc_date", cohort, earliest, latest, censor)
 
 
+def registry_definitions(entries: DataFrame, settings: Settings) -> DataFrame:
+    """One cohort for each registry, named as stored, in both releases."""
+    return entries.select(
+        F.col("registry").alias("cohort"), F.lit(1).alias("include_in_phase1"), F.lit(1).alias("include_in_phase2"),
+        F.lit(settings.censor_date).alias("source_data_updated_date"), F.lit(REGISTRIES_SINCE).alias("earliest_adm_date"),
+        F.lit(settings.censor_date).alias("latest_adm_date")).distinct()
+
+
+def cohort_registries(entries: DataFrame, settings: Settings) -> DataFrame:
+    """Members of every registry, indexed on their earliest entry from 2017 to the censor date; entries without a date don't count."""
+    counted = entries.where(F.col("entry_date").between(F.lit(REGISTRIES_SINCE), F.lit(settings.censor_date)))
+    return counted.groupBy(F.col("registry").alias("cohort"), "patient_num").agg(F.min("entry_date").alias("admission_date")).withColumn(
+        "source_data_updated_date", F.lit(settings.censor_date))
+
+
 def cohort_all_admitted(stays: DataFrame, patients: DataFrame, definitions: DataFrame,
                         settings: Settings | None = None, max_age: int | None = 25,
                         cohort: str = "AllAdm") -> DataFrame:
@@ -216,6 +235,8 @@ __all__ = [
     "cohort_other_admitted",
     "cohort_other_not_admitted",
     "cohort_registry",
+    "cohort_registries",
+    "registry_definitions",
     "cohort_all_admitted",
     "cohort_all_encounters",
     "patient_roster",

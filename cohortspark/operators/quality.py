@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.graph import components
+from cohortspark.session import stored
+
 
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """A one-row frame with the number of key values held by more than one row.
@@ -69,3 +72,21 @@ def late_fact_profile(facts: DataFrame, late_after_days: int = 30) -> DataFrame:
         F.count_if(F.col("delay") > late_after_days).cast("long").alias("late_facts"),
         F.max("delay").cast("int").alias("max_delay_days"),
     )
+
+
+def merged_people(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """Patient numbers that belong to one person, since they share visits directly or through a chain of others.
+
+    One row per such number: the person's smallest number, its numbers and visits, and whether two of the numbers are
+    members of one cohort. Each shared visit links its numbers to the smallest of them, so links grow with the rows.
+    """
+    held = visits.select("encounter_num", "patient_num").dropna().distinct()
+    shared = held.groupBy("encounter_num").agg(F.min("patient_num").alias("a"), F.max("patient_num").alias("z")).where("a < z")
+    links = held.join(shared, "encounter_num").select("a", F.col("patient_num").alias("b"))
+    people = stored(components(links).select(F.col("node").alias("patient_num"), F.col("root").alias("person_num")))
+    sizes = held.join(people, "patient_num").groupBy("person_num").agg(
+        F.count_distinct("patient_num").alias("numbers"), F.count_distinct("encounter_num").alias("encounters"))
+    twice = members.select("cohort", "patient_num").distinct().join(people, "patient_num").groupBy("person_num", "cohort").count().where(
+        "count > 1").select("person_num", F.lit(1).alias("twice")).distinct()
+    return people.join(sizes, "person_num").join(twice, "person_num", "left").select(
+        "patient_num", "person_num", "numbers", "encounters", F.coalesce("twice", F.lit(0)).alias("counted_twice"))

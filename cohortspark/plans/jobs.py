@@ -13,13 +13,16 @@ import datetime as dt
 import hashlib
 import os
 import secrets as _secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import cohorts as C
+from cohortspark.operators import conditions as N
 from cohortspark.operators import disclosure as D
 from cohortspark.operators import events as E
+from cohortspark.operators import network as G
 from cohortspark.operators import quality as Q
 from cohortspark.operators import observations as O
 from cohortspark.operators import reports as A
@@ -34,6 +37,7 @@ from cohortspark.sources.maps import conformed_maps as _conformed_maps
 from cohortspark.sources.maps import read_definitions, read_mappings, site_code_map, with_prefix, without_prefix
 from cohortspark.sources.warehouse import read_table, read_warehouse
 from cohortspark.sources.warehouse import warehouse_conformance as _conformance
+from cohortspark.streaming.census import census, follow_feeds
 from cohortspark.streaming.ingest import ingest_facts, ingest_summary
 
 SECRET_CONF = "spark.cohortspark.secret"
@@ -539,6 +543,36 @@ def matched_controls(spark: SparkSession, location: str, study: Study | None = N
     return W.matched_controls(people("PosAdm"), people("NegAdm"))
 
 
+def new_conditions(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Conditions that first appear a month or more after admission, in positive patients and their matched controls."""
+    s = _study(spark, location, study)
+    return N.new_conditions(matched_controls(spark, location, s), s.concept_windows)
+
+
+def condition_sequences(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """How often one new condition follows another, in positive and in negative patients."""
+    return N.condition_sequences(_study(spark, location, study).concept_windows)
+
+
+def severity_model(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """How age, sex and earlier diagnoses together change a positive patient's odds of becoming severe."""
+    s = _study(spark, location, study)
+    patients = s.members.where(C.family_of("cohort").isin("PosAdm", "PosNotAdm")).select("patient_num").distinct()
+    outcomes = s.stage("severe_patients", patients.join(s.severity, "patient_num", "left").groupBy("patient_num").agg(
+        F.coalesce(F.max("severe"), F.lit(0)).alias("severe")))
+    earlier = s.concept_windows.where("concept_type = 'DIAG-ICD10' and (in_before_adm = 1 or in_dayn14ton1 = 1)")
+    feature = lambda df, kind, column: df.select("patient_num", F.concat(F.lit(f"{kind}:"), column).alias("feature"))
+    features = feature(s.age_bands, "age", "age_group").unionByName(feature(s.sex, "sex", "sex")).unionByName(
+        feature(earlier, "dx", "concept_code"))
+    return N.severity_model(outcomes, s.stage("patient_features", features.distinct()))
+
+
+def merged_people(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Patient numbers that share visits and so belong to one person, and whether a cohort counts that person twice."""
+    s = _study(spark, location, study)
+    return Q.merged_people(s.visits, s.members)
+
+
 def survival_curve(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
     """Survival by day since the index date, allowing for members whose follow-up ends early."""
     return W.survival_curve(_study(spark, location, study).summary)
@@ -661,6 +695,76 @@ def misc_registry_release(spark: SparkSession, location: str) -> DataFrame:
     return _local_release(_study(spark, location, extensions=("misc",)), "misc_registry_release")
 
 
+def registry_releases(spark: SparkSession, location: str, study: Study | None = None) -> DataFrame:
+    """Release every registry of a site as a cohort of its own: shared and local tables, saved and exported apart.
+
+    Returns how much of each aggregate is shared, for every registry, also one without members.
+    """
+    s = _study(spark, location, study, extensions=("registries",))
+    local = _write_release(s, R.local_release(s), "registries_local")
+    shared = _write_release(s, R.shared_release(s), "registries_shared")
+    extent = reduce(DataFrame.unionByName, (
+        G.release_extent(name, local["Local" + name], shared[name], list(spec.counts), s.settings.mask_threshold)
+        for name, spec in R.AGGREGATES.items()))
+    names = F.explode(F.array(*map(F.lit, R.AGGREGATES))).alias("table_name")
+    return s.definitions.select("cohort", names).join(extent, ["cohort", "table_name"], "left").fillna(0)
+
+
+def _cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """All counts of the given aggregates, one a row."""
+    return reduce(DataFrame.unionByName, (
+        G.release_cells(name, df, list(R.AGGREGATES[name].key), list(R.AGGREGATES[name].counts)) for name, df in tables.items()))
+
+
+def _site_releases(spark: SparkSession, location: str, sites: dict[str, dict[str, DataFrame]], kind: str,
+                   names: tuple[str, ...]) -> dict[str, list[DataFrame]]:
+    """Save the named shared tables of each site's registries under the site's name; per table, those of all sites."""
+    def release(site: str) -> dict[str, DataFrame]:
+        study = Study(spark, location, STANDARD.with_(siteid=site), extensions=("registries",), tables=sites[site])
+        tables = {name: R.shared_table(study, name) for name in names}
+        saved = S.save_tables(tables, f"{kind}_{site.lower()}_", os.path.join(_run_dir(spark, location, kind), site))
+        return {name: spark.table(table) for name, table in saved.items()}
+
+    released = together(release, sites)
+    return {name: [tables[name] for tables in released] for name in names}
+
+
+def network_release(spark: SparkSession, location: str, sites: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Release the registries of several sites and combine the shared tables into network totals with bounds.
+
+    ``sites`` gives each site's own warehouse tables by name; other tables, such as the maps, come from ``location``.
+    """
+    released = _site_releases(spark, location, sites, "network", tuple(R.AGGREGATES))
+    cells = reduce(DataFrame.unionByName, (_cells({name: df}) for name, tables in released.items() if name != "Labs" for df in tables))
+    dropping = [name for name, spec in R.AGGREGATES.items() if spec.guards and STANDARD.drop_small_rows]
+    return G.combine_sites(cells, len(sites), dropping, STANDARD.mask_threshold)
+
+
+def network_labs(spark: SparkSession, location: str, sites: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Pool the lab statistics that several sites share into network means and deviations; ``sites`` as in network_release."""
+    return G.pool_labs(reduce(DataFrame.unionByName, _site_releases(spark, location, sites, "network_labs", ("Labs",))["Labs"]))
+
+
+def differencing_check(spark: SparkSession, location: str, previous: dt.date = dt.date(2021, 10, 31)) -> DataFrame:
+    """Small groups that follow from subtracting the registries' shared release of an earlier day from today's.
+
+    The earlier release is made again from the facts and visits that had been loaded by ``previous``.
+    """
+    def release(tables: dict[str, DataFrame]) -> DataFrame:
+        study = Study(spark, location, STANDARD, extensions=("registries",), tables=tables)
+        return study.stage("cells", _cells({name: R.shared_table(study, name) for name in R.AGGREGATES}))
+
+    earlier = {name: read_table(spark, location, name).where(F.to_date("import_date") <= F.lit(previous))
+               for name in ("observation_fact", "visit_dimension")}
+    return G.small_differences(*together(release, (earlier, {})), STANDARD.mask_threshold)
+
+
+def hospital_census(spark: SparkSession, location: str, until: dt.date = dt.date(2021, 11, 30)) -> DataFrame:
+    """Patients in hospital and in intensive care on each day, from feeds read as streams; a later call takes in new files only."""
+    feeds = (f"{location}/{name}.parquet" for name in ("admission_feed", "icu_feed"))
+    return census(follow_feeds(spark, *feeds, _run_dir(spark, location, "census")), until)
+
+
 def all_admissions_release(spark: SparkSession, location: str) -> DataFrame:
     return _local_release(_study(spark, location, extensions=("alladm",)), "all_admissions_release")
 

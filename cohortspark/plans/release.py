@@ -81,17 +81,26 @@ def spec_of(name: str) -> OutputSpec:
     return PATIENT_TABLES[name]
 
 
+#: The stage of a study that holds each aggregate.
+_STAGES = {
+    "DailyCounts": "daily_counts",
+    "ClinicalCourse": "clinical_course_counts",
+    "AgeSex": "age_sex",
+    "Labs": "lab_stats",
+    "DiagProcMed": "diag_proc_med",
+    "RaceByLocalCode": "race_by_local_code",
+    "RaceByStandardCode": "race_by_standard_code",
+}
+
+
+def exact_aggregate(study: Study, name: str) -> DataFrame:
+    """An exact aggregate over every cohort (no site id yet)."""
+    return getattr(study, _STAGES[name])
+
+
 def exact_aggregates(study: Study) -> dict[str, DataFrame]:
-    """The seven exact aggregates over every cohort (no site id yet)."""
-    return {
-        "DailyCounts": study.daily_counts,
-        "ClinicalCourse": study.clinical_course_counts,
-        "AgeSex": study.age_sex,
-        "Labs": study.lab_stats,
-        "DiagProcMed": study.diag_proc_med,
-        "RaceByLocalCode": study.race_by_local_code,
-        "RaceByStandardCode": study.race_by_standard_code,
-    }
+    """The seven exact aggregates."""
+    return {name: exact_aggregate(study, name) for name in _STAGES}
 
 
 def protect(df: DataFrame, spec: OutputSpec, study: Study) -> DataFrame:
@@ -114,6 +123,11 @@ def protect(df: DataFrame, spec: OutputSpec, study: Study) -> DataFrame:
     return out
 
 
+def shared_table(study: Study, name: str) -> DataFrame:
+    """One shareable aggregate, with the site id first; only what it needs is built."""
+    return D.stamp_site(protect(exact_aggregate(study, name), AGGREGATES[name], study), study.settings.siteid)
+
+
 def lab_code_report(study: Study) -> DataFrame:
     """LabCodes without the site id: the lab-map reconciliation, made shareable."""
     maps = study.maps
@@ -123,10 +137,8 @@ def lab_code_report(study: Study) -> DataFrame:
 
 def shared_release(study: Study) -> dict[str, DataFrame]:
     """The eight shareable tables, each with the site id first."""
-    site = study.settings.siteid
-    out = {name: D.stamp_site(protect(df, AGGREGATES[name], study), site)
-           for name, df in exact_aggregates(study).items()}
-    out["LabCodes"] = D.stamp_site(lab_code_report(study), site)
+    out = {name: shared_table(study, name) for name in AGGREGATES}
+    out["LabCodes"] = D.stamp_site(lab_code_report(study), study.settings.siteid)
     return out
 
 

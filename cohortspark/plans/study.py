@@ -30,12 +30,13 @@ from cohortspark.operators import observations as O
 from cohortspark.operators import outcomes as V
 from cohortspark.operators import patients as P
 from cohortspark.operators import reports as A
+from cohortspark.schemas import OBSERVATION_COLUMNS
 from cohortspark.session import apply_required_conf, together, work_dir
 from cohortspark.settings import Settings
 from cohortspark.sources.maps import Maps, read_definitions, read_mappings
 from cohortspark.sources.warehouse import read_table, union_tables
 
-EXTENSIONS = ("other", "misc", "alladm")
+EXTENSIONS = ("other", "misc", "registries", "alladm")
 
 
 class Study:
@@ -43,7 +44,8 @@ class Study:
 
     ``extensions`` adds cohorts after the standard ones, in order: ``"other"``
     (OtherAdm then OtherNotAdm, every remaining patient), ``"misc"`` (the
-    registry cohort, replacing all others) and ``"alladm"`` (first admissions of
+    registry cohort, replacing all others), ``"registries"`` (a cohort for each registry in
+    ``registry_entries``, replacing all others and their definitions) and ``"alladm"`` (first admissions of
     young patients, overlapping the others). ``cohort_steps`` are a site's own
     cohort definitions, run in order after those: each takes the study and the
     members so far and returns all members (for example the members so far plus a
@@ -118,10 +120,6 @@ class Study:
         return hashlib.sha256(repr(sorted(self.manifest.items())).encode()).hexdigest()[:24]
 
     # ------------------------------------------------------------------ inputs
-    @cached_property
-    def warehouse(self):
-        return read_warehouse(self.spark, self.location)
-
     def table(self, name: str) -> DataFrame:
         """The table given for this name, else the one of the location."""
         return self.tables[name] if name in self.tables else read_table(self.spark, self.location, name)
@@ -146,6 +144,8 @@ class Study:
 
     @cached_property
     def definitions(self) -> DataFrame:
+        if "registries" in self.extensions:
+            return self.stage("definitions", C.registry_definitions(self.table("registry_entries"), self.settings))
         return read_definitions(self.spark, self.location, self.settings, self.tables.get("cohort_definitions"))
 
     @cached_property
@@ -170,7 +170,7 @@ class Study:
 
     @property
     def _extended(self) -> bool:
-        return bool(set(self.extensions) & {"other", "alladm", "misc"})
+        return bool(set(self.extensions) & {"other", "alladm", "misc", "registries"})
 
     @cached_property
     def population(self) -> DataFrame | None:
@@ -181,7 +181,7 @@ class Study:
 
     @property
     def since(self) -> dt.date:
-        if "other" in self.extensions:
+        if {"other", "registries"} & set(self.extensions):
             return min(self.settings.eval_start_date, dt.date(2016, 1, 1))
         return self.settings.eval_start_date
 
@@ -227,6 +227,8 @@ class Study:
     def members(self) -> DataFrame:
         if "misc" in self.extensions:
             members = C.cohort_registry(self.registry, self.definitions, None, self.settings)
+        elif "registries" in self.extensions:
+            members = C.cohort_registries(self.table("registry_entries"), self.settings)
         else:
             members = self.standard_members
         if "other" in self.extensions:
@@ -252,6 +254,12 @@ class Study:
 
     @cached_property
     def obs_registry(self) -> DataFrame:
+        if "registries" in self.extensions:
+            # Members have the dates of their own registry, not of others that they are in.
+            entries = self.table("registry_entries").select(
+                F.col("registry").alias("cohort"), "patient_num", F.col("entry_date").alias("misc_date"))
+            own = entries.select("cohort", "patient_num", F.col("misc_date").alias("calendar_date"))
+            return O.obs_registry(self.members, entries).join(own, own.columns, "left_semi").select(*OBSERVATION_COLUMNS)
         return O.obs_registry(self.members, self.registry)
 
     @cached_property

@@ -116,6 +116,12 @@ COHORT_DEFINITIONS = _schema(
 
 MISC_REGISTRY = _schema(("patient_num", LongType(), False), ("misc_date", DateType(), False))
 
+REGISTRY_ENTRIES = _schema(
+    ("patient_num", LongType(), False),
+    ("registry", StringType(), False),
+    ("entry_date", DateType(), True),
+)
+
 ADMISSION_FEED = _schema(
     ("patient_num", LongType(), False),
     ("encounter_num", LongType(), False),
@@ -143,6 +149,7 @@ TABLES: dict[str, StructType] = {
     "proc_map": PROC_MAP,
     "cohort_definitions": COHORT_DEFINITIONS,
     "misc_registry": MISC_REGISTRY,
+    "registry_entries": REGISTRY_ENTRIES,
     "admission_feed": ADMISSION_FEED,
     "icu_feed": ICU_FEED,
 }

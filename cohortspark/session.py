@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 #: Jobs that one session runs side by side.
@@ -75,3 +77,10 @@ def work_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table once below the shared work folder and read it back: its lineage is cut and its size known."""
+    path = os.path.join(work_dir(df.sparkSession), "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

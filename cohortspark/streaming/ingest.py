@@ -17,15 +17,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortspark.schemas import OBSERVATION_FACT
 
 REQUIRED = ("patient_num", "encounter_num", "concept_cd", "start_date")
 
 
-def _nullable(schema):
-    from pyspark.sql.types import StructField, StructType
-
+def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
@@ -43,6 +42,16 @@ def _row_hash() -> F.Column:
     return F.unhex(F.sha2(F.to_json(F.array(*cells)), 256))
 
 
+def stream_table(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file, or a folder of them, as a stream; a missing one is an error."""
+    reader = spark.readStream.schema(_nullable(schema))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    spark.read.schema(_nullable(schema)).parquet(source)  # fails if there is nothing to read
+    # A stream takes a single file only as a pattern; this one matches just the source.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
+
+
 def ingest_facts(spark: SparkSession, source: str, store_dir: str,
                  max_files_per_trigger: int | None = None) -> tuple[str, str]:
     """Run the ingest stream over every file now in ``source`` and stop; returns (store, quarantine).
@@ -51,12 +60,7 @@ def ingest_facts(spark: SparkSession, source: str, store_dir: str,
 
     Reruns pick up only files not seen before (the checkpoints record them).
     """
-    reader = spark.readStream.schema(_nullable(OBSERVATION_FACT))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    spark.read.schema(_nullable(OBSERVATION_FACT)).parquet(source)  # fails if there is nothing to read
-    # A stream takes a single file only as a pattern; this one matches just the source.
-    stream = reader.parquet(f"{source[:-1]}[{source[-1]}]")
+    stream = stream_table(spark, source, OBSERVATION_FACT, max_files_per_trigger)
     store = os.path.join(store_dir, "facts")
     quarantine = os.path.join(store_dir, "quarantine")
     ok = _required_present()
