@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cohortspark.operators.cohorts import family_of
 
@@ -37,7 +38,7 @@ def even_chance(a: int, b: int) -> float:
     return min(1.0, 2 * largest * total)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _even_chance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([even_chance(int(x), int(y)) for x, y in zip(a, b, strict=True)], dtype="float64")
 
