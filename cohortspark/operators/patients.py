@@ -7,11 +7,15 @@ it covers (clipped to the member's range) and de-duplicated, which gives a spars
 table keyed by (cohort, patient_num, calendar_date). The panel then takes its
 flags with equi-joins on that key, so no per-patient list is ever gathered into
 one task, however many stays a patient has.
+
+A member's flags change on few days. The course is therefore kept as spans, rows
+of the panel that hold from ``calendar_date`` to ``last_date``; reports and files
+start from these, and single days are only made where a table lists them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import days_between
@@ -19,6 +23,7 @@ from cohortspark.settings import NEVER, NOT_COLLECTED, Settings
 
 MEMBER_KEY = ["cohort", "patient_num"]
 DAY_KEY = ["cohort", "patient_num", "calendar_date"]
+LAST_DAY = "last_date"
 
 AGE_BANDS = [
     ("00to02", 0, 2),
@@ -74,12 +79,54 @@ def patient_days(members: DataFrame, sev: DataFrame, dead: DataFrame, settings:
     Severe and death days are attached per member before the days are generated,
     so the panel itself is never joined or shuffled on the member key.
     """
+    return _flagged(_dated(members, sev, dead).withColumn(
+        "calendar_date", F.explode(F.sequence("admission_date", "source_data_updated_date"))), settings)
+
+
+def patient_spans(members: DataFrame, sev: DataFrame, dead: DataFrame, hosp_days: DataFrame, icu_days: DataFrame,
+                  settings: Settings | None = None) -> DataFrame:
+    """The rows of the daily panel on which a flag can change, each with ``last_date``, the day before the next such row.
+
+    These are a member's index, severe and death days, and the first day of each run of days in hospital or in the ICU
+    and the day after it.
+    """
+    dated = _dated(members, sev, dead)
+    # Each day adds 1 and takes it back on the day after, so that only the ends of a run are left.
+    steps = F.explode(F.create_map(F.col("calendar_date"), F.lit(1), F.date_add("calendar_date", 1), F.lit(-1))).alias("day", "step")
+    ends = hosp_days.withColumn("kind", F.lit("hospital")).unionByName(icu_days.withColumn("kind", F.lit("icu"))).select(
+        *MEMBER_KEY, "kind", steps).groupBy(*MEMBER_KEY, "kind", "day").agg(F.sum("step").alias("step")).filter("step != 0")
+    turns = dated.select(*MEMBER_KEY, F.explode(F.array("admission_date", "severe_date", "death_date")).alias("day")).unionByName(
+        ends.select(*MEMBER_KEY, "day")).filter("day is not null").distinct()
+    following = F.lead("day").over(Window.partitionBy(*MEMBER_KEY).orderBy("day"))
+    spans = dated.join(turns.withColumn("next", following), MEMBER_KEY).filter(
+        F.col("day").between(F.col("admission_date"), F.col("source_data_updated_date")))
+    last = F.least(F.date_sub("next", 1), "source_data_updated_date")  # the least of those that are known
+    return _flagged(spans.withColumnRenamed("day", "calendar_date").withColumn(LAST_DAY, last), settings)
+
+
+def span_days(spans: DataFrame) -> DataFrame:
+    """One row for each day of each span, in the order of the spans."""
+    day = F.explode(F.sequence("calendar_date", LAST_DAY)).alias("_day")
+    changed = {"calendar_date": F.col("_day"),
+               "days_since_admission": F.col("days_since_admission") + days_between(F.col("_day"), F.col("calendar_date"))}
+    return spans.select("*", day).select(*(changed.get(c, F.col(c)).alias(c) for c in spans.columns if c != LAST_DAY))
+
+
+def _dated(members: DataFrame, sev: DataFrame, dead: DataFrame) -> DataFrame:
+    """Members that have days in the panel, with their severe and death days."""
+    return (members.join(sev.select(*MEMBER_KEY, "severe_date"), MEMBER_KEY, "left")
+            .join(dead.select(*MEMBER_KEY, "death_date"), MEMBER_KEY, "left")
+            .filter(F.col("admission_date") <= F.col("source_data_updated_date")))
+
+
+def _last_day(panel: DataFrame) -> list[str]:
+    """The column that rows have if they are spans."""
+    return [LAST_DAY] if LAST_DAY in panel.columns else []
+
+
+def _flagged(base: DataFrame, settings: Settings | None) -> DataFrame:
+    """Panel columns for days, or spans, of dated members."""
     settings = settings or Settings()
-    dated = (members.join(sev.select(*MEMBER_KEY, "severe_date"), MEMBER_KEY, "left")
-             .join(dead.select(*MEMBER_KEY, "death_date"), MEMBER_KEY, "left"))
-    base = dated.filter(F.col("admission_date") <= F.col("source_data_updated_date")).select(
-        *MEMBER_KEY, "admission_date", "severe_date", "death_date",
-        F.explode(F.sequence("admission_date", "source_data_updated_date")).alias("calendar_date"))
     d = F.col("calendar_date")
     dead_flag = (
         F.when(F.col("death_date").isNotNull() & (d >= F.col("death_date")), 1).otherwise(0)
@@ -92,6 +139,7 @@ def patient_days(members: DataFrame, sev: DataFrame, dead: DataFrame, settings:
         "calendar_date",
         F.when(F.col("severe_date").isNotNull() & (d >= F.col("severe_date")), 1).otherwise(0).cast("int").alias("severe"),
         dead_flag.cast("int").alias("dead"),
+        *_last_day(base),
     )
 
 
@@ -100,7 +148,7 @@ def hospital_days(panel: DataFrame, hosp_days: DataFrame) -> DataFrame:
     h = hosp_days.select(*DAY_KEY).withColumn("in_hospital", F.lit(1))
     return panel.join(h, DAY_KEY, "left").select(
         *MEMBER_KEY, "days_since_admission", "calendar_date",
-        F.coalesce("in_hospital", F.lit(0)).cast("int").alias("in_hospital"), "severe", "dead")
+        F.coalesce("in_hospital", F.lit(0)).cast("int").alias("in_hospital"), "severe", "dead", *_last_day(panel))
 
 
 def icu_hospital_days(hosp_days: DataFrame, icu_days: DataFrame) -> DataFrame:
@@ -112,12 +160,12 @@ def clinical_course(panel_with_hospital: DataFrame, icu_in_hosp_days: DataFrame,
                     settings: Settings | None = None) -> DataFrame:
     """LocalPatientClinicalCourse: the panel plus ``in_icu`` (-999 when the site has no ICU data)."""
     settings = settings or Settings()
-    cols = [*MEMBER_KEY, "days_since_admission", "calendar_date", "in_hospital", "severe"]
+    cols, last = [*MEMBER_KEY, "days_since_admission", "calendar_date", "in_hospital", "severe"], _last_day(panel_with_hospital)
     if not settings.icu_data_available:
-        return panel_with_hospital.select(*cols, F.lit(NOT_COLLECTED).cast("int").alias("in_icu"), "dead")
+        return panel_with_hospital.select(*cols, F.lit(NOT_COLLECTED).cast("int").alias("in_icu"), "dead", *last)
     i = icu_in_hosp_days.select(*DAY_KEY).withColumn("icu_flag", F.lit(1))
     return panel_with_hospital.join(i, DAY_KEY, "left").select(
-        *cols, F.coalesce("icu_flag", F.lit(0)).cast("int").alias("in_icu"), "dead")
+        *cols, F.coalesce("icu_flag", F.lit(0)).cast("int").alias("in_icu"), "dead", *last)
 
 
 def first_icu(members: DataFrame, icu_in_hosp_days: DataFrame, settings: Settings | None = None) -> DataFrame:

@@ -48,21 +48,36 @@ def cumulative_icu(spine: DataFrame, summary: DataFrame) -> DataFrame:
     return run.join(spine.select("cohort", "calendar_date"), ["cohort", "calendar_date"], "left_semi")
 
 
-def daily_counts(spine: DataFrame, course: DataFrame, cum_icu: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """DailyCounts: per cohort and date, cumulative and same-day member counts."""
+def _running_counts(spans: DataFrame, first, days: F.Column, counts: dict) -> DataFrame:
+    """Per cohort and position ``at``, how many spans that reach over it meet each condition.
+
+    A span of so many ``days`` counts from ``first`` on and is taken off after its end; running totals give the rest, so
+    the work follows the number of spans, not of days. Positions that no span reaches have no row.
+    """
+    ends = F.explode(F.create_map(first, F.lit(1), first + days, F.lit(-1))).alias("at", "step")
+    changes = spans.select("*", ends).groupBy("cohort", "at").agg(
+        F.sum("step").alias("_rows"), *(F.sum(F.when(cond, F.col("step")).otherwise(0)).alias(name) for name, cond in counts.items()))
+    order = Window.partitionBy("cohort").orderBy("at")
+    total = lambda name: F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias(name)
+    held = changes.select("cohort", "at", F.lead("at").over(order).alias("_next"), *map(total, ("_rows", *counts))).filter("_rows > 0")
+    return held.select("cohort", F.explode(F.sequence(F.col("at"), F.col("_next") - 1)).alias("at"), *counts)
+
+
+def daily_counts(spine: DataFrame, spans: DataFrame, cum_icu: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """DailyCounts: per cohort and date, cumulative and same-day member counts, from the spans of the members' course."""
     settings = settings or Settings()
     sev, dead = F.col("severe") == 1, F.col("dead") == 1
     hosp, icu = F.col("in_hospital") == 1, F.col("in_icu") == 1
-    day = course.groupBy("cohort", "calendar_date").agg(
-        F.count(F.lit(1)).alias("cumulative_pts_all"),
-        _count_if(dead).alias("cumulative_pts_dead"),
-        _count_if(sev).alias("cumulative_pts_severe"),
-        _count_if(sev & dead).alias("cumulative_pts_severe_dead"),
-        _count_if(hosp).alias("pts_in_hosp_on_this_date"),
-        _count_if(icu).alias("pts_in_icu_on_this_date"),
-        _count_if(sev & hosp).alias("pts_severe_in_hosp_on_date"),
-        _count_if(sev & icu).alias("pts_severe_in_icu_on_date"),
-    )
+    day = _running_counts(spans, F.unix_date("calendar_date"), _length(), {
+        "cumulative_pts_all": F.lit(True),
+        "cumulative_pts_dead": dead,
+        "cumulative_pts_severe": sev,
+        "cumulative_pts_severe_dead": sev & dead,
+        "pts_in_hosp_on_this_date": hosp,
+        "pts_in_icu_on_this_date": icu,
+        "pts_severe_in_hosp_on_date": sev & hosp,
+        "pts_severe_in_icu_on_date": sev & icu,
+    }).withColumn("calendar_date", F.date_from_unix_date("at")).drop("at")
     j = spine.select("cohort", "calendar_date").join(day, ["cohort", "calendar_date"], "left").join(
         cum_icu, ["cohort", "calendar_date"], "left")
 
@@ -81,21 +96,25 @@ def daily_counts(spine: DataFrame, course: DataFrame, cum_icu: DataFrame, settin
     )
 
 
-def clinical_course_counts(course: DataFrame, sev: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """ClinicalCourse: per cohort and offset, members in hospital, in ICU, dead and severe."""
+def _length() -> F.Column:
+    return F.datediff("last_date", "calendar_date") + 1
+
+
+def clinical_course_counts(spans: DataFrame, sev: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """ClinicalCourse: per cohort and offset, members in hospital, in ICU, dead and severe, from the spans of their course."""
     settings = settings or Settings()
-    j = course.join(sev.select(*MEMBER_KEY, F.col("severe").alias("ever")), MEMBER_KEY, "left")
+    j = spans.join(sev.select(*MEMBER_KEY, F.col("severe").alias("ever")), MEMBER_KEY, "left")
     ever = F.col("ever") == 1
     hosp, icu, dead = F.col("in_hospital") == 1, F.col("in_icu") == 1, F.col("dead") == 1
-    out = j.groupBy("cohort", "days_since_admission").agg(
-        _count_if(hosp).alias("pts_all_in_hosp"),
-        _count_if(icu).alias("pts_all_in_icu"),
-        _count_if(dead).alias("pts_all_dead"),
-        _count_if(F.col("severe") == 1).alias("pts_severe_by_this_day"),
-        _count_if(ever & hosp).alias("pts_ever_severe_in_hosp"),
-        _count_if(ever & icu).alias("pts_ever_severe_in_icu"),
-        _count_if(ever & dead).alias("pts_ever_severe_dead"),
-    )
+    out = _running_counts(j, F.col("days_since_admission"), _length(), {
+        "pts_all_in_hosp": hosp,
+        "pts_all_in_icu": icu,
+        "pts_all_dead": dead,
+        "pts_severe_by_this_day": F.col("severe") == 1,
+        "pts_ever_severe_in_hosp": ever & hosp,
+        "pts_ever_severe_in_icu": ever & icu,
+        "pts_ever_severe_dead": ever & dead,
+    }).withColumnRenamed("at", "days_since_admission")
     na = F.lit(NOT_COLLECTED).cast("long")
     if not settings.icu_data_available:
         out = out.withColumn("pts_all_in_icu", na).withColumn("pts_ever_severe_in_icu", na)

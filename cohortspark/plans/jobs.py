@@ -607,17 +607,24 @@ def _all_tables(study: Study) -> dict[str, DataFrame]:
 
 
 def _write_release(study: Study, tables: dict[str, DataFrame], kind: str, prefix: str | None = None) -> dict[str, DataFrame]:
-    """Save the tables in key order, write the CSV text of each from the saved copy, and return the saved tables.
+    """Save the tables in key order, write the CSV text of each, and return the saved tables.
 
     Table names begin with ``prefix``, by default the kind of release and the site, so that sites can share a catalog.
     """
     out_dir = _run_dir(study.spark, study.location, kind)
-    keys = {name: list(R.spec_of(name).key) for name in tables}
-    saved = S.save_tables(tables, prefix or f"{kind}_{study.settings.siteid.lower()}_", os.path.join(out_dir, "tables"), keys)
-    together(lambda name: S.write_csv(study.spark.table(saved[name]), keys[name], _csv_folder(out_dir, name), name not in R.PATIENT_TABLES), saved)
+    ordered = {name: R.in_key_order(study, name, df) for name, df in tables.items()}
+    saved = S.save_tables(ordered, prefix or f"{kind}_{study.settings.siteid.lower()}_", os.path.join(out_dir, "tables"))
+    together(lambda name: _write_csv(study, name, study.spark.table(saved[name]), out_dir), saved)
     return {name: study.spark.table(table) for name, table in saved.items()}
 
 
+def _write_csv(study: Study, name: str, df: DataFrame, out_dir: str) -> int:
+    """Write one table of a release as CSV text, those that grow with the patients in parts; returns the number of lines."""
+    if name in R.PATIENT_TABLES:
+        return S.write_csv_parts(R.in_key_order(study, name, df), _csv_folder(out_dir, name))
+    return S.write_csv(df, list(R.spec_of(name).key), _csv_folder(out_dir, name))
+
+
 def _csv_folder(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "csv", "shared" if name in R.SHARED_NAMES else "local", name)
 
@@ -625,11 +632,12 @@ def _csv_folder(out_dir: str, name: str) -> str:
 def export_release_csv(spark: SparkSession, location: str) -> DataFrame:
     out_dir = _run_dir(spark, location, "export")
 
+    study = _study(spark, location)
+
     def write(name: str, df: DataFrame) -> tuple[str, int, str]:
-        total = S.write_csv(df, list(R.spec_of(name).key), _csv_folder(out_dir, name), name not in R.PATIENT_TABLES)
-        return name, total, ",".join(df.columns)
+        return name, _write_csv(study, name, df, out_dir), ",".join(df.columns)
 
-    tables = _all_tables(_study(spark, location))
+    tables = _all_tables(study)
     rows = together(write, tables, tables.values())
     return spark.createDataFrame(rows, "table_name string, line_count bigint, header string")
 

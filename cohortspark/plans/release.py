@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import disclosure as D
 from cohortspark.operators import terminology as T
+from cohortspark.operators.patients import span_days
 from cohortspark.operators.reports import DIAG_PROC_MED_COUNTS
 from cohortspark.plans.study import Study
 
@@ -142,27 +143,40 @@ def shared_release(study: Study) -> dict[str, DataFrame]:
     return out
 
 
+def _pseudo(study: Study, df: DataFrame) -> DataFrame:
+    return D.pseudonymize(df, study.study_ids) if study.settings.replace_patient_num else df
+
+
+def released_course(study: Study) -> DataFrame:
+    """LocalPatientClinicalCourse as spans of days: released cohorts and days with a flag, under study numbers."""
+    return _pseudo(study, D.drop_empty_days(D.keep_local_cohorts(study.course_spans, study.definitions)))
+
+
+def in_key_order(study: Study, name: str, df: DataFrame) -> DataFrame:
+    """A table of a release sorted by its key. Days are made after their spans are sorted, as these are far fewer."""
+    key = list(spec_of(name).key)
+    if name != "LocalPatientClinicalCourse":
+        return df.orderBy(*key)
+    parts = int(study.spark.conf.get("spark.sql.shuffle.partitions"))
+    spans = released_course(study).repartitionByRange(parts, *key).sortWithinPartitions(*key)
+    return D.stamp_site(span_days(spans), study.settings.siteid)
+
+
 def local_release(study: Study) -> dict[str, DataFrame]:
     """The twelve site-only tables: exact aggregates and pseudonymised patient tables."""
-    s = study.settings
-    site = s.siteid
+    site = study.settings.siteid
     out = {"Local" + name: D.stamp_site(df, site) for name, df in exact_aggregates(study).items()}
     summary = D.keep_local_cohorts(study.summary, study.definitions)
-    mapping = study.stage("study_ids", D.study_ids(summary, s.secret, s.replace_patient_num))
-    course = D.drop_empty_days(D.keep_local_cohorts(study.course, study.definitions))
     observations = D.keep_local_cohorts(
         study.observations.select("cohort", "patient_num", "days_since_admission", "concept_type",
                                   "concept_code", "value"), study.definitions)
     race = D.keep_local_cohorts(study.race, study.definitions)
 
-    def pseudo(df):
-        return D.pseudonymize(df, mapping) if s.replace_patient_num else df
-
-    out["LocalPatientClinicalCourse"] = D.stamp_site(pseudo(course), site)
-    out["LocalPatientSummary"] = D.stamp_site(pseudo(summary), site)
-    out["LocalPatientObservations"] = D.stamp_site(pseudo(observations), site)
-    out["LocalPatientRace"] = D.stamp_site(pseudo(race), site)
-    out["LocalPatientMapping"] = D.stamp_site(mapping, site)
+    out["LocalPatientClinicalCourse"] = D.stamp_site(span_days(released_course(study)), site)
+    out["LocalPatientSummary"] = D.stamp_site(_pseudo(study, summary), site)
+    out["LocalPatientObservations"] = D.stamp_site(_pseudo(study, observations), site)
+    out["LocalPatientRace"] = D.stamp_site(_pseudo(study, race), site)
+    out["LocalPatientMapping"] = D.stamp_site(study.study_ids, site)
     return out
 
 

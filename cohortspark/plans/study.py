@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cohortspark.operators import cohorts as C
+from cohortspark.operators import disclosure as D
 from cohortspark.operators import events as E
 from cohortspark.operators import observations as O
 from cohortspark.operators import outcomes as V
@@ -343,12 +344,18 @@ class Study:
 
     @cached_property
     def hospital_panel(self) -> DataFrame:
-        return P.hospital_days(self.panel, self.hosp_days)
+        return self.course.drop("in_icu")
+
+    @cached_property
+    def course_spans(self) -> DataFrame:
+        """The members' clinical course as spans of days with the same flags."""
+        spans = P.patient_spans(self.members, self.severity, self.death_dates, self.hosp_days, self.icu_in_hosp_days, self.settings)
+        return self.stage("course_spans", P.clinical_course(P.hospital_days(spans, self.hosp_days), self.icu_in_hosp_days, self.settings))
 
     @cached_property
     def course(self) -> DataFrame:
         """LocalPatientClinicalCourse columns (without the site id), before empty days are dropped."""
-        return self.stage("course", P.clinical_course(self.hospital_panel, self.icu_in_hosp_days, self.settings))
+        return P.span_days(self.course_spans)
 
     @cached_property
     def first_icu(self) -> DataFrame:
@@ -372,6 +379,12 @@ class Study:
             self.members, self.discharge, self.severity, self.first_icu, self.death_dates,
             self.age_bands, self.sex, self.settings))
 
+    @cached_property
+    def study_ids(self) -> DataFrame:
+        """The study number of each patient in the local release."""
+        released = D.keep_local_cohorts(self.summary, self.definitions)
+        return self.stage("study_ids", D.study_ids(released, self.settings.secret, self.settings.replace_patient_num))
+
     @cached_property
     def race(self) -> DataFrame:
         return self.stage("race", P.patient_race(self.members, self.patients, self.evidence, self.maps,
@@ -388,11 +401,11 @@ class Study:
 
     @cached_property
     def daily_counts(self) -> DataFrame:
-        return A.daily_counts(self.spine, self.course, self.cumulative_icu, self.settings)
+        return A.daily_counts(self.spine, self.course_spans, self.cumulative_icu, self.settings)
 
     @cached_property
     def clinical_course_counts(self) -> DataFrame:
-        return A.clinical_course_counts(self.course, self.severity, self.settings)
+        return A.clinical_course_counts(self.course_spans, self.severity, self.settings)
 
     @cached_property
     def age_sex(self) -> DataFrame:

@@ -68,19 +68,31 @@ def write_csv(df: DataFrame, key: list[str], path: str, single_file: bool = True
     """Write one sorted CSV text with a header; returns the number of lines.
 
     Aggregates and reports are single files. Tables that grow with the patients are
-    written as ordered parts (part order is line order, the header in the first),
-    whatever their size, so no single task has to write one whole.
+    written by ``write_csv_parts``, so no single task has to write one whole.
     """
-    header = df.sparkSession.range(1).select(F.lit(0).alias("_rank"), F.lit(",".join(df.columns)).alias("line"),
-                                             *(F.lit(None).cast(df.schema[k].dataType).alias(k) for k in key))
+    if not single_file:
+        return write_csv_parts(df.orderBy(*key), path)
+    header = _header(df).select(F.lit(0).alias("_rank"), "line", *(F.lit(None).cast(df.schema[k].dataType).alias(k) for k in key))
     lines = header.unionByName(df.select(F.lit(1).alias("_rank"), render_line(df).alias("line"), *key))
-    if single_file:
-        out = lines.coalesce(1)
-    else:
-        out = lines.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_rank", *key)
-    out = out.sortWithinPartitions("_rank", *key)
+    return _write_lines(lines.coalesce(1).sortWithinPartitions("_rank", *key).select("line"), path)
+
+
+def write_csv_parts(ordered: DataFrame, path: str) -> int:
+    """Write a sorted table as the gzipped parts of one CSV text; returns the number of lines.
+
+    Part order is line order; the first part is the header.
+    """
+    return _write_lines(_header(ordered).union(ordered.select(render_line(ordered))), path, compression="gzip")
+
+
+def _header(df: DataFrame) -> DataFrame:
+    """The line of a table's column names."""
+    return df.sparkSession.range(0, 1, 1, 1).select(F.lit(",".join(df.columns)).alias("line"))
+
+
+def _write_lines(lines: DataFrame, path: str, **options: str) -> int:
     written = Observation()
-    out.observe(written, F.count(F.lit(1)).alias("n")).select("line").write.mode("overwrite").text(path)
+    lines.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").text(path, **options)
     return written.get["n"]
 
 

@@ -2,16 +2,18 @@
 
 import datetime as dt
 import functools
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from cohortspark.operators import disclosure as D
+from cohortspark.operators import patients as P
 from cohortspark.plans import jobs
 from cohortspark.plans import release as R
 from cohortspark.plans.study import Study, describe
 from cohortspark.settings import Settings
-from cohortspark.sinks.files import save_tables
+from cohortspark.sinks.files import save_tables, write_csv_parts
 from cohortspark.sources.maps import with_prefix, without_prefix
 
 
@@ -127,3 +129,29 @@ def test_no_plan_shows_the_secret(spark):
                  D.study_ids(df.select(F.col("n").alias("patient_num")), "made-up-secret", True)):
         made.collect()
         assert "made-up-secret" not in made._jdf.queryExecution().toString()
+
+
+def test_a_long_course_is_kept_and_sorted_as_spans(spark, tmp_path):
+    """Days that all look alike take one row until the table that lists them is written, in order."""
+    day = dt.date
+    members = spark.createDataFrame([("C", n, day(2020, 1, 1), day(2025, 1, 1)) for n in range(40)],
+                                    "cohort string, patient_num bigint, admission_date date, source_data_updated_date date")
+    severe = spark.createDataFrame([("C", n, 1, day(2020, 1, 5)) for n in range(40)], "cohort string, patient_num bigint, severe int, severe_date date")
+    dead = spark.createDataFrame([("C", 7, day(2021, 1, 1))], "cohort string, patient_num bigint, death_date date")
+    stays = spark.createDataFrame([(n, day(2020, 1, 1), day(2020, 1, 3)) for n in range(40)] + [(7, day(2020, 1, 3), day(2020, 1, 9))],
+                                  "patient_num bigint, admission_date date, discharge_date date")
+    hosp = P.stay_days(members, stays, "admission_date", "discharge_date")
+    icu = hosp.where("patient_num = 7 and calendar_date = '2020-01-02'")
+    course = lambda panel: P.clinical_course(P.hospital_days(panel, hosp), icu)
+    spans = course(P.patient_spans(members, severe, dead, hosp, icu))
+    assert spans.count() == 39 * 3 + 6
+    days, plain = P.span_days(spans), course(P.patient_days(members, severe, dead))
+    assert days.columns == plain.columns and days.count() == 40 * 1828
+    assert days.exceptAll(plain).isEmpty() and plain.exceptAll(days).isEmpty()
+    key = ["cohort", "patient_num", "days_since_admission"]
+    ordered = P.span_days(spans.repartitionByRange(5, *key).sortWithinPartitions(*key))
+    assert write_csv_parts(ordered, str(tmp_path / "csv")) == 40 * 1828 + 1
+    text = [line for part in sorted((tmp_path / "csv").glob("part-*")) for line in gzip.open(part, "rt").read().splitlines()]
+    assert text[0] == ",".join(plain.columns) and len(text) == 40 * 1828 + 1
+    numbers = [(int(x[1]), int(x[2])) for x in (line.split(",") for line in text[1:])]
+    assert numbers == sorted(numbers)
