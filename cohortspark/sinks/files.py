@@ -74,7 +74,8 @@ def write_csv(df: DataFrame, key: list[str], path: str, single_file: bool = True
         return write_csv_parts(df.orderBy(*key), path)
     header = _header(df).select(F.lit(0).alias("_rank"), "line", *(F.lit(None).cast(df.schema[k].dataType).alias(k) for k in key))
     lines = header.unionByName(df.select(F.lit(1).alias("_rank"), render_line(df).alias("line"), *key))
-    return _write_lines(lines.coalesce(1).sortWithinPartitions("_rank", *key).select("line"), path)
+    # A shuffle, since to coalesce would also put the steps before into the one task.
+    return _write_lines(lines.repartition(1).sortWithinPartitions("_rank", *key).select("line"), path)
 
 
 def write_csv_parts(ordered: DataFrame, path: str) -> int:

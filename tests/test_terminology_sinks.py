@@ -133,6 +133,15 @@ def test_write_csv_and_save_tables_round_trip(spark):
     assert saved == {"Demo": "release_demo"} and spark.table("release_demo").count() == 3
 
 
+def test_one_csv_file_leaves_earlier_steps_in_their_tasks(spark, tmp_path):
+    df = spark.range(0, 8, 1, 4).select("id", F.spark_partition_id().alias("task"))
+    assert S.write_csv(df, ["id"], str(tmp_path / "one")) == 9
+    (part,) = (tmp_path / "one").glob("part-*")
+    lines = part.read_text().splitlines()
+    assert lines[0] == "id,task" and [line.split(",")[0] for line in lines[1:]] == list("01234567")
+    assert len({line.split(",")[1] for line in lines[1:]}) == 4
+
+
 def write_file(df, path):
     """One Parquet file (not a folder), as the fact tables are delivered."""
     pq.write_table(df.toArrow(), path)
