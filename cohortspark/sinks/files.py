@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from cohortspark.session import together, work_dir
 
@@ -15,14 +15,10 @@ from cohortspark.session import together, work_dir
 def _text(df: DataFrame, col: str) -> F.Column:
     dtype = df.schema[col].dataType
     c = F.col(col)
-    if isinstance(dtype, DateType):
-        s = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, (TimestampType, TimestampNTZType)):
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
         s = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    elif isinstance(dtype, DecimalType):
-        s = c.cast("string")  # plain notation at the column's scale
     else:
-        s = c.cast("string")
+        s = c.cast("string")  # dates as YYYY-MM-DD, without the cost of a format; decimals in plain notation at their scale
     return F.coalesce(s, F.lit(""))
 
 
